@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import importlib
-import inspect
 import math
 import os
-import pkgutil
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
+from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -15,7 +13,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-import tillgate.plans
 from tillgate.sources.dumps import DUMP_SCHEMAS
 
 
@@ -27,6 +24,10 @@ def money(text: str | int | None) -> Decimal | None:
     return None if text is None else Decimal(text).quantize(Decimal("0.01"))
 
 
+def instant(text: str) -> datetime:
+    return datetime.fromisoformat(text).replace(tzinfo=UTC)
+
+
 def hex_id(number: int) -> str:
     return f"{number:032x}"
 
@@ -65,17 +66,6 @@ def sql_rows(statement: str, folder: str) -> list[tuple]:
     return _tuples(run_sql(statement, folder))
 
 
-def plans_with_sql() -> dict[str, tuple[Callable, str]]:
-    """Every plan that has a statement beside it, by name."""
-    found = {}
-    for info in pkgutil.iter_modules(tillgate.plans.__path__, "tillgate.plans."):
-        module = importlib.import_module(info.name)
-        for name, plan in inspect.getmembers(module, inspect.isfunction):
-            if plan.__module__ == info.name and hasattr(module, f"{name.upper()}_SQL"):
-                found[name] = (plan, getattr(module, f"{name.upper()}_SQL"))
-    return found
-
-
 def executed_plan(frame: DataFrame) -> str:
     """The physical plan after adaptive execution has finished with it."""
     frame.collect()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -52,6 +52,7 @@ def run_day(
     sources: DailySources,
     *,
     gate: Gate | None = None,
+    time_formats: Sequence[str] = (),
     report_path: str | None = None,
     schedule: str = SCHEDULE,
 ) -> dict[str, str]:
@@ -62,7 +63,8 @@ def run_day(
     gate = gate or RuleGate(basic_rules)
 
     def load_shop() -> None:
-        load_tables(store, sources.shop(), drop_copies_then_parse, gate).raise_if_refused()
+        clean = partial(drop_copies_then_parse, other_formats=time_formats)
+        load_tables(store, sources.shop(), clean, gate).raise_if_refused()
 
     def load_weather() -> None:
         append_responses(store, sources.weather())

@@ -78,10 +78,9 @@ def _fit_centres(buyers: DataFrame, point: list[Column], segments: int, seeds: r
         .sortWithinPartitions("cell")
         .select(array_to_vector("cell").alias("features"), "count")
     )
-    fits = {
-        str(seed): partial(KMeans(k=segments, seed=seed, weightCol="count", maxIter=100, tol=0.005).fit, grid)
-        for seed in seeds
-    }
+    # The default solver fails if there are fewer distinct cells than segments.
+    kmeans = partial(KMeans, k=segments, weightCol="count", maxIter=100, tol=0.005, solver="row")
+    fits = {str(seed): partial(kmeans(seed=seed).fit, grid) for seed in seeds}
     models = run_together(buyers.sparkSession, fits).values()
     # Costs are compared to nine digits, beyond which they depend on the order of addition.
     best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))

@@ -62,7 +62,7 @@ def payment_bounds(payments: DataFrame, deviations: float = 3) -> DataFrame:
         inside = F.col("value").between(F.col("low"), F.col("high"))
         usual = F.log("value").between(F.col("floor"), F.col("ceiling"))
         remaining = lookup(values, unsettled, _PAYMENT_GROUP, nulls_match=True).where(inside & usual)
-        passes.append(materialize(_limits(remaining, deviations)))
+        passes.append(materialize(_limits(remaining.select(*values.columns), deviations)))
 
     return (
         stack(passes)
@@ -80,16 +80,20 @@ def payment_bounds(payments: DataFrame, deviations: float = 3) -> DataFrame:
 
 def _limits(values: DataFrame, deviations: float) -> DataFrame:
     """Each group's size, range, mean logarithm and the limits for the next pass; none for equal values."""
-    logarithm, count, kept = F.log("value"), F.col("count"), F.col("kept")
-    moments = values.groupBy(*_PAYMENT_GROUP).agg(
-        F.sum(count).alias("kept"),
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
-        (F.sum(count * logarithm) / F.sum(count)).alias("mean"),
-        F.sum(count * logarithm * logarithm).alias("squares"),
+    logarithm, count, mean = F.log("value"), F.col("count"), F.col("mean")
+    # The mean comes first: a sum of squares less a squared sum cancels to noise among close values.
+    means = values.groupBy(*_PAYMENT_GROUP).agg((F.sum(count * logarithm) / F.sum(count)).alias("mean"))
+    variance = F.try_divide(F.sum(count * (logarithm - mean) ** 2), F.sum(count) - 1)
+    reach = F.when(F.min(logarithm) < F.max(logarithm), deviations * F.sqrt(variance))
+    return (
+        lookup(values, means, _PAYMENT_GROUP, nulls_match=True)
+        .groupBy(*_PAYMENT_GROUP)
+        .agg(
+            F.sum(count).alias("kept"),
+            F.min(mean).alias("mean"),
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+            (F.min(mean) - reach).alias("floor"),
+            (F.min(mean) + reach).alias("ceiling"),
+        )
     )
-    # The two extremes alone give this much scatter, which rounding in the difference must not undercut.
-    least_scatter = (F.log("high") - F.log("low")) ** 2 / 2
-    scatter = F.greatest(F.col("squares") - kept * F.col("mean") ** 2, least_scatter)
-    reach = F.when(least_scatter > 0, deviations * F.sqrt(F.try_divide(scatter, kept - 1)))
-    return moments.withColumns({"floor": F.col("mean") - reach, "ceiling": F.col("mean") + reach})

@@ -240,8 +240,8 @@ class Transaction:
 
         Only the files that hold such a key are written again.
         """
-        if name not in self.base:
-            return self.replace(name, rows)
+        if name not in self.base or not self.base.row_count(name):
+            return self.append(name, rows)
         schema = self._widened_schema(name, rows)
         written = self.stage(name, rows)
         keys = written.read().select(*key)

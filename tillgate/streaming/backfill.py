@@ -30,6 +30,9 @@ def land_in_deliveries(
 
     files.make_folder(folder)
     for number in range(deliveries):
-        if files.exists(f"{waiting}/delivery={number}"):
-            files.rename(f"{waiting}/delivery={number}", f"{folder}/{backfill}-{number}")
+        part = f"{waiting}/delivery={number}"
+        if not files.exists(part):
+            # An empty delivery lands too, so that a stream creates its tables even if it gets no rows.
+            rows.limit(0).write.format(file_format).save(part)
+        files.rename(part, f"{folder}/{backfill}-{number}")
         yield number
