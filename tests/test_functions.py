@@ -85,16 +85,34 @@ def test_numbers_are_read_strictly_and_halves_round_away_from_zero(apply):
     assert apply(numbers.parse_integer, ["-03", "9" * 18, "1" * 19, "3.0"]) == [-3, 10**18 - 1, None, None]
 
 
-def test_only_exactly_one_json_object_is_accepted(apply):
-    objects = ["{}", ' {"a": [1, {"b": null}]}\r\n', '{"a": 1, "a": 2}']
-    others = [None, "", "null", "[{}]", '{"a": 1', "{} x", "{}{}", "{},{}", "{}]", "{},1]", "{'a': 1}", '{"a": NaN}']
-    accepted = apply(lambda value: documents.parse_object(value).isNotNull(), objects + others)
+@pytest.mark.parametrize("members", [None, [], ["a"]])
+def test_only_exactly_one_json_object_is_accepted(apply, members):
+    objects = ["{}", ' {"a": [1, {"b": null}]}\r\n', '{"a": 1, "a": 2}', '{"error": 1, "_end": 2}']
+    others = [None, "", "null", '""', "7", "[{}]", '{"a": 1', "{} x", "{}{}", "{},{}", "{}]}", '{}, {"_end": 1}]}']
+    others += ["{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}', '{}], "pair": [{}']
+    accepted = apply(lambda value: documents.parse_object(value, members).isNotNull(), objects + others)
     assert accepted == [True] * len(objects) + [False] * len(others)
 
 
+@pytest.mark.parametrize("members", [None, ["a"]])
+def test_damaged_json_is_judged_as_python_judges_it(apply, members):
+    def is_object(body):
+        try:
+            return isinstance(json.loads(body), dict)
+        except ValueError:
+            return False
+
+    # Damage made up for the test: every character in turn is dropped, replaced or given a neighbour.
+    sound = r'{"a": {"n": -1.5e3, "t": "x\"y"}, "b": [true, null, {"c": "\n"}, 10]}'
+    marks = ["", *'{}[],:"\\ 0.x\n']
+    bodies = [sound[:at] + mark + sound[at + gone :] for at in range(len(sound)) for mark in marks for gone in (0, 1)]
+    accepted = apply(lambda value: documents.parse_object(value, members).isNotNull(), bodies)
+    assert [body for body, ok in zip(bodies, accepted, strict=True) if ok != is_object(body)] == []
+
+
 def test_only_json_numbers_count_as_numbers(apply):
     values = ["7", "-0.25", "1e2", "12345678901234567890123", '"8"', "true", "null", "[1]", "{}"]
-    found = apply(lambda v: documents.number_at(documents.parse_object(v), "$.a"), [f'{{"a": {v}}}' for v in values])
+    found = apply(lambda v: documents.as_number(documents.parse_object(v)["a"]), [f'{{"a": {v}}}' for v in values])
     assert found == [7.0, -0.25, 100.0, 12345678901234567890123.0, *[None] * 5]
 
 

@@ -1,41 +1,57 @@
-"""Strict reading of JSON text through Spark's variant type.
+"""Strict reading of JSON text.
 
-``from_json`` turns ``"8"`` into 8 and lets one bad member spoil its neighbours. A variant keeps each
-member's own JSON type, so every field can be judged by itself.
+Members are read as variants, which keep their own JSON type. Each can then be judged by itself: ``"8"`` is
+not taken for a number, and one bad member does not spoil its neighbours.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _OBJECT = "map<string,variant>"
 _ARRAY = "array<variant>"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+
+
+def parse_object(text: Column, members: Sequence[str] | None = None) -> Column:
+    """The members of ``text`` if it is exactly one valid JSON object; else null.
+
+    The result is a map of all members, or a struct of the named ones, which is much faster because the rest
+    is only checked for syntax. A member is SQL null only if absent: a JSON null is still a value.
+    """
+    fields = ", ".join(f"{name}: variant" for name in (*(members or ()), "_mark"))
+    element = _OBJECT if members is None else f"struct<{fields}>"
+    # Spark stops reading after the first value. Placing the text in an array, between two marks that it
+    # cannot foresee, turns anything after that value into a syntax error or a displaced mark.
+    digest = F.xxhash64(text).cast("string")
+    mark = F.concat(F.lit('{"_mark": '), digest, F.lit("}"))
+    wrapped = F.concat(F.lit('{"values": ['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}"))
+    parsed = F.from_json(wrapped, f"values array<{element}>, error string", _STRICT)
 
+    def is_whole(result: Column) -> Column:
+        first, last = (F.to_json(F.get(result["values"], place)["_mark"]) for place in (0, 2))
+        return result["error"].isNull() & (first == digest) & (last == digest)
 
-def parse_object(text: Column) -> Column:
-    """``text`` as a variant if it is exactly one valid JSON object; else null."""
-    # Spark stops reading after the first value. Placing the text in an array before an end mark that it
-    # cannot foresee makes anything after that value either a syntax error or a displaced mark.
-    end_mark = F.xxhash64(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), end_mark.cast("string"), F.lit("]")))
-    whole = F.filter(F.array(wrapped), lambda pair: F.try_variant_get(pair, "$[1]", "bigint") == end_mark)
-    return F.when(text.rlike(r"\A\s*\{"), member(F.get(whole, 0), "$[0]"))
+    return F.get(F.filter(F.array(parsed), is_whole), 0)["values"][1]
 
 
-def member(document: Column, path: str) -> Column:
-    """The value at ``path``. It is SQL null only if absent: a JSON null is still a value."""
-    return F.try_variant_get(document, path, "variant")
+def member(value: Column, name: str) -> Column:
+    """A member of a JSON object; null if it is absent or ``value`` is no object."""
+    return F.try_variant_get(value, f"$.{name}", "variant")
 
 
-def elements(document: Column, path: str) -> Column:
-    """The elements of the array at ``path``; null if there is no array."""
-    return F.try_variant_get(document, path, _ARRAY)
+def as_array(value: Column) -> Column:
+    """The elements of a JSON array; null for every other type."""
+    return value.try_cast(_ARRAY)
 
 
 def as_number(value: Column) -> Column:
     """A JSON number as a double; null for every other type, numeric text and booleans included."""
-    return F.when(_is_number(F.schema_of_variant(value)), value.try_cast("double"))
+    # A direct cast would accept those too. As JSON text, only a number looks like one.
+    return F.to_json(value).try_cast("double")
 
 
 def as_text(value: Column) -> Column:
@@ -43,51 +59,37 @@ def as_text(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
-def number_at(document: Column, path: str) -> Column:
-    """The JSON number at ``path``, else null."""
-    return as_number(member(document, path))
-
-
 def json_type(value: Column) -> Column:
     """One of object, array, string, boolean, null and number."""
-    kind = F.schema_of_variant(value)
+    scalars = F.expr("map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null')")
     return (
         F.when(value.try_cast(_OBJECT).isNotNull(), "object")
-        .when(kind.startswith("ARRAY"), "array")
-        .when(kind == "STRING", "string")
-        .when(kind == "BOOLEAN", "boolean")
-        .when(kind == "VOID", "null")
-        .when(_is_number(kind), "number")
+        .when(as_array(value).isNotNull(), "array")
+        .otherwise(F.coalesce(scalars[F.schema_of_variant(value)], F.lit("number")))
     )
 
 
-def member_types(document: Column, max_depth: Column) -> Column:
-    """The distinct ``(path, json_type)`` of all members of an object and of the objects within it.
+def member_types(members: Column, max_depth: Column) -> Column:
+    """The distinct ``(path, json_type)`` in a map of members and in the objects nested within them.
 
-    The object is opened one level at a time; ``max_depth`` is any number not below its real depth.
+    Objects are opened one level at a time; ``max_depth`` is any number not below their real depth.
     """
 
-    def children(parent: Column) -> Column:
+    def nodes(parent_path: Column, children: Column) -> Column:
         return F.transform(
-            F.map_entries(parent["value"].try_cast(_OBJECT)),
+            F.map_entries(children),
             lambda child: F.struct(
-                F.concat_ws(".", parent["path"], child["key"]).alias("path"),
+                F.concat_ws(".", parent_path, child["key"]).alias("path"),
                 json_type(child["value"]).alias("json_type"),
                 child["value"].alias("value"),
             ),
         )
 
     def descend(levels: Column, _: Column) -> Column:
-        parents = F.filter(F.element_at(levels, -1), lambda node: node["json_type"] == "object")
-        return F.concat(levels, F.array(F.flatten(F.transform(parents, children))))
-
-    root = F.array(F.array(F.struct(F.lit(None), F.lit("object"), document))).cast(
-        "array<array<struct<path:string,json_type:string,value:variant>>>"
-    )
-    nodes = F.flatten(F.aggregate(F.array_repeat(F.lit(0), max_depth), root, descend))
-    members = F.filter(nodes, lambda node: node["path"].isNotNull())
-    return F.array_distinct(F.transform(members, lambda node: node.dropFields("value")))
-
+        objects = F.filter(F.element_at(levels, -1), lambda node: node["json_type"] == "object")
+        below = F.transform(objects, lambda node: nodes(node["path"], node["value"].try_cast(_OBJECT)))
+        return F.concat(levels, F.array(F.flatten(below)))
 
-def _is_number(kind: Column) -> Column:
-    return F.substring_index(kind, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
+    top_level = F.array(nodes(F.lit(None), members))
+    found = F.flatten(F.aggregate(F.array_repeat(F.lit(0), max_depth), top_level, descend))
+    return F.array_distinct(F.transform(found, lambda node: node.dropFields("value")))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillgate.datasets import INTEGER, MONEY
 from tillgate.functions.text import matches_whole
+from tillgate.functions.times import EXACT_JSON_TIMES
 
 
 def parse_integer(text: Column) -> Column:
@@ -46,5 +47,5 @@ def uniform_draw(seed: int, *values: Column | str) -> Column:
 
 
 def fingerprint(*columns: Column | str) -> Column:
-    """A SHA-256 digest of a row's values, in which null differs from empty text."""
-    return F.sha2(F.to_json(F.struct(*columns), {"timeZone": "UTC"}), 256)
+    """The 32 bytes of a SHA-256 digest of a row's values, in which null differs from empty text."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns), EXACT_JSON_TIMES), 256))

@@ -11,6 +11,13 @@ from pyspark.sql.types import TimestampNTZType
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
+# Options for writing JSON. By default Spark cuts times to milliseconds and uses the session's zone.
+EXACT_JSON_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timeZone": "UTC",
+}
+
 # A cast alone would also accept "2018", padding and zone suffixes, so the shape is checked first.
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _SHOP_TIME = _DATE + r" [0-9]{2}:[0-9]{2}:[0-9]{2}\z"

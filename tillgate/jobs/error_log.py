@@ -32,7 +32,8 @@ def append_failures(change: Transaction, failures: DataFrame) -> int:
     """
     message = F.coalesce("error_text", F.lit(NO_MESSAGE)).alias("error_message")
     entries = failures.select("attempt_id", "dag_id", "task_id", "execution_date", message).distinct()
-    return change.append_new(ERROR_LOG, entries.select(fingerprint(*entries.columns).alias("id"), "*"), ["id"]).count
+    identified = entries.select(F.hex(fingerprint(*entries.columns)).alias("id"), "*")
+    return change.append_new(ERROR_LOG, identified, ["id"]).count
 
 
 def log_failed_attempts(store: Store, task_runs: DataFrame) -> int:

@@ -130,5 +130,5 @@ def _distinct_records(files: DataFrame) -> DataFrame:
         "missing",
         (F.col("record_no") > 0).alias("is_data"),
         is_complete.alias("is_complete"),
-        F.unhex(fingerprint("values")),
+        fingerprint("values"),
     ).count()

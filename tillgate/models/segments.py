@@ -28,19 +28,29 @@ _GRID_PARTITIONS = 2
 
 def buyer_features(customers: DataFrame, orders: DataFrame, payments: DataFrame, as_of: date) -> DataFrame:
     """For each person who bought before ``as_of``: days since, distinct orders and their positive payments."""
-    bought_on = shop_time(orders, PURCHASED).cast("date").alias("day")
-    purchases = orders.select("order_id", "customer_id", bought_on).distinct().dropna().where(F.col("day") < as_of)
-    owned = (
-        lookup(purchases, account_owners(customers), "customer_id")
-        .groupBy("customer_unique_id", "order_id")
-        .agg(F.max("day").alias("day"))
+    day = shop_time(orders, PURCHASED).cast("date")
+    purchases = orders.where(day < as_of).groupBy("order_id", "customer_id").agg(F.max(day).alias("day")).dropna()
+    per_order = (
+        purchases.groupBy("order_id")
+        .agg(F.when(F.count("*") > 1, F.col("order_id")).alias("shared_order"))
+        .join(paid_per_order(payments.where(F.col("payment_value") > 0)), "order_id", "left")
+    )
+    # An account's orders are added up before they meet its owners, of whom a guest account may have many.
+    # Only an order that several accounts share stays apart, so that a person counts it once.
+    per_account = (
+        lookup(purchases, per_order, "order_id")
+        .groupBy("customer_id", "shared_order")
+        .agg(F.max("day").alias("day"), F.count("*").alias("orders"), F.sum("paid").alias("paid"))
     )
+    own_account = F.when(F.col("shared_order").isNull(), F.col("customer_id"))
     return (
-        lookup(owned, paid_per_order(payments.where(F.col("payment_value") > 0)), "order_id", "left")
+        lookup(account_owners(customers), per_account, "customer_id")
+        .groupBy("customer_unique_id", "shared_order", own_account, "orders", "paid")
+        .agg(F.max("day").alias("day"))
         .groupBy("customer_unique_id")
         .agg(
             F.datediff(F.lit(as_of), F.max("day")).alias("recency_days"),
-            F.count("*").alias("order_count"),
+            F.sum("orders").alias("order_count"),
             round_money(or_zero(F.sum("paid"))).alias("spend"),
         )
     )

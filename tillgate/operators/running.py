@@ -62,6 +62,7 @@ def running(
     )
     return (
         sliced.unionByName(from_other_slices, allowMissingColumns=True)
+        .repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
         .withColumns(fold_over(["_slice", *by], ["_is_row"], [*order_by, "_tie"]))
         .where("_is_row")
         .drop("_slice", "_tie", "_is_row")

@@ -98,10 +98,14 @@ def scan_table_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     store.replace({name: dumps.distinct(name) for name in ("orders", "payments")})
     return store.sql(
         """
-        SELECT order_status, payment_type, count(*) AS payments, count(DISTINCT order_id) AS total_orders,
-               CAST(sum(payment_value) AS DOUBLE) AS total_value
-        FROM shop_orders JOIN shop_payments USING (order_id)
-        GROUP BY order_status, payment_type
+        WITH versions AS (SELECT order_id, order_status, count(*) AS weight FROM shop_orders GROUP BY ALL),
+        receipts AS (
+            SELECT order_id, payment_type, count(*) AS payments, sum(payment_value) AS paid
+            FROM shop_payments GROUP BY ALL
+        )
+        SELECT order_status, payment_type, sum(weight * payments) AS payments, count(*) AS total_orders,
+               CAST(sum(weight * paid) AS DOUBLE) AS total_value
+        FROM versions JOIN receipts USING (order_id) GROUP BY ALL
         """
     )
 

@@ -239,7 +239,7 @@ WHERE holds AND order_id IS NOT NULL GROUP BY 1, 2
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines whose price is far from their product's usual one."""
-    return outliers.price_outliers(Dumps(spark, data_dir).distinct("items"))
+    return outliers.price_outliers(Dumps(spark, data_dir).raw("items"))
 
 
 PRICE_OUTLIERS_SQL = f"""

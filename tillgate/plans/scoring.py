@@ -41,7 +41,7 @@ FROM (SELECT DISTINCT * FROM order_updates)
 
 
 def _verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return verdicts.with_verdict(Dumps(spark, data_dir).raw("scorer_replies"))
+    return verdicts.with_verdict(Dumps(spark, data_dir).spread("scorer_replies"))
 
 
 def _chunk_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

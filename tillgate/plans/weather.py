@@ -77,7 +77,7 @@ FLATTEN_PAYLOAD_SQL = f"WITH {READINGS} SELECT * EXCLUDE (ingested_at, raw_json)
 
 def stamp_and_keep_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable payload, unchanged, with its ingest time: all that a replay needs."""
-    return responses.with_document(_payloads(spark, data_dir)).drop("document")
+    return responses.with_document(_payloads(spark, data_dir), []).drop("document")
 
 
 STAMP_AND_KEEP_RAW_SQL = f"WITH {READINGS} SELECT response_id, ingested_at, raw_json FROM readings"

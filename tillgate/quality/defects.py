@@ -5,7 +5,7 @@ Every choice is a hash of the seed and the row, so results do not depend on how
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,17 +30,17 @@ def generate_contacts(spark: SparkSession, count: int, seed: int = SEED) -> Data
         index = F.pmod(F.xxhash64(F.lit(seed), F.lit(purpose), row_no), F.lit(len(options)))
         return F.get(F.split(F.lit(" ".join(options)), " "), index.cast("int"))
 
-    def word(purpose: str, syllables: int) -> Column:
-        first = pick([syllable.title() for syllable in _SYLLABLES], purpose)
+    def word(purpose: str, syllables: int, case: Callable[[str], str] = str.title) -> Column:
+        first = pick([case(syllable) for syllable in _SYLLABLES], purpose)
         return F.concat(first, *(pick(_SYLLABLES, f"{purpose}{place}") for place in range(1, syllables)))
 
     digest = F.md5(F.concat_ws(":", F.lit(seed), row_no))
-    name = F.concat_ws(" ", word("given", 2), word("family", 3))
-    mailbox = F.lower(F.translate(name, " ", "."))
+    uuid = F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-4$3-a$4-$5")
+    mailbox = F.concat_ws(".", word("given", 2, str.lower), word("family", 3, str.lower))
     return spark.range(1, count + 1).select(
         row_no.alias("row_no"),
-        F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-4$3-a$4-$5").alias("customer_id"),
-        name.alias("name"),
+        uuid.alias("customer_id"),
+        F.concat_ws(" ", word("given", 2), word("family", 3)).alias("name"),
         F.concat(mailbox, row_no.cast("string"), F.lit("@"), pick(_DOMAINS, "domain")).alias("email"),
         F.concat(word("city", 2), pick(_CITY_ENDINGS, "ending")).alias("city"),
     )

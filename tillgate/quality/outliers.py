@@ -14,17 +14,18 @@ _PAYMENT_GROUP = ["payment_type", "payment_installments"]
 
 
 def price_outliers(items: DataFrame, min_lines: int = 10, deviations: int = 5, min_gap: int = 1) -> DataFrame:
-    """The lines whose price lies far from their product's median.
+    """The distinct lines whose price lies far from their product's median.
 
     Far is more than ``deviations`` median absolute deviations and more than ``min_gap``. Both medians are
     exact and are taken from counts per price, so a best-selling product costs no more than its prices.
     """
     product = ["product_id"]
-    lines = items.dropna(subset=["product_id", "price"]).select("order_id", "order_item_id", "product_id", "price")
-    prices = materialize(lines.groupBy("product_id", "price").count())
+    lines = items.dropna(subset=["product_id", "price"])
+    prices = materialize(lines.distinct().groupBy("product_id", "price").count())
+    # Most of a catalogue sells too rarely to be judged, and is left out before anything is sorted.
+    judged = prices.groupBy("product_id").agg(F.sum("count").alias("lines")).where(F.col("lines") >= min_lines)
     medians = (
-        ranked_values(prices, product, "price")
-        .where(F.col("total") >= min_lines)
+        ranked_values(lookup(prices, judged, product, "semi"), product, "price")
         .groupBy("product_id")
         .agg(exact_median("price").alias("median_price"))
     )
@@ -36,11 +37,9 @@ def price_outliers(items: DataFrame, min_lines: int = 10, deviations: int = 5, m
         .groupBy("product_id", "median_price")
         .agg(exact_median("gap").alias("median_deviation"))
     )
-    return (
-        lookup(lines, usual, product)
-        .where((gap > F.col("median_deviation") * deviations) & (gap > min_gap))
-        .withColumns({name: F.col(name).cast("double") for name in ("median_price", "median_deviation")})
-    )
+    far = lookup(lines, usual, product).where((gap > F.col("median_deviation") * deviations) & (gap > min_gap))
+    figures = (F.col(name).cast("double") for name in ("median_price", "median_deviation"))
+    return far.distinct().select("order_id", "order_item_id", "product_id", "price", *figures)
 
 
 def payment_bounds(payments: DataFrame, deviations: float = 3) -> DataFrame:

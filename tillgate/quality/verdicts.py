@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillgate.functions.documents import as_number, as_text, elements, member, parse_object
+from tillgate.functions.documents import as_array, as_number, as_text, parse_object
 from tillgate.operators.frames import evaluate_once
 from tillgate.operators.ranking import with_count_rank
 from tillgate.quality.rules import PASS_MARK, TOP_SCORE
@@ -34,31 +34,32 @@ STRICT = 0
 
 _FENCE = "```"
 _JSON_FENCE = "```json"
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x10000))))
 
 
 def unfence(reply: Column) -> Column:
     """What the first Markdown fence tagged ``json`` holds, closed or not; without one, the whole text."""
     opening = F.instr(reply, _JSON_FENCE)
     fenced = F.substring_index(F.substr(reply, opening + len(_JSON_FENCE)), _FENCE, 1)
-    return F.regexp_replace(F.when(opening > 0, fenced).otherwise(reply), r"(?U)\A\s++|(?<!\s)\s++\z", "")
+    return F.btrim(F.when(opening > 0, fenced).otherwise(reply), F.lit(_WHITE_SPACE))
 
 
 def with_verdict(replies: DataFrame) -> DataFrame:
     """Add ``status``, ``score`` and the array ``issues``, which is null unless an answer was understood."""
-    answered = F.when(F.col("outcome") == "answered", unfence(F.col("reply_text")))
-    parsed = evaluate_once(replies.withColumn("_text", answered), _answer=parse_object(F.col("_text")))
+    unfenced = replies.withColumn("_text", F.when(F.col("outcome") == "answered", unfence(F.col("reply_text"))))
+    parsed = evaluate_once(unfenced, _answer=parse_object(F.col("_text"), [SCORE_KEY, ISSUES_KEY]))
 
     answer = F.col("_answer")
-    given = member(answer, f"$.{SCORE_KEY}")
+    score = as_number(answer[SCORE_KEY])
     status = (
         F.when(F.col("outcome") == "skipped", "skipped")
-        .when(as_number(given).isNotNull(), "scored")
-        .when(answer.isNotNull() & given.isNull(), "unscored")
+        .when(score.isNotNull(), "scored")
+        .when(answer.isNotNull() & answer[SCORE_KEY].isNull(), "unscored")
         .otherwise("error")
     )
-    issues = F.coalesce(F.array_compact(F.transform(elements(answer, f"$.{ISSUES_KEY}"), as_text)), F.array())
+    issues = F.coalesce(F.array_compact(F.transform(as_array(answer[ISSUES_KEY]), as_text)), F.array())
     return (
-        parsed.withColumns({"status": status, "score": as_number(given)})
+        parsed.withColumns({"status": status, "score": score})
         .withColumn("issues", F.when(F.col("status").isin("scored", "unscored"), issues))
         .drop("_text", "_answer")
     )

@@ -6,12 +6,14 @@ A *response* is the envelope that the poller lands. A *payload* is ``response_id
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillgate.datasets import RESPONSE_SCHEMA
-from tillgate.functions.documents import as_number, as_text, elements, number_at, parse_object
-from tillgate.functions.times import parse_forecast_time
+from tillgate.functions.documents import as_array, as_number, as_text, member, parse_object
+from tillgate.functions.times import EXACT_JSON_TIMES, parse_forecast_time
 from tillgate.operators.frames import evaluate_once
 
 HTTP_OK = 200
@@ -20,9 +22,6 @@ LOCATION = ("latitude", "longitude")
 CURRENT_MEASURES = ("temperature_2m", "wind_speed_10m")
 HOURLY_MEASURES = ("temperature_2m", "relative_humidity_2m", "wind_speed_10m")
 
-# Spark's default JSON time format stops at milliseconds.
-JSON_WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-
 
 def read_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Read all JSON-lines files under a landing folder. A line that is not an envelope gives nulls."""
@@ -31,7 +30,7 @@ def read_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_responses(responses: DataFrame, folder: str) -> None:
     """Land responses as JSON-lines files, beside any that are there."""
-    responses.write.mode("append").options(**JSON_WRITE_OPTIONS).json(str(folder))
+    responses.write.mode("append").options(**EXACT_JSON_TIMES).json(str(folder))
 
 
 def payloads_of(responses: DataFrame) -> DataFrame:
@@ -43,22 +42,22 @@ def payloads_of(responses: DataFrame) -> DataFrame:
     )
 
 
-def with_document(payloads: DataFrame) -> DataFrame:
-    """The payloads that are JSON objects, each parsed once into ``document``."""
+def with_document(payloads: DataFrame, members: Sequence[str] | None = None) -> DataFrame:
+    """The payloads that are JSON objects, with the named members, or all, parsed once into ``document``."""
     kept = payloads.select("response_id", "ingested_at", "raw_json")
-    return evaluate_once(kept, document=parse_object(F.col("raw_json"))).where(F.col("document").isNotNull())
-
-
-def location_columns() -> list[Column]:
-    """The latitude and longitude in ``document``."""
-    return [number_at(F.col("document"), f"$.{name}").alias(name) for name in LOCATION]
+    parsed = evaluate_once(kept, document=parse_object(F.col("raw_json"), members))
+    return parsed.where(F.col("document").isNotNull())
 
 
 def readings_of(payloads: DataFrame) -> DataFrame:
     """One flat row per JSON object. A value that is absent or no number is null and spoils no other."""
-    current = [number_at(F.col("document"), f"$.current.{name}").alias(name) for name in CURRENT_MEASURES]
-    return with_document(payloads).select(
-        "response_id", *location_columns(), *current, "ingested_at", "raw_json"
+    document = F.col("document")
+    return with_document(payloads, [*LOCATION, "current"]).select(
+        "response_id",
+        *(as_number(document[name]).alias(name) for name in LOCATION),
+        *(as_number(member(document["current"], name)).alias(name) for name in CURRENT_MEASURES),
+        "ingested_at",
+        "raw_json",
     )
 
 
@@ -67,7 +66,7 @@ def rejects_of(responses: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("status").isNull(), "unreadable_envelope")
         .when(F.col("status") != HTTP_OK, "error_status")
-        .when(parse_object(F.col("body")).isNull(), "not_a_json_object")
+        .when(parse_object(F.col("body"), []).isNull(), "not_a_json_object")
     )
     judged = evaluate_once(responses, reason=reason).where(F.col("reason").isNotNull())
     return judged.select("response_id", "status", "received_at", "reason")
@@ -77,9 +76,9 @@ def hourly_series_of(payloads: DataFrame) -> DataFrame:
     """One row per payload and element of ``hourly.time``, with the measures at the same ``position``."""
     document = F.col("document")
     series = evaluate_once(
-        with_document(payloads),
-        **dict(zip(LOCATION, location_columns(), strict=True)),
-        **{name: elements(document, f"$.hourly.{name}") for name in ("time", *HOURLY_MEASURES)},
+        with_document(payloads, [*LOCATION, "hourly"]),
+        **{name: as_number(document[name]) for name in LOCATION},
+        **{name: as_array(member(document["hourly"], name)) for name in ("time", *HOURLY_MEASURES)},
     )
     return series.select("*", F.posexplode("time").alias("position", "hour")).select(
         "response_id",

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillgate.functions.numbers import uniform_draw
+from tillgate.functions.times import EXACT_JSON_TIMES
 from tillgate.sources.files import Files
-from tillgate.sources.responses import JSON_WRITE_OPTIONS
 
 
 def land_in_deliveries(
@@ -26,7 +26,7 @@ def land_in_deliveries(
     waiting = f"{folder}-waiting-{backfill}"
     delivery = F.floor(uniform_draw(0, *together) * deliveries)
     writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery").format(file_format)
-    writer.options(**(JSON_WRITE_OPTIONS if file_format == "json" else {})).save(waiting)
+    writer.options(**(EXACT_JSON_TIMES if file_format == "json" else {})).save(waiting)
 
     files.make_folder(folder)
     for number in range(deliveries):

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillgate.datasets import ORDER_UPDATE_SCHEMA, ORDERS
-from tillgate.functions.numbers import fingerprint
 from tillgate.jobs.error_log import append_failures
 from tillgate.jobs.loading import FAILED, PASSED
 from tillgate.jobs.order_merges import VERSION
@@ -21,6 +20,7 @@ from tillgate.quality.rules import PASS_MARK, Rules, quality_score, standard_rul
 from tillgate.quality.verdicts import score_label
 from tillgate.session import run_together
 from tillgate.sources.store import Store, Transaction
+from tillgate.streaming.dedup import first_occurrences
 from tillgate.streaming.runner import CATCH_UP, Pace, read_landing, start
 
 DISTINCT_ORDER_ROWS = "order_rows"
@@ -32,14 +32,13 @@ QUARANTINED_UPDATES = "updates_quarantine"
 
 
 def stream_distinct_orders(store: Store, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Append each distinct order row once, however far apart its copies arrive. State is a digest per row."""
-    rows = read_landing(store.spark, folder, ORDER_UPDATE_SCHEMA, pace).select(*ORDERS.columns)
-    unseen = rows.withColumn("digest", F.unhex(fingerprint(*rows.columns))).dropDuplicates(["digest"])
+    """Append each distinct order row once, however far apart its copies arrive."""
 
-    def append(change: Transaction, batch: DataFrame) -> None:
-        change.append(DISTINCT_ORDER_ROWS, batch.drop("digest"))
+    def append(change: Transaction, unseen: DataFrame) -> None:
+        change.append(DISTINCT_ORDER_ROWS, unseen)
 
-    return start(store, DISTINCT_ORDER_ROWS, unseen, append, pace)
+    rows = read_landing(store.spark, folder, ORDER_UPDATE_SCHEMA, pace).select(*ORDERS.columns)
+    return start(store, DISTINCT_ORDER_ROWS, first_occurrences(rows), append, pace, "update")
 
 
 def stream_status_counts(store: Store, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:

@@ -17,6 +17,7 @@ from tillgate.functions.numbers import fingerprint
 from tillgate.functions.times import month_number_label
 from tillgate.operators.frames import stack
 from tillgate.sources.store import Store, Transaction
+from tillgate.streaming.dedup import first_occurrences
 from tillgate.streaming.runner import CATCH_UP, Pace, read_landing, start
 
 MONTHLY_REVENUE = "monthly_revenue"
@@ -30,20 +31,18 @@ def stream_monthly_revenue(
     """Keep joined rows and exact revenue per purchase month, whichever side arrives first and however late."""
     orders = read_landing(store.spark, orders_folder, ORDERS.schema, pace)
     payments = read_landing(store.spark, payments_folder, PAYMENTS.schema, pace)
+    # A digest stands in for the columns that tell rows apart but add nothing to the mart.
+    dated = orders.where(is_bought_since(orders, from_year))
     sides = [
-        orders.where(is_bought_since(orders, from_year)).select(
-            F.unhex(fingerprint(*orders.columns)).alias("digest"), "order_id", purchase_month(orders)
-        ),
-        payments.select(
-            F.unhex(fingerprint(*payments.columns)).alias("digest"), "order_id", F.col("payment_value").alias("paid")
-        ),
+        dated.select(fingerprint(*orders.columns).alias("digest"), "order_id", purchase_month(orders)),
+        payments.select(fingerprint(*payments.columns).alias("digest"), "order_id", "payment_value"),
     ]
-    unseen = stack(sides).where(F.col("order_id").isNotNull()).dropDuplicates(["digest"])
-    return start(store, MONTHLY_REVENUE, unseen, _add_to_mart, pace)
+    unseen = first_occurrences(stack(sides).where(F.col("order_id").isNotNull()))
+    return start(store, MONTHLY_REVENUE, unseen, _add_to_mart, pace, "update")
 
 
 def _add_to_mart(change: Transaction, rows: DataFrame) -> None:
-    entries = rows.groupBy("order_id", "month").agg(F.count("*").alias("rows"), F.sum("paid").alias("paid"))
+    entries = rows.groupBy("order_id", "month").agg(F.count("*").alias("rows"), F.sum("payment_value").alias("paid"))
     ledger = change.append(REVENUE_LEDGER, entries).read().withColumn("is_new", F.lit(True))
     if REVENUE_LEDGER in change.base:
         earlier = change.base.read(REVENUE_LEDGER).join(ledger, "order_id", "semi")
