@@ -103,7 +103,8 @@ class _Maker:
         return instant("2017-10-14 00:30") + offset
 
     def amount(self):
-        return money(self.mostly(self.pick(["10.00", "10.01", "10.50", "11.25"]), [None, 0, "-7.01", 10_000, "10000.01"]))
+        usual = self.pick(["10.00", "10.01", "10.50", "11.25"])
+        return money(self.mostly(usual, [None, 0, "-7.01", 10_000, "10000.01"]))
 
     def customer(self) -> tuple:
         state = self.mostly(self.pick(["AA", "AA", "BB", "CC"]), [None, "", "aa", "00", "NA"], 0.12)

@@ -11,7 +11,9 @@ from tests.support import hex_id
 from tillgate.datasets import SHOP_DATASETS
 
 NOON = "2018-03-04 12:00:00"
-PAYLOAD = '{"latitude": 1, "longitude": 2.5, "current": {"temperature_2m": 20.5}, "hourly": {"time": ["2018-03-04T10:00"]}}'
+PAYLOAD = json.dumps(
+    {"latitude": 1, "longitude": 2.5, "current": {"temperature_2m": 20.5}, "hourly": {"time": ["2018-03-04T10:00"]}}
+)
 
 
 def sound_records(dataset: str) -> list[list]:

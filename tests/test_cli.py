@@ -69,7 +69,7 @@ def test_exports_notices_and_uploads_come_as_parquet(spark, run, store, odd_dir,
     assert [run(*command) for command in commands] == [0] * len(commands)
 
     assert {row.change for row in spark.read.parquet(str(tmp_path / "preview")).collect()} == {"unchanged"}
-    tables = ("upload_report", "pipeline_errors", "chunk_verdicts", "order_status_history", "order_rows", "monthly_revenue")
+    tables = "upload_report pipeline_errors chunk_verdicts order_status_history order_rows monthly_revenue".split()
     assert all(store.snapshot().row_count(table) for table in tables)
 
 

@@ -30,7 +30,8 @@ def folder(request, odd_dir):
 def test_distinct_counts_are_within_five_percent(spark, folder):
     exact = sql_rows(
         f"""
-        SELECT coalesce(month, 'all'), count(DISTINCT customer_id), count(DISTINCT seller_id), count(DISTINCT product_id)
+        SELECT coalesce(month, 'all'),
+               count(DISTINCT customer_id), count(DISTINCT seller_id), count(DISTINCT product_id)
         FROM (SELECT *, {PURCHASE_MONTH} AS month FROM raw_orders) JOIN raw_order_items USING (order_id)
         WHERE month IS NOT NULL GROUP BY ROLLUP (month)
         """,
@@ -61,7 +62,8 @@ def test_quantiles_are_real_values_of_nearly_the_right_rank(spark, folder):
 def test_all_frequent_keys_and_no_rare_ones_are_reported(spark, folder):
     reported = rows_of(estimates.approx_frequent_keys(spark, folder))
     for column in ("seller_id", "product_id"):
-        exact = dict(sql_rows(f"SELECT {column}, count(*) FROM raw_order_items WHERE {column} NOTNULL GROUP BY 1", folder))
+        statement = f"SELECT {column}, count(*) FROM raw_order_items WHERE {column} NOTNULL GROUP BY 1"
+        exact = dict(sql_rows(statement, folder))
         total = sum(exact.values())
         found = {value: (estimate, rows) for name, value, estimate, rows in reported if name == column}
         assert {value for value, count in exact.items() if count >= 0.005 * total} <= set(found)
@@ -128,7 +130,8 @@ def test_risk_uses_nothing_that_happens_after_a_purchase(spark):
     dumps = Dumps(spark, data_dir("sf0.01"))
     orders = dumps.distinct("orders")
     is_past = F.col(PURCHASED) < "2018-07-01"
-    blind = orders.withColumns({name: F.when(is_past, F.col(name)) for name in ("order_status", APPROVED, SHIPPED, DELIVERED)})
+    outcomes = ("order_status", APPROVED, SHIPPED, DELIVERED)
+    blind = orders.withColumns({name: F.when(is_past, F.col(name)) for name in outcomes})
 
     def risks(rows):
         items = dumps.raw("items").drop(SHIPPING_LIMIT)
@@ -186,8 +189,8 @@ def test_the_forecast_follows_trend_and_rhythm_but_not_sale_days_or_the_future(s
 def test_most_held_out_customers_get_their_true_state(spark, scale):
     statement = f"""
         WITH {SHOP}
-        SELECT *, coalesce(customer_state IN (SELECT state_code FROM state_codes) AND customer_id[1] IN ('0', '1'), false)
-        FROM shop_customers
+        SELECT shop_customers.*, state_code NOTNULL AND coalesce(customer_id[1] IN ('0', '1'), false)
+        FROM shop_customers LEFT JOIN state_codes ON customer_state = state_code
     """
     customers = rows_of(estimates.impute_customer_state(spark, data_dir(scale)))
     assert_rows([row[:-1] for row in customers], sql_rows(statement, data_dir(scale)))
@@ -201,7 +204,8 @@ def test_state_clues_fall_back_from_prefix_to_city_to_the_commonest_state(spark)
         return small_frame(spark, [(None, None, *row) for row in rows], CUSTOMERS.schema)
 
     known = customers([("01001", "Alto", "AA")] * 3 + [("01002", "Twin", "AA")] + [("55001", "Twin", "BB")] * 5)
-    asked = [("1001", None, "AA"), ("01009", "Twin", "AA"), (None, " ALTO ", "AA"), ("x", "New", "BB"), (None, None, "BB")]
+    asked = [("1001", None, "AA"), ("01009", "Twin", "AA"), (None, " ALTO ", "AA")]
+    asked += [("x", "New", "BB"), (None, None, "BB")]
     predicted = state_imputation.with_predicted_state(customers(asked), state_imputation.learn_state_clues(known))
     assert_rows(predicted, [(None, None, *row, row[-1]) for row in asked])
 

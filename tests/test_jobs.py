@@ -202,9 +202,11 @@ def test_the_queue_publishes_the_newest_upload_that_passes(spark, store):
     files = uploaded_files(spark, {}, live, {"items": [["order_id"], ["x"]]})
 
     report = upload_queue.process_upload_queue(store, files)
-    assert_rows(report.select("load_id", "accepted", "is_live").distinct(), [(0, True, False), (1, True, True), (2, False, False)])
+    decisions = report.select("load_id", "accepted", "is_live").distinct()
+    assert_rows(decisions, [(0, True, False), (1, True, True), (2, False, False)])
     payments = store.read("payments")
-    assert payments.dtypes[4:] == [("payment_value", "decimal(18,2)"), *((n, "string") for n in ("note", "Note_7", "column_8"))]
+    extras = [(name, "string") for name in ("note", "Note_7", "column_8")]
+    assert payments.dtypes[4:] == [("payment_value", "decimal(18,2)"), *extras]
     assert_rows(payments.select("order_id", "note"), [(first[0], "007"), (second[0], None)])
     assert store.read("items").count() == 10
     assert [upload_queue.log_refused_files(store, files) for _ in range(2)] == [1, 0]
@@ -240,6 +242,7 @@ def test_a_failed_task_is_logged_stops_only_the_report_and_can_be_made_up(spark,
 
 
 def test_an_absent_source_fails_only_its_own_task(spark, store, sources, tmp_path):
-    states = daily.run_day(store, RUN_DATE, replace(sources, weather=lambda: read_responses(spark, tmp_path / "absent")))
+    without_weather = replace(sources, weather=lambda: read_responses(spark, tmp_path / "absent"))
+    states = daily.run_day(store, RUN_DATE, without_weather)
     assert states == {"shop": "success", "weather": "failed", "contacts": "success", "report": "upstream_failed"}
     assert "PATH_NOT_FOUND" in store.read(error_log.ERROR_LOG).first().error_message

@@ -59,7 +59,8 @@ def test_a_load_cleans_counts_and_can_be_repeated(spark, store, tmp_path):
     prefixed = Store(spark, store.root, prefix="shop_")
     for _ in range(2):
         outcome = ingest_folder(prefixed, folder, RULES).outcomes["orders"]
-        assert (outcome.rows_read, outcome.rows_kept, outcome.unreadable_times, outcome.verdict.score) == (12, 10, 1, 10)
+        assert (outcome.rows_read, outcome.rows_kept, outcome.unreadable_times) == (12, 10, 1)
+        assert outcome.verdict.score == 10
         assert sizes(prefixed) == [10] * 4
 
     stored = store.read("shop_orders")
@@ -122,7 +123,8 @@ def test_a_file_of_no_bytes_is_a_schema_error(store, tmp_path):
 def test_an_upload_keeps_extra_columns_and_parses_times_by_name(store, tmp_path):
     header, *records = sound_records("orders")
     orders = [[*header, "note", "updated_by"], *([*record, "007", "ana"] for record in records)]
-    assert ingest_upload(store, csv_files.bundle_paths(write_shop(tmp_path / "in", orders=orders)), STRICT_RULES).published
+    paths = csv_files.bundle_paths(write_shop(tmp_path / "in", orders=orders))
+    assert ingest_upload(store, paths, STRICT_RULES).published
     assert_rows(store.read("orders").select("order_approved_at", "note", "updated_by"), [(NOON, "007", None)] * 10)
 
 

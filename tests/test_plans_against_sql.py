@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.support import assert_matches_sql, data_dir
 from tillgate.plans.catalog import all_plans, statement_of
@@ -12,6 +14,13 @@ from tillgate.plans.catalog import all_plans, statement_of
 PLANS = all_plans()
 
 
+def assert_scales(result: DataFrame) -> None:
+    """No join without keys, no broadcast that ignores size, and no Python that is called row by row."""
+    execution = result._jdf.queryExecution()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", execution.sparkPlan().toString())
+    assert "strategy=broadcast" not in execution.optimizedPlan().toString()
+
+
 @pytest.fixture(scope="module")
 def comparisons(request, spark, odd_dir, empty_dir):
     """The selected comparisons, started together because each spends most of its time on small stages."""
@@ -20,6 +29,7 @@ def comparisons(request, spark, odd_dir, empty_dir):
     def compare(name: str, tables: str) -> None:
         plan, folder = PLANS[name], folders[tables]
         result = plan(spark.newSession(), folder)
+        assert_scales(result)
         if statement := statement_of(plan):
             assert_matches_sql(result, statement, folder)
         else:

@@ -22,7 +22,8 @@ def folder(request, odd_dir):
 
 
 def test_the_order_of_cleaning_decides_whether_unreadable_times_merge(spark):
-    orders = small_frame(spark, [("o1", "bad-a"), ("o1", "bad-b"), ("o1", "bad-b")], f"order_id string, {PURCHASED} string")
+    rows = [("o1", "bad-a"), ("o1", "bad-b"), ("o1", "bad-b")]
+    orders = small_frame(spark, rows, f"order_id string, {PURCHASED} string")
     assert_rows(cleaning.drop_copies_then_parse(ORDERS, orders), [("o1", None, 1, 1), ("o1", None, 2, 1)])
     assert_rows(cleaning.parse_then_drop_copies(ORDERS, orders), [("o1", None, 3)])
 
@@ -64,11 +65,12 @@ def test_clipping_goes_on_until_stable_even_among_nearly_equal_values(spark):
     assert_rows(outliers.payment_bounds(small_frame(spark, rows, PAYMENTS.schema)), brute_force.payment_bounds(rows))
 
 
-def test_a_price_exactly_on_a_limit_is_no_outlier(spark):
+def test_a_price_exactly_on_a_limit_is_no_outlier_and_copies_count_once(spark):
     prices = {"flat": ["10.00"] * 8 + ["11.00", "11.01"], "rare": ["10.00"] * 8 + ["999.00"]}
-    rows = [("o", 1, product, money(price)) for product, values in prices.items() for price in values]
-    items = small_frame(spark, rows, "order_id string, order_item_id bigint, product_id string, price decimal(18,2)")
-    assert_rows(outliers.price_outliers(items), [("o", 1, "flat", money("11.01"), 10.0, 0.0)])
+    rows = [("o", n, product, money(price)) for product, values in prices.items() for n, price in enumerate(values)]
+    schema = "order_id string, order_item_id bigint, product_id string, price decimal(18,2)"
+    found = outliers.price_outliers(small_frame(spark, rows * 2, schema))
+    assert_rows(found, [("o", 9, "flat", money("11.01"), 10.0, 0.0)])
 
 
 def test_planted_defects_are_flagged_and_change_nothing_else(spark, folder):

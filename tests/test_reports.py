@@ -149,7 +149,8 @@ def test_a_status_that_returns_starts_a_new_version(spark, many_tasks):
 def test_a_gap_is_strictly_longer_than_the_limit(spark):
     moments = [instant(text) for text in ("2018-01-01 00:00", "2018-01-02 12:00", "2018-01-04 00:00:00.000001")]
     rows = [(1.0, 2.0, 20.0, moment) for moment in moments * 2] + [(1.0, 2.0, None, instant("2018-01-03 00:00"))]
-    readings = small_frame(spark, rows, "latitude double, longitude double, temperature_2m double, ingested_at timestamp")
+    schema = "latitude double, longitude double, temperature_2m double, ingested_at timestamp"
+    readings = small_frame(spark, rows, schema)
     assert_rows(weather.feed_gaps(readings), [(1.0, 2.0, moments[1], moments[2], 36 + 1 / 3.6e9)])
 
 

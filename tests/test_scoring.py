@@ -15,6 +15,7 @@ from tillgate.datasets import ORDER_UPDATE_SCHEMA, ORDERS
 from tillgate.jobs.derived_tables import CHUNK_VERDICTS, score_update_chunks
 from tillgate.plans.scoring import build_validation_prompts
 from tillgate.quality import scorers, verdicts
+from tillgate.quality.scoring import dataset_prompts
 from tillgate.session import scoped_conf, small_frame
 
 
@@ -57,7 +58,15 @@ def test_prompts_hold_each_batchs_first_rows_unchanged(spark, odd_dir):
         assert [(list(item), tuple(item.values())) for item in json.loads(sample)] == [
             (list(ORDERS.columns), row[3:]) for row in first
         ]
-        assert all(part in prompt for part in ("orders", f"{size} rows", sample, verdicts.SCORE_KEY, verdicts.ISSUES_KEY))
+        for part in ("orders", f"{size} rows", sample, verdicts.SCORE_KEY, verdicts.ISSUES_KEY):
+            assert part in prompt
+
+
+def test_a_datasets_prompt_shows_real_rows_however_they_are_split(updates):
+    rows = updates.select("update_id", "order_id", "order_status").distinct()
+    ((_, size, sample, _),) = prompts = rows_of(dataset_prompts({"orders": rows}))
+    assert size == 5 and {tuple(row.values()) for row in json.loads(sample)} < set(rows_of(rows))
+    assert rows_of(dataset_prompts({"orders": rows.repartition(3)})) == prompts
 
 
 def test_every_chunk_is_scored_once_and_a_failure_stops_no_other(store, updates, tmp_path):
@@ -134,6 +143,13 @@ def test_a_hosted_model_gives_up_on_a_refusal_or_lasting_trouble(endpoint, statu
     assert len(requests) == len(statuses)
 
 
+def test_a_hosted_model_travels_to_the_tasks(store, updates, tmp_path):
+    canned = tmp_path / "reply.json"
+    canned.write_text(json.dumps({"choices": [{"message": {"content": answer(8)}}]}))
+    chunks = score_update_chunks(store, updates, scorers.HostedModel(canned.as_uri(), "judge"), as_prompt=True)
+    assert_rows(chunks.select("status", "score").distinct(), [("scored", 8.0)])
+
+
 def test_the_session_names_the_hosted_model(spark):
     assert scorers.HostedModel.configured_in(spark) is None
     with scoped_conf(spark, {scorers.URL_SETTING: MODEL.url, scorers.MODEL_SETTING: "judge"}):

@@ -124,7 +124,8 @@ def weather_at_purchase(customers: DataFrame, orders: DataFrame, states: DataFra
 
     stations = states.select(*LOCATION, F.col("state_code").alias("customer_state"))
     history = lookup(readings, stations, LOCATION).select("customer_state", *_NEWEST, *CURRENT_MEASURES)
-    age = F.call_function("div", F.unix_micros("purchased_at") - F.unix_micros("ingested_at"), F.lit(_MICROS_PER_SECOND))
+    age_micros = F.unix_micros("purchased_at") - F.unix_micros("ingested_at")
+    age = F.call_function("div", age_micros, F.lit(_MICROS_PER_SECOND))
     return asof_join(located, history, ["customer_state"], "purchased_at", _NEWEST).select(
         *located.columns, "response_id", *CURRENT_MEASURES, age.alias("age_seconds")
     )

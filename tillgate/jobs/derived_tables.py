@@ -25,7 +25,8 @@ def quarantine_items(store: Store, items: DataFrame, orders: DataFrame) -> dict[
     """Store every order line either as clean or in quarantine with its reasons; return both counts."""
     judged = materialize(with_quarantine_reasons(items, orders))
     is_clean = F.col("reasons") == ""
-    return store.replace({CLEAN_ITEMS: judged.where(is_clean).drop("reasons"), QUARANTINED_ITEMS: judged.where(~is_clean)})
+    clean, held_back = judged.where(is_clean).drop("reasons"), judged.where(~is_clean)
+    return store.replace({CLEAN_ITEMS: clean, QUARANTINED_ITEMS: held_back})
 
 
 def write_status_history(store: Store, updates: DataFrame) -> DataFrame:

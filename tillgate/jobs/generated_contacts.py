@@ -41,7 +41,7 @@ def publish_generated_contacts(
     rows = dirty_contacts(store.spark, count, seed)
     last_rows = tail(rows, ["row_no"], JUDGED_ROWS).select(*CONTACTS.columns)
     with store.transaction() as change:
-        sample = change.stage(CONTACTS.name, last_rows, gate.metrics(CONTACTS, last_rows))
+        sample = change.stage(CONTACTS.name, last_rows, gate.measure(CONTACTS, last_rows))
         verdict = gate.judge({CONTACTS.name: sample})[CONTACTS.name]
         if verdict.passed:
             written = change.replace(CONTACTS.name, rows.select(*CONTACTS.columns)).count

@@ -24,7 +24,7 @@ from tillgate.quality.gates import Gate, Verdict
 from tillgate.quality.verdicts import issues_label, score_label
 from tillgate.session import run_together, small_frame
 from tillgate.sources.csv_files import bundle_paths, read_bundle
-from tillgate.sources.store import Store, Transaction, Written
+from tillgate.sources.store import Measurement, Store, Transaction, Written
 
 log = logging.getLogger(__name__)
 
@@ -158,17 +158,22 @@ def ingest_upload(
 
 def _write_cleaned(change: Transaction, name: str, rows: DataFrame, clean: Cleaner, gate: Gate) -> Written:
     cleaned = clean(DATASETS[name], rows)
-    totals = {column: or_zero(F.sum(column)) for column in BOOKKEEPING if column in cleaned.columns}
-    return change.replace(name, cleaned, totals | gate.metrics(DATASETS[name], cleaned), without=BOOKKEEPING)
+    tallies = [column for column in BOOKKEEPING if column in cleaned.columns]
+    for_gate = gate.measure(DATASETS[name], cleaned)
+    measurement = Measurement(
+        figures=for_gate.figures | {column: or_zero(F.sum(column)) for column in tallies},
+        helpers=for_gate.helpers | {column: F.col(column) for column in tallies},
+    )
+    return change.replace(name, cleaned, measurement)
 
 
 def _outcome(written: Written, verdict: Verdict) -> Outcome:
     return Outcome(
         status=PASSED if verdict.passed else FAILED,
         verdict=verdict,
-        rows_read=written.metrics.get(COPIES, written.count),
+        rows_read=written.figures.get(COPIES, written.count),
         rows_kept=written.count,
-        unreadable_times=written.metrics.get(UNREADABLE_TIMES),
+        unreadable_times=written.figures.get(UNREADABLE_TIMES),
     )
 
 

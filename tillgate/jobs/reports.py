@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -10,13 +11,13 @@ from pyspark.sql import DataFrame
 
 from tillgate.analytics import sales
 from tillgate.analytics.weather import recent_readings
-from tillgate.datasets import CONTACTS, CUSTOMERS, RESPONSE_SCHEMA, SHOP_DATASETS
+from tillgate.datasets import CONTACTS, CUSTOMERS, RESPONSE_SCHEMA, SHOP_DATASETS, Dataset
 from tillgate.jobs.weather import WEATHER_LOG, weather_rows
 from tillgate.operators.frames import stack
 from tillgate.quality.profile import quality_summary
-from tillgate.session import materialize, small_frame
+from tillgate.session import materialize, run_together, small_frame
 from tillgate.sources.csv_files import export_report
-from tillgate.sources.store import MissingTableError, Store
+from tillgate.sources.store import MissingTableError, Snapshot, Store
 
 log = logging.getLogger(__name__)
 
@@ -31,18 +32,14 @@ def write_quality_report(store: Store, path: str | None = None) -> DataFrame | N
     result is None. The export goes to the store's ``reports`` folder unless ``path`` is given.
     """
     snapshot = store.snapshot()
-    summaries = []
-    for dataset in (CONTACTS, CUSTOMERS):
-        try:
-            summaries.append(materialize(quality_summary(dataset, snapshot.read(dataset.name))))
-        except (MissingTableError, PySparkException, Py4JJavaError) as error:
-            log.warning("The quality report leaves out %s: %s", dataset.name, error)
+    scans = {dataset.name: partial(_summary_if_readable, snapshot, dataset) for dataset in (CONTACTS, CUSTOMERS)}
+    summaries = [summary for summary in run_together(store.spark, scans).values() if summary is not None]
     if not summaries:
         return None
-    store.replace({QUALITY_REPORT: stack(summaries)})
-    report = store.read(QUALITY_REPORT).orderBy("dataset")
+    report = stack(summaries)
+    store.replace({QUALITY_REPORT: report})
     export_report(report, path or f"{store.root}/reports/{store.full_name(QUALITY_REPORT)}.csv")
-    return report
+    return store.read(QUALITY_REPORT)
 
 
 def write_summary_report(store: Store, path: str, limit: int = sales.TOP_LIST) -> bool:
@@ -75,3 +72,11 @@ def refresh_marts(store: Store) -> dict[str, int]:
             "kpis": sales.overview_kpis(customers, orders, items, payments),
         }
         return change.replace_all({MART_PREFIX + name: mart for name, mart in marts.items()})
+
+
+def _summary_if_readable(snapshot: Snapshot, dataset: Dataset) -> DataFrame | None:
+    try:
+        return materialize(quality_summary(dataset, snapshot.read(dataset.name)))
+    except (MissingTableError, PySparkException, Py4JJavaError) as error:
+        log.warning("The quality report leaves out %s: %s", dataset.name, error)
+        return None

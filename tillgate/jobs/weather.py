@@ -23,7 +23,8 @@ WEATHER_HOURLY = "weather_hourly"
 def weather_rows(responses: DataFrame) -> dict[str, DataFrame]:
     """What responses add to the log and to the table of rejects. Each goes to exactly one of the two."""
     readings = readings_of(payloads_of(responses))
-    dated = readings.select(*readings.drop("raw_json").columns, utc_date(F.col("ingested_at")).alias("ingest_date"), "raw_json")
+    ingest_date = utc_date(F.col("ingested_at")).alias("ingest_date")
+    dated = readings.select(*readings.drop("raw_json").columns, ingest_date, "raw_json")
     return {WEATHER_LOG: dated, WEATHER_REJECTS: rejects_of(responses)}
 
 

@@ -95,7 +95,8 @@ def anomaly_scores(traits: DataFrame, key: str = "order_id") -> DataFrame:
 
 def _bin(value: Column) -> Column:
     number = F.round(2 * F.asinh(value.cast("double"))).cast("int")
-    return F.when(value.isNull(), _MISSING_BIN).otherwise(F.greatest(F.least(number, F.lit(_LAST_BIN)), F.lit(-_LAST_BIN)))
+    in_range = F.greatest(F.least(number, F.lit(_LAST_BIN)), F.lit(-_LAST_BIN))
+    return F.when(value.isNull(), _MISSING_BIN).otherwise(in_range)
 
 
 def _surprise(number: Column, histogram: dict[int, int]) -> Column:

@@ -56,12 +56,12 @@ def forecast_order_volume(
         )
     )
     trend = F.col("level") + or_zero("slope") * (F.col("age") - F.col("middle"))
-    forecast = F.greatest(trend * F.coalesce("factor", F.lit(1.0)), F.lit(0.0))
+    forecast = F.round(F.greatest(trend * F.coalesce("factor", F.lit(1.0)), F.lit(0.0)), 6)
     return (
         volumes.where(F.col("age") >= 0)
         .join(trends, "state_code", "left")
         .join(rhythm, "weekday", "left")
-        .select("state_code", "day", F.col("orders").alias("actual_orders"), F.round(forecast, 6).alias("forecast_orders"))
+        .select("state_code", "day", F.col("orders").alias("actual_orders"), forecast.alias("forecast_orders"))
     )
 
 

@@ -21,7 +21,7 @@ _ANYWHERE = "anywhere"
 
 def learn_state_clues(labelled: DataFrame) -> DataFrame:
     """For every ``clue`` among customers of known state, its commonest ``state`` and the ``confidence``."""
-    votes = labelled.select(F.explode(_clues()).alias("clue"), "customer_state").groupBy("clue", "customer_state").count()
+    votes = labelled.withColumn("clue", F.explode(_clues())).groupBy("clue", "customer_state").count()
     # One imagined dissenting vote keeps a clue that was seen once from outweighing a well-founded one.
     confidence = F.when(F.col("clue") == _ANYWHERE, 0.0).otherwise(F.max("count") / (F.sum("count") + 1))
     return materialize(

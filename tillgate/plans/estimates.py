@@ -42,7 +42,8 @@ def customer_segments(spark: SparkSession, data_dir: str, as_of: date = date(201
 def late_delivery_risk(spark: SparkSession, data_dir: str, cutoff: date = date(2018, 7, 1)) -> DataFrame:
     """The chance of a late delivery for each order since the cutoff, learnt from those before."""
     dumps = Dumps(spark, data_dir)
-    return delivery_risk.late_delivery_risk(dumps.raw("customers"), dumps.distinct("orders"), dumps.raw("items"), cutoff)
+    customers, orders, items = dumps.raw("customers"), dumps.distinct("orders"), dumps.raw("items")
+    return delivery_risk.late_delivery_risk(customers, orders, items, cutoff)
 
 
 def order_volume_forecast(

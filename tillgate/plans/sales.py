@@ -42,7 +42,9 @@ def month_year_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = Dumps(spark, data_dir).distinct("orders")
     purchased = times.shop_time(orders, PURCHASED)
     return orders.select(
-        "order_id", times.month_label(purchased).alias("purchase_month"), times.year_label(purchased).alias("purchase_year")
+        "order_id",
+        times.month_label(purchased).alias("purchase_month"),
+        times.year_label(purchased).alias("purchase_year"),
     )
 
 
@@ -226,7 +228,9 @@ def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, customers, revenue and sellers in one row."""
     dumps = Dumps(spark, data_dir)
     # Copies cannot change a distinct count, so only the id column of customers and items is read.
-    return sales.overview_kpis(dumps.raw("customers"), dumps.distinct("orders"), dumps.raw("items"), dumps.distinct("payments"))
+    return sales.overview_kpis(
+        dumps.raw("customers"), dumps.distinct("orders"), dumps.raw("items"), dumps.distinct("payments")
+    )
 
 
 OVERVIEW_KPIS_SQL = f"""

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillgate.datasets import ORDERS
+from tillgate.datasets import DATASETS, ORDERS
 from tillgate.jobs.derived_tables import score_update_chunks
 from tillgate.plans.sql_parts import ORDER_COLUMNS, PURCHASE_TIME, json_number, score_of
 from tillgate.quality import scoring, verdicts
+from tillgate.quality.cleaning import BOOKKEEPING, drop_copies_then_parse
 from tillgate.quality.scorers import purchase_time_scorer
 from tillgate.sources.dumps import Dumps
 from tillgate.sources.store import Store
@@ -68,6 +69,14 @@ def build_validation_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.with_prompt(rows_to_json(spark, data_dir), F.lit(ORDERS.name))
 
 
+def dataset_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each shop dataset, the prompt with five cleaned rows that a model-gated load would send."""
+    tables = Dumps(spark, data_dir).shop()
+    return scoring.dataset_prompts(
+        {name: drop_copies_then_parse(DATASETS[name], rows).drop(*BOOKKEEPING) for name, rows in tables.items()}
+    )
+
+
 def score_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all export batches in chunks of twenty rows by their purchase times; each takes its lowest."""
     return verdicts.combine_chunks(_chunk_verdicts(spark, data_dir), ["batch_id"])

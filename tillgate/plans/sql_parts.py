@@ -10,7 +10,8 @@ from tillgate.sources.dumps import DATASET_DUMPS
 
 def time_of(text: str) -> str:
     shape = "[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-    return f"(CASE WHEN regexp_full_match({text}, '{shape}') AND {text} >= '0001' THEN try_cast({text} AS TIMESTAMP) END)"
+    is_shaped = f"regexp_full_match({text}, '{shape}') AND {text} >= '0001'"
+    return f"(CASE WHEN {is_shaped} THEN try_cast({text} AS TIMESTAMP) END)"
 
 
 def as_double(decimal: str) -> str:

@@ -68,8 +68,9 @@ def repeat_first_rows(rows: DataFrame, order_by: Sequence[str], count: int = COP
 
 def dirty_contacts(spark: SparkSession, count: int, seed: int = SEED) -> DataFrame:
     """Generated contacts with some broken emails, followed by copies of the first ones."""
-    contacts = generate_contacts(spark, count, seed)
-    planted = repeat_first_rows(break_emails(contacts, seed), ["row_no"])
-    return planted.withColumn("row_no", F.col("row_no") + F.col("is_copy").cast("bigint") * count).select(
-        *contacts.columns
-    )
+    sound = generate_contacts(spark, count, seed)
+    contacts = break_emails(sound, seed).select(*sound.columns)
+    if count <= COPIED_ROWS:
+        return contacts
+    row_no = F.col("row_no")
+    return contacts.union(contacts.where(row_no <= COPIED_ROWS).withColumn("row_no", row_no + count))

@@ -6,17 +6,17 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillgate.datasets import Dataset
-from tillgate.functions.numbers import uniform_draw
-from tillgate.functions.text import named
-from tillgate.operators.frames import any_of, stack
+from tillgate.operators.frames import any_of
 from tillgate.quality.rules import PASS_MARK, TOP_SCORE, Rules, quality_score
-from tillgate.quality.scoring import SAMPLE_SIZE, Scorer, call_scorer, table_sample_as_json, with_prompt
+from tillgate.quality.scoring import SAMPLE_SIZE, Scorer, call_scorer, dataset_prompts
 from tillgate.quality.verdicts import LENIENT, NO_ISSUES, passes, with_verdict
-from tillgate.sources.store import Written
+from tillgate.sources.store import Measurement, Written
+
+_BROKE = "_broke_"
 
 
 @dataclass(frozen=True)
@@ -35,8 +35,8 @@ class Verdict:
 
 
 class Gate(Protocol):
-    def metrics(self, dataset: Dataset, rows: DataFrame) -> dict[str, Column]:
-        """Aggregates to take while the cleaned rows are written."""
+    def measure(self, dataset: Dataset, rows: DataFrame) -> Measurement:
+        """What to find out about the cleaned rows while they are written."""
 
     def judge(self, tables: Mapping[str, Written]) -> dict[str, Verdict]:
         """A verdict for each written table."""
@@ -50,22 +50,20 @@ class RuleGate:
     empty_score: int = LENIENT
     pass_mark: int = PASS_MARK
 
-    def metrics(self, dataset: Dataset, rows: DataFrame) -> dict[str, Column]:
-        broken = self.rules(dataset, rows)
-        clean_rows = F.count_if(~any_of(broken.values()))
-        empty_score = self.empty_score if broken else TOP_SCORE
-        return {
-            "clean_rows": clean_rows,
-            "score": F.coalesce(quality_score(clean_rows, F.count("*")), F.lit(empty_score)),
-            **{f"broke_{rule}": F.count_if(condition) for rule, condition in broken.items()},
-        }
+    def measure(self, dataset: Dataset, rows: DataFrame) -> Measurement:
+        flags = {_BROKE + rule: condition for rule, condition in self.rules(dataset, rows).items()}
+        clean_rows = F.count_if(~any_of(map(F.col, flags)))
+        # A dataset to which no rule applies cannot fail, not even by being empty.
+        score = F.coalesce(quality_score(clean_rows, F.count("*")), F.lit(self.empty_score if flags else TOP_SCORE))
+        figures = {flag: F.count_if(flag) for flag in flags} | {"clean_rows": clean_rows, "score": score}
+        return Measurement(figures, helpers=flags)
 
     def judge(self, tables: Mapping[str, Written]) -> dict[str, Verdict]:
-        return {name: self._verdict(table.metrics) for name, table in tables.items()}
+        return {name: self._verdict(table.figures) for name, table in tables.items()}
 
     def _verdict(self, figures: Mapping[str, int]) -> Verdict:
-        broken = (label for label, count in figures.items() if label.startswith("broke_") and count)
-        issues = tuple(sorted(label.removeprefix("broke_") for label in broken))
+        broken = (label for label, count in figures.items() if label.startswith(_BROKE) and count)
+        issues = tuple(sorted(label.removeprefix(_BROKE) for label in broken))
         score = figures["score"]
         return Verdict(score >= self.pass_mark, score, issues, clean_rows=figures["clean_rows"])
 
@@ -74,24 +72,22 @@ class RuleGate:
 class ModelGate:
     """Shows a scorer a few rows of each dataset, in one call per dataset.
 
-    A distributed table has no first rows, so the sample is a seeded draw: the same data gives the same
-    prompt. A failed call or an unusable answer blocks the load and is reported with its real cause.
+    A failed call or an unusable answer blocks the load, and is reported with its real cause.
     """
 
     scorer: Scorer | None
     missing_score: int = LENIENT
     sample_size: int = SAMPLE_SIZE
     pass_mark: int = PASS_MARK
-    seed: int = 42
 
-    def metrics(self, dataset: Dataset, rows: DataFrame) -> dict[str, Column]:
-        return {}
+    def measure(self, dataset: Dataset, rows: DataFrame) -> Measurement:
+        return Measurement()
 
     def judge(self, tables: Mapping[str, Written]) -> dict[str, Verdict]:
         if not tables:
             return {}
-        samples = stack(self._sample(name, table.read()) for name, table in tables.items())
-        requests = with_prompt(samples, F.col("dataset")).select("dataset", "prompt")
+        prompts = dataset_prompts({name: table.read() for name, table in tables.items()}, self.sample_size)
+        requests = prompts.select("dataset", "prompt")
         verdicts = with_verdict(call_scorer(requests, "prompt", self.scorer, calls_per_task=len(tables)))
         cause = F.coalesce("error_text", F.concat(F.lit("Unusable answer: "), "reply_text"))
         decisions = verdicts.select(
@@ -105,7 +101,3 @@ class ModelGate:
             row.dataset: Verdict(row.passed, row.score, tuple(row.issues), row.status)
             for row in decisions.collect()
         }
-
-    def _sample(self, name: str, rows: DataFrame) -> DataFrame:
-        draw = uniform_draw(self.seed, *map(named, rows.columns))
-        return table_sample_as_json(rows, draw, rows.columns, self.sample_size).withColumn("dataset", F.lit(name))

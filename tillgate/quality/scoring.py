@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tillgate.functions.numbers import uniform_draw
 from tillgate.functions.text import named
+from tillgate.operators.frames import stack
 from tillgate.operators.ranking import top_per_group
 from tillgate.operators.running import number_rows
 from tillgate.quality.verdicts import ISSUES_KEY, SCORE_KEY
@@ -43,11 +45,6 @@ def first_rows_as_json(
     )
 
 
-def table_sample_as_json(rows: DataFrame, order_by: Column, columns: Sequence[str], size: int) -> DataFrame:
-    """One row with ``sample_size`` and ``sample_json`` for the first rows of a whole table."""
-    return rows.orderBy(order_by).limit(size).agg(*_sample(order_by, columns))
-
-
 def chunks_as_json(
     rows: DataFrame, by: Sequence[str], order_by: Sequence[str], columns: Sequence[str], size: int = CHUNK_SIZE
 ) -> DataFrame:
@@ -65,6 +62,19 @@ def with_prompt(samples: DataFrame, dataset: Column) -> DataFrame:
     return samples.withColumn("prompt", F.format_string(_PROMPT, "sample_size", dataset, "sample_json"))
 
 
+def dataset_prompts(tables: Mapping[str, DataFrame], size: int = SAMPLE_SIZE, seed: int = 42) -> DataFrame:
+    """One sample and prompt for each whole ``dataset``.
+
+    A distributed table has no first rows, so the sample is a seeded draw: the same data gives the same prompt.
+    """
+
+    def sample(name: str, rows: DataFrame) -> DataFrame:
+        draw = uniform_draw(seed, *map(named, rows.columns))
+        return rows.orderBy(draw).limit(size).agg(F.lit(name).alias("dataset"), *_sample(draw, rows.columns))
+
+    return with_prompt(stack(sample(name, rows) for name, rows in tables.items()), F.col("dataset"))
+
+
 def call_scorer(requests: DataFrame, text: str, scorer: Scorer | None, calls_per_task: int = 1) -> DataFrame:
     """Replace the column ``text`` with the scorer's ``outcome``, ``reply_text`` and ``error_text``.
 

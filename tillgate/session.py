@@ -27,6 +27,8 @@ DEFAULT_CONF = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Of a key repeated in a JSON object the last counts, as in most parsers.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # A job of several tables generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

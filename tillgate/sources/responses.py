@@ -80,11 +80,9 @@ def hourly_series_of(payloads: DataFrame) -> DataFrame:
         **{name: as_number(document[name]) for name in LOCATION},
         **{name: as_array(member(document["hourly"], name)) for name in ("time", *HOURLY_MEASURES)},
     )
-    return series.select("*", F.posexplode("time").alias("position", "hour")).select(
-        "response_id",
-        "position",
-        *LOCATION,
-        parse_forecast_time(as_text(F.col("hour"))).alias("forecast_time"),
-        *(as_number(F.get(name, "position")).alias(name) for name in HOURLY_MEASURES),
-        "ingested_at",
+    hours = evaluate_once(
+        series.select("*", F.posexplode("time").alias("position", "hour")),
+        forecast_time=parse_forecast_time(as_text(F.col("hour"))),
     )
+    measures = (as_number(F.get(name, "position")).alias(name) for name in HOURLY_MEASURES)
+    return hours.select("response_id", "position", *LOCATION, "forecast_time", *measures, "ingested_at")

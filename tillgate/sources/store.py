@@ -20,7 +20,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
 
@@ -158,6 +158,14 @@ class Snapshot:
         return self.tables[self.store.full_name(name)]
 
 
+@dataclass(frozen=True)
+class Measurement:
+    """Aggregates to take in the pass that writes a table. They may use ``helpers``, which are not stored."""
+
+    figures: dict[str, Column] = field(default_factory=dict)
+    helpers: dict[str, Column] = field(default_factory=dict)
+
+
 @dataclass(frozen=True)
 class Written:
     """Rows that are on disk but not yet published, with the figures taken while they were written."""
@@ -166,7 +174,7 @@ class Written:
     paths: list[str]
     schema: StructType
     count: int
-    metrics: Mapping[str, Any]
+    figures: Mapping[str, Any]
 
     def read(self) -> DataFrame:
         return self.store.scan(self.paths, self.schema)
@@ -181,36 +189,22 @@ class Transaction:
         self._tables: dict[str, dict] = {}
         self._marks: dict[str, Any] = {}
 
-    def stage(
-        self,
-        name: str,
-        rows: DataFrame,
-        metrics: Mapping[str, Column] | None = None,
-        without: Sequence[str] = (),
-    ) -> Written:
-        """Write rows to a new folder of a table without making them part of it.
-
-        ``metrics`` are aggregates taken in the same pass. They may use the columns named in ``without``,
-        which are not stored.
-        """
+    def stage(self, name: str, rows: DataFrame, measurement: Measurement | None = None) -> Written:
+        """Write rows to a new folder of a table without making them part of it."""
+        measurement = measurement or Measurement()
         path = f"{self.store.full_name(name)}/{uuid.uuid4().hex}"
         observation = Observation()
-        figures = [figure.alias(label) for label, figure in (metrics or {}).items()]
-        kept = rows.observe(observation, F.count("*").alias("_count"), *figures).drop(*without)
+        figures = [figure.alias(label) for label, figure in {**measurement.figures, "_count": F.count("*")}.items()]
+        kept = rows.withColumns(measurement.helpers).observe(observation, *figures).drop(*measurement.helpers)
         kept.write.parquet(self.store.data_path(path))
+
         observed = dict(observation.get)
         count = observed.pop("_count")
         return Written(self.store, [path] if count else [], kept.schema.toNullable(), count, observed)
 
-    def replace(
-        self,
-        name: str,
-        rows: DataFrame,
-        metrics: Mapping[str, Column] | None = None,
-        without: Sequence[str] = (),
-    ) -> Written:
-        """Make ``rows`` the whole table. The other arguments are those of :meth:`stage`."""
-        written = self.stage(name, rows, metrics, without)
+    def replace(self, name: str, rows: DataFrame, measurement: Measurement | None = None) -> Written:
+        """Make ``rows`` the whole table."""
+        written = self.stage(name, rows, measurement)
         self._set(name, written.schema, written.paths, written.count)
         return written
 
@@ -297,9 +291,9 @@ class Transaction:
 
     def _widened_schema(self, name: str, rows: DataFrame) -> StructType:
         """The table's columns, followed by those that are new. A file that lacks a column reads as null."""
-        fields = {field.name: field for field in self.base.schema(name)}
-        for field in rows.schema.toNullable():
-            known = fields.setdefault(field.name, field)
-            if known.dataType != field.dataType:
-                raise ValueError(f"Table {name} has {known.simpleString()}, not {field.simpleString()}.")
-        return StructType(list(fields.values()))
+        columns = {column.name: column for column in self.base.schema(name)}
+        for column in rows.schema.toNullable():
+            known = columns.setdefault(column.name, column)
+            if known.dataType != column.dataType:
+                raise ValueError(f"Table {name} has {known.simpleString()}, not {column.simpleString()}.")
+        return StructType(list(columns.values()))
