@@ -156,6 +156,11 @@ def test_components_follow_long_chains_hubs_and_cycles(spark):
     assert_rows(connected_components(small_frame(spark, edges, "one int, other int")), expected)
 
 
+def test_planning_does_not_stall_on_a_chain_that_takes_many_passes(spark):
+    roots = connected_components(spark.range(20_000).select("id", (F.col("id") + 1).alias("next")))
+    assert_rows(roots.groupBy("root").count(), [(0, 20_000)])
+
+
 @pytest.mark.parametrize(("max_distance", "crowd"), [(2, 1_000), (2, 2), (1, 2), (3, 8)])
 def test_similar_texts_are_the_same_however_often_blocks_are_divided(spark, max_distance, crowd):
     random = Random(6)

@@ -201,11 +201,15 @@ def top_sellers_per_state(
         .groupBy("order_id", "customer_state")
         .agg(F.sum("accounts").alias("weight"))
     )
-    lines = items.select("order_id", "seller_id", "price").dropna()
+    order_sellers = (
+        items.dropna(subset=["order_id", "seller_id", "price"])
+        .groupBy("order_id", "seller_id")
+        .agg(F.count("*").alias("items_sold"), F.sum("price").alias("revenue"))
+    )
     sellers = (
-        lookup(lines, order_states, "order_id")
+        lookup(order_sellers, order_states, "order_id")
         .groupBy("customer_state", "seller_id")
-        .agg(F.sum("weight").alias("items_sold"), F.sum(F.col("price") * F.col("weight")).alias("revenue"))
+        .agg(*(F.sum(F.col(name) * F.col("weight")).alias(name) for name in ("items_sold", "revenue")))
     )
     best = top_per_group(sellers, ["customer_state"], [F.desc("revenue"), "seller_id"], limit)
     totals = sellers.groupBy("customer_state").agg(F.sum("revenue").alias("state_revenue"))

@@ -56,8 +56,7 @@ def preview_changes(orders: DataFrame, updates: DataFrame) -> DataFrame:
     incoming = _with_times_like(orders, newest_states(updates)).select(
         "order_id", "update_id", F.struct(*compared).alias("incoming")
     )
-    # Stored rows are matched before their copies are dropped, so only those of updated orders are grouped.
-    versions = lookup(orders.select("order_id", *compared), incoming, _KEY).distinct()
+    versions = lookup(orders.select("order_id", *compared).distinct(), incoming, _KEY)
     differences = versions.groupBy("order_id").agg(
         F.count("*").alias("versions"),
         F.bool_or(F.struct(*compared) == F.col("incoming")).alias("is_known"),

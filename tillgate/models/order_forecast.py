@@ -26,7 +26,7 @@ def daily_volumes(customers: DataFrame, orders: DataFrame, states: DataFrame, fi
     purchases = orders.select("order_id", "customer_id", day).where(F.col("day").between(first, last))
     homes = in_known_states(customers, states).select("customer_id", F.col("customer_state").alias("state_code"))
     counts = (
-        lookup(purchases, homes.distinct(), "customer_id")
+        lookup(purchases.distinct(), homes.distinct(), "customer_id")
         .groupBy("state_code", "day")
         .agg(F.count_distinct("order_id").alias("orders"))
     )

@@ -15,11 +15,14 @@ from tillgate.analytics.sales import paid_per_order
 from tillgate.datasets import PURCHASED
 from tillgate.functions.numbers import or_zero, round_money
 from tillgate.functions.times import shop_time
+from tillgate.operators.frames import stack
 from tillgate.operators.joins import lookup
+from tillgate.operators.ranking import top_per_group
 from tillgate.session import materialize, run_together
 
 FEATURES = ("recency_days", "order_count", "spend")
 
+_PERSON = "customer_unique_id"
 # The side of a grid cell, in standard deviations.
 _CELL = 0.05
 # K-means seeds itself per partition, so a fixed layout of the grid gives the same model on any cluster.
@@ -32,22 +35,25 @@ def buyer_features(customers: DataFrame, orders: DataFrame, payments: DataFrame,
     purchases = orders.where(day < as_of).groupBy("order_id", "customer_id").agg(F.max(day).alias("day")).dropna()
     per_order = (
         purchases.groupBy("order_id")
-        .agg(F.when(F.count("*") > 1, F.col("order_id")).alias("shared_order"))
-        .join(paid_per_order(payments.where(F.col("payment_value") > 0)), "order_id", "left")
+        .agg((F.count("*") > 1).alias("is_shared"))
+        .join(paid_per_order(payments.where(F.col("payment_value") > 0)).drop("payments"), "order_id", "left")
     )
+    purchases = materialize(lookup(purchases, per_order, "order_id"))
+
     # An account's orders are added up before they meet its owners, of whom a guest account may have many.
-    # Only an order that several accounts share stays apart, so that a person counts it once.
-    per_account = (
-        lookup(purchases, per_order, "order_id")
-        .groupBy("customer_id", "shared_order")
-        .agg(F.max("day").alias("day"), F.count("*").alias("orders"), F.sum("paid").alias("paid"))
+    accounts = purchases.groupBy("customer_id", "is_shared").agg(
+        F.max("day").alias("day"), F.count("*").alias("orders"), F.sum("paid").alias("paid")
     )
-    own_account = F.when(F.col("shared_order").isNull(), F.col("customer_id"))
+    holdings = materialize(lookup(account_owners(customers), accounts, "customer_id"))
+    sharing = holdings.where("is_shared")
+    parts = [
+        holdings.where(~F.col("is_shared")),
+        sharing.select(_PERSON, "day"),
+        _shared_orders_once(sharing, purchases.where("is_shared")),
+    ]
     return (
-        lookup(account_owners(customers), per_account, "customer_id")
-        .groupBy("customer_unique_id", "shared_order", own_account, "orders", "paid")
-        .agg(F.max("day").alias("day"))
-        .groupBy("customer_unique_id")
+        stack(parts)
+        .groupBy(_PERSON)
         .agg(
             F.datediff(F.lit(as_of), F.max("day")).alias("recency_days"),
             F.sum("orders").alias("order_count"),
@@ -79,6 +85,20 @@ def segment_buyers(buyers: DataFrame, segments: int = 5, restarts: int = 4, seed
     return buyers.withColumn("segment", F.array_min(F.array(*distances))["segment"])
 
 
+def _shared_orders_once(holdings: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Counts and sums in which an order that appears under several of a person's accounts counts once.
+
+    The person's account with the most such orders gives its totals; only the others' orders are listed.
+    """
+    main = top_per_group(holdings, [_PERSON], [F.desc("orders"), "customer_id"], 1)
+    main_account = F.col("customer_id").alias("main_account")
+    others = lookup(holdings.select(_PERSON, "customer_id"), main.select(_PERSON, main_account), _PERSON)
+    listed = lookup(others.where(F.col("customer_id") != F.col("main_account")), purchases, "customer_id")
+    uncounted = lookup(listed, purchases.select("order_id", main_account), ["order_id", "main_account"], "anti")
+    further = uncounted.select(_PERSON, "order_id", "paid").distinct().select(_PERSON, F.lit(1), "paid")
+    return main.select(_PERSON, "orders", "paid").union(further)
+
+
 def _fit_centres(buyers: DataFrame, point: list[Column], segments: int, seeds: range) -> list[list[float]]:
     cell = F.array(*(F.round(x / _CELL) * _CELL for x in point)).alias("cell")
     grid = materialize(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillgate.operators.joins import lookup
-from tillgate.session import materialize
+from tillgate.session import write_pass
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,13 +20,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Roots themselves are not listed.
     """
     ends = edges.columns
-    links = materialize(
+    links = write_pass(
         edges.where(F.col(ends[0]) != F.col(ends[1]))
         .select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
         .distinct()
     )
     while not _is_settled(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = write_pass(_small_star(_large_star(links)))
     return links
 
 

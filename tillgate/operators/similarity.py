@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillgate.operators.frames import stack
 from tillgate.operators.joins import lookup
-from tillgate.session import materialize
+from tillgate.session import write_pass
 
 
 def similar_texts(
@@ -40,7 +40,7 @@ def similar_texts(
 
     settled = []
     while True:
-        blocked = materialize(_flag_crowded(_divide(pending, max_distance), max_distance, crowd))
+        blocked = write_pass(_flag_crowded(_divide(pending, max_distance), max_distance, crowd))
         settled.append(blocked.where(~F.col("crowded")))
         pending = blocked.where("crowded").drop("crowded")
         if pending.isEmpty():

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillgate.operators.frames import stack
 from tillgate.operators.joins import lookup
 from tillgate.operators.running import exact_median, ranked_values
-from tillgate.session import materialize
+from tillgate.session import materialize, write_pass
 
 _PAYMENT_GROUP = ["payment_type", "payment_installments"]
 
@@ -20,8 +20,9 @@ def price_outliers(items: DataFrame, min_lines: int = 10, deviations: int = 5, m
     exact and are taken from counts per price, so a best-selling product costs no more than its prices.
     """
     product = ["product_id"]
-    lines = items.dropna(subset=["product_id", "price"])
-    prices = materialize(lines.distinct().groupBy("product_id", "price").count())
+    priced = items.dropna(subset=["product_id", "price"]).distinct()
+    lines = materialize(priced.select("order_id", "order_item_id", "product_id", "price"))
+    prices = materialize(lines.groupBy("product_id", "price").count())
     # Most of a catalogue sells too rarely to be judged, and is left out before anything is sorted.
     judged = prices.groupBy("product_id").agg(F.sum("count").alias("lines")).where(F.col("lines") >= min_lines)
     medians = (
@@ -37,9 +38,10 @@ def price_outliers(items: DataFrame, min_lines: int = 10, deviations: int = 5, m
         .groupBy("product_id", "median_price")
         .agg(exact_median("gap").alias("median_deviation"))
     )
-    far = lookup(lines, usual, product).where((gap > F.col("median_deviation") * deviations) & (gap > min_gap))
+    # Prices are judged before lines are touched, so the last join has only the few outlying ones on one side.
+    far = lookup(prices, usual, product).where((gap > F.col("median_deviation") * deviations) & (gap > min_gap))
     figures = (F.col(name).cast("double") for name in ("median_price", "median_deviation"))
-    return far.distinct().select("order_id", "order_item_id", "product_id", "price", *figures)
+    return lookup(lines, far.select("product_id", "price", *figures), ["product_id", "price"])
 
 
 def payment_bounds(payments: DataFrame, deviations: float = 3) -> DataFrame:
@@ -56,12 +58,12 @@ def payment_bounds(payments: DataFrame, deviations: float = 3) -> DataFrame:
     )
     is_open = (F.log("low") < F.col("floor")) | (F.log("high") > F.col("ceiling"))
 
-    passes = [materialize(_limits(values, deviations))]
+    passes = [write_pass(_limits(values, deviations))]
     while not (unsettled := passes[-1].where(is_open)).isEmpty():
         inside = F.col("value").between(F.col("low"), F.col("high"))
         usual = F.log("value").between(F.col("floor"), F.col("ceiling"))
         remaining = lookup(values, unsettled, _PAYMENT_GROUP, nulls_match=True).where(inside & usual)
-        passes.append(materialize(_limits(remaining.select(*values.columns), deviations)))
+        passes.append(write_pass(_limits(remaining.select(*values.columns), deviations)))
 
     return (
         stack(passes)

@@ -66,6 +66,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_pass(rows: DataFrame) -> DataFrame:
+    """Write one pass of a loop as a table in the shared folder, and read it back.
+
+    A checkpoint would keep the plan's size estimate. Every join multiplies estimates, so after a dozen passes
+    that number has millions of digits and planning stalls. A written table has a measured size.
+    """
+    path = scratch_dir(rows.sparkSession, "pass")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few Python rows as a local relation, whose size the optimizer knows."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
