@@ -46,9 +46,12 @@ def test_refusals_and_missing_tables_end_with_code_one(run, store, tmp_path):
     assert run("load", bad) == 1
     assert run("upload", *(f"--{name}={bad}/{name}.csv" for name in SHOP_DATASETS)) == 1
     assert run("refresh-marts") == 1
-    assert store.snapshot().version == 0
+    assert run("load", tmp_path / "mistyped") == 1
+    assert run("sql", "SELECT * FROM orders") == 1
+    assert (list(store.snapshot().tables), store.read("pipeline_errors").count()) == (["pipeline_errors"], 2)
+
     assert run("load", bad, "--file", "items=absent.csv", "--prefix", "shop_") == 0
-    assert sorted(store.snapshot().tables) == ["shop_customers", "shop_orders", "shop_payments"]
+    assert sorted(store.snapshot().tables) == ["pipeline_errors", "shop_customers", "shop_orders", "shop_payments"]
 
 
 def test_exports_notices_and_uploads_come_as_parquet(spark, run, store, odd_dir, tmp_path):

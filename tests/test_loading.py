@@ -38,6 +38,13 @@ def test_columns_bind_by_name_and_extra_ones_stay_text(spark, tmp_path, multilin
     assert rows_of(rows) == [(money("1.01"), "01001", 3), (None, None, None), (money(2), ' a,"b" ', None)]
 
 
+def test_types_of_an_undeclared_table_are_inferred_from_all_its_values(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("whole,part.x,flag,word,void\n" + "007,1,TRUE,1,\n" * 2_000 + "NA,-0.5,false,x,\n")
+    rows = csv_files.with_inferred_types(csv_files.read_csv(spark, tmp_path / "t.csv"))
+    assert [kind for _, kind in rows.dtypes] == ["bigint", "double", "boolean", "string", "string"]
+    assert_rows(rows.distinct(), [(7, 1.0, True, "1", None), (None, -0.5, False, "x", None)])
+
+
 def test_awkward_text_survives_a_round_trip_through_files(spark, tmp_path):
     texts = ["a\r\nb", "a\rb", "\n", " x ", "\\", 'a\\"b', '"', '""', "#x", "a\0b", "\t", "y" * 50_000, None]
     rows = [(text, text) for text in texts]

@@ -92,6 +92,12 @@ def test_the_second_writer_of_one_table_is_refused(store, table):
     assert_rows(store.read("t"), [("fast", 1)])
 
 
+def test_a_manifest_is_never_overwritten(store):
+    path = store.manifest_path(1)
+    assert [store.files.create_text(path, text) for text in ("first", "second")] == [True, False]
+    assert store.files.read_text(path) == "first"
+
+
 def test_sql_sees_current_tables_by_full_name_and_raises_on_mistakes(spark, store, table):
     shop = Store(spark, store.root, prefix="shop_")
     for value in (1, 2):

@@ -129,11 +129,12 @@ def test_a_bad_batch_is_quarantined_and_logged_once_while_good_ones_go_on(store,
     crash(lambda: orders.stream_gated_batches(store, folder), published=False)
     assert store.snapshot().version == 0
     orders.stream_gated_batches(store, folder).awaitTermination()
-    land("updates", first + batch(3, sound_records("orders")), ORDER_UPDATE_SCHEMA)
+    straggler = (199, *first[5][1:])
+    land("updates", [*first, straggler, *batch(3, sound_records("orders"))], ORDER_UPDATE_SCHEMA)
     orders.stream_gated_batches(store, folder).awaitTermination()
 
     assert_rows(store.read("updates_published").groupBy("batch_id").count(), [(1, 10), (3, 10)])
-    assert_rows(store.read("updates_quarantine").groupBy("batch_id").count(), [(2, 10)])
+    assert_rows(store.read("updates_quarantine").groupBy("batch_id").count(), [(1, 1), (2, 10)])
     assert_rows(store.read("pipeline_errors").select("error_message"), [("Batch 2 of dataset orders has score 6/10.",)])
 
 

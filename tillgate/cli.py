@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillgate.datasets import CONTACTS, ORDER_UPDATE_SCHEMA, SHOP_DATASETS, TASK_RUN_SCHEMA, UPLOAD_SCHEMA
@@ -61,15 +62,17 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         args.store = Store(args.spark, args.root, args.prefix)
     try:
         return args.run(args) or 0
-    except (loading.LoadRefusedError, MissingTableError, FileNotFoundError) as error:
+    except (loading.LoadRefusedError, MissingTableError, FileNotFoundError, AnalysisException) as error:
         log.error("%s", error)
         return 1
 
 
 def _load(args: Namespace) -> None:
-    """Load a folder of shop CSV dumps through the gate."""
+    """Load a folder of shop CSV dumps through the gate. A failure goes to the error log."""
     options = {"file_names": dict(args.file), "time_formats": args.time_format, "multiline": args.multiline}
-    loading.ingest_folder(args.store, args.folder, _gate(args), **options).summary(args.spark).show(truncate=False)
+    with error_log.logging_failure(args.store, "command_line", datetime.now(UTC).date(), "load"):
+        report = loading.ingest_folder(args.store, args.folder, _gate(args), **options)
+    report.summary(args.spark).show(truncate=False)
 
 
 def _upload(args: Namespace) -> None:
@@ -120,9 +123,8 @@ def _refresh_marts(args: Namespace) -> None:
 
 def _daily(args: Namespace) -> int:
     """Load shop, weather and contacts, then write the quality report."""
-    shop_files = csv_files.bundle_paths(args.shop, dict(args.file))
     sources = daily.DailySources(
-        shop=partial(csv_files.read_bundle, args.spark, shop_files, multiline=args.multiline),
+        shop=partial(csv_files.read_folder, args.spark, args.shop, dict(args.file), multiline=args.multiline),
         weather=partial(read_responses, args.spark, args.weather),
         contacts=partial(csv_files.read_csv, args.spark, args.contacts, CONTACTS) if args.contacts else None,
     )

@@ -49,6 +49,7 @@ class Dataset:
         return [name for name in self.required if name not in present]
 
 
+# The columns of the dumps that hold shop times.
 PURCHASED = "order_purchase_timestamp"
 APPROVED = "order_approved_at"
 SHIPPED = "order_delivered_carrier_date"
@@ -58,6 +59,7 @@ SHIPPING_LIMIT = "shipping_limit_date"
 
 ORDER_TIMES = (PURCHASED, APPROVED, SHIPPED, DELIVERED, PROMISED)
 
+# The columns of each dump, and those that a file must have.
 CUSTOMERS = Dataset(
     name="customers",
     columns={

@@ -13,6 +13,8 @@ EMAIL_PATTERN = r"[^@]+@[^@]+\.[^@]+"
 ID_PATTERN = "[0-9a-f]{32}"
 # CSV fields that stand for a missing value, quoted or not.
 NULL_TOKENS = ("", "NA", "N/A", "NaN", "NULL", "null")
+# The types that can be inferred from text, narrowest first, and what their values look like.
+VALUE_SHAPES = {"integer": "-?[0-9]+", "float": r"-?[0-9]+(?:\.[0-9]+)?", "boolean": "(?i)true|false"}
 
 
 def named(name: str) -> Column:

@@ -23,7 +23,7 @@ from tillgate.quality.cleaning import (
 from tillgate.quality.gates import Gate, Verdict
 from tillgate.quality.verdicts import issues_label, score_label
 from tillgate.session import run_together, small_frame
-from tillgate.sources.csv_files import bundle_paths, read_bundle
+from tillgate.sources.csv_files import read_bundle, read_folder
 from tillgate.sources.store import Measurement, Store, Transaction, Written
 
 log = logging.getLogger(__name__)
@@ -140,7 +140,7 @@ def ingest_folder(
 
     Raises :class:`LoadRefusedError`, so that whatever depends on the load stops too.
     """
-    tables = read_bundle(store.spark, bundle_paths(folder, file_names), multiline=multiline)
+    tables = read_folder(store.spark, folder, file_names, multiline=multiline)
     report = load_tables(store, tables, partial(drop_copies_then_parse, other_formats=time_formats), gate)
     return replace(report, skipped=tuple(name for name in SHOP_DATASETS if name not in tables)).raise_if_refused()
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillgate.functions.numbers import uniform_draw
 
+# The default seed, the share of emails that lose their @, and the number of rows that come twice.
 SEED = 42
 BROKEN_EMAIL_RATE = 0.05
 COPIED_ROWS = 10

@@ -18,9 +18,12 @@ from tillgate.functions.times import shop_time
 from tillgate.operators.frames import any_of, stack
 from tillgate.quality.cleaning import COPIES, count_copies
 
+# The best score, and the least with which data may be published.
 TOP_SCORE = 10
 PASS_MARK = 7
+# The greatest price, freight or payment that counts as realistic.
 MAX_AMOUNT = 10_000
+# The most state codes that are ever held in memory.
 MAX_STATE_CODES = 10_000
 
 Rules = Callable[[Dataset, DataFrame], Mapping[str, Column]]

@@ -20,6 +20,7 @@ from tillgate.quality.verdicts import ISSUES_KEY, SCORE_KEY
 # Takes a request as text and answers in text. It runs on executors, so it must be picklable.
 Scorer = Callable[[str], str]
 
+# The rows that a scorer sees at once: as a sample of a table, and when it is shown all rows.
 SAMPLE_SIZE = 5
 CHUNK_SIZE = 20
 REPLY_COLUMNS = ("outcome", "reply_text", "error_text")

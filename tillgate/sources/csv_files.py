@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillgate.datasets import INTEGER, SHOP_DATASETS, TEXT, Dataset
-from tillgate.functions.text import named, null_if_token
+from tillgate.functions.text import VALUE_SHAPES, matches_whole, named, null_if_token
 from tillgate.session import run_together, scratch_dir
 from tillgate.sources.files import Files
 
@@ -23,6 +23,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_INFERRED_AS = {"integer": INTEGER, "float": "double", "boolean": "boolean"}
 
 
 def read_csv(
@@ -47,6 +48,23 @@ def with_declared_types(rows: DataFrame, dataset: Dataset) -> DataFrame:
     return rows.withColumns({name: _to_number(F.col(name), kind) for name, kind in kinds.items()})
 
 
+def with_inferred_types(rows: DataFrame) -> DataFrame:
+    """Cast each text column of an undeclared table to the narrowest type that fits all its values.
+
+    This takes one pass over the table. Digits become a number, so leading zeros are lost.
+    """
+
+    def narrowest(text: Column) -> Column:
+        def fits(shape: str, kind: str) -> Column:
+            return F.bool_and(F.when(text.isNotNull(), matches_whole(text, shape) & text.try_cast(kind).isNotNull()))
+
+        return F.coalesce(*(F.when(fits(VALUE_SHAPES[label], kind), kind) for label, kind in _INFERRED_AS.items()))
+
+    texts = [name for name, kind in rows.dtypes if kind == TEXT]
+    (kinds,) = rows.agg(F.array(*(narrowest(named(name)) for name in texts))).first()
+    return rows.withColumns({name: named(name).cast(kind) for name, kind in zip(texts, kinds, strict=True) if kind})
+
+
 def bundle_paths(folder: str, file_names: Mapping[str, str] | None = None) -> dict[str, str]:
     """Where each shop dataset lies in a folder: ``<dataset>.csv`` unless ``file_names`` says otherwise."""
     names = {name: f"{name}.csv" for name in SHOP_DATASETS} | dict(file_names or {})
@@ -67,6 +85,15 @@ def read_bundle(
     return run_together(spark, readers)
 
 
+def read_folder(
+    spark: SparkSession, folder: str, file_names: Mapping[str, str] | None = None, *, multiline: bool = True
+) -> dict[str, DataFrame]:
+    """:func:`read_bundle` for one folder. Files may be absent, but an absent folder is a mistake."""
+    if not Files(spark).exists(folder):
+        raise FileNotFoundError(f"There is no folder at {folder}.")
+    return read_bundle(spark, bundle_paths(folder, file_names), multiline=multiline)
+
+
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write a table of any size to a new folder of headed CSV parts, which :func:`read_csv` reads back."""
     rows.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss").csv(str(folder))

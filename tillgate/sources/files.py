@@ -49,10 +49,12 @@ class Files:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        created = not system.exists(target) and system.rename(draft, target)
-        if not created:
-            system.delete(draft, False)
-        return created
+        if not system.exists(target) and system.rename(draft, target):
+            return True
+        system.delete(draft, False)
+        if not system.exists(target):
+            raise OSError(f"Could not create {path}.")
+        return False
 
     def rename(self, source: str, path: str) -> None:
         system, target = self._locate(path)

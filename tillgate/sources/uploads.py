@@ -14,16 +14,13 @@ from pyspark.sql import functions as F
 from tillgate.datasets import INTEGER, MONEY, SHOP_DATASETS, Dataset
 from tillgate.functions.csv_text import header_of, split_fields, split_records
 from tillgate.functions.numbers import parse_integer, parse_money
-from tillgate.functions.text import matches_whole, null_if_token
+from tillgate.functions.text import VALUE_SHAPES, matches_whole, null_if_token
 from tillgate.functions.times import parse_shop_time
 from tillgate.operators.frames import count_of, evaluate_once
 
-# The types that can be inferred, narrowest first, and the text that each accepts.
-INFERRED_TYPES = {"integer": "-?[0-9]+", "float": r"-?[0-9]+(?:\.[0-9]+)?", "boolean": "(?i)true|false"}
-
 
 def with_header(files: DataFrame) -> DataFrame:
-    """Add each file's ``header``, and the columns its dataset has as ``required`` and it leaves ``missing``."""
+    """Add each file's ``header``, its dataset's ``required`` columns and those of them that are ``missing``."""
     required = F.coalesce(
         *(F.when(F.col("dataset") == name, F.lit(list(known.required))) for name, known in SHOP_DATASETS.items()),
         F.array(),
@@ -97,10 +94,10 @@ def infer_types(files: DataFrame) -> DataFrame:
     counts = cells.groupBy("file_id", "column_no", "column_name").agg(
         F.count_if(is_data & value.isNotNull()).alias("value_count"),
         F.count_if(is_data & value.isNull()).alias("null_count"),
-        *(F.count_if(is_data & matches_whole(value, shape)).alias(kind) for kind, shape in INFERRED_TYPES.items()),
+        *(F.count_if(is_data & matches_whole(value, shape)).alias(kind) for kind, shape in VALUE_SHAPES.items()),
     )
     inferred = F.when(F.col("value_count") == 0, "empty")
-    for kind in INFERRED_TYPES:
+    for kind in VALUE_SHAPES:
         inferred = inferred.when(F.col(kind) == F.col("value_count"), kind)
     inferred = inferred.otherwise("text").alias("inferred_type")
     return counts.select("file_id", "column_no", "column_name", inferred, "value_count", "null_count")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillgate.datasets import ORDER_UPDATE_SCHEMA, ORDERS
-from tillgate.jobs.error_log import append_failures
+from tillgate.jobs.error_log import ERROR_LOG, append_failures
 from tillgate.jobs.loading import FAILED, PASSED
 from tillgate.jobs.order_merges import VERSION
 from tillgate.operators.frames import any_of, stack
@@ -19,7 +19,7 @@ from tillgate.operators.ranking import with_share
 from tillgate.quality.rules import PASS_MARK, Rules, quality_score, standard_rules
 from tillgate.quality.verdicts import score_label
 from tillgate.session import run_together
-from tillgate.sources.store import Store, Transaction
+from tillgate.sources.store import Snapshot, Store, Transaction
 from tillgate.streaming.dedup import first_occurrences
 from tillgate.streaming.runner import CATCH_UP, Pace, read_landing, start
 
@@ -57,7 +57,8 @@ def stream_gated_batches(
 ) -> StreamingQuery:
     """Publish each export batch that passes the rules; quarantine and log each that does not.
 
-    A batch must land whole. A micro-batch therefore takes all that has landed, whatever its size.
+    A batch must land whole. A micro-batch therefore takes all that has landed, whatever its size. A row
+    that comes after its batch was judged is quarantined, since no gate has seen it.
     """
     updates = read_landing(store.spark, folder, ORDER_UPDATE_SCHEMA, replace(pace, max_bytes=None))
     return start(store, BATCH_VERDICTS, updates, partial(_gate_batches, rules or standard_rules()), pace)
@@ -89,19 +90,39 @@ def _gate_batches(rules: Rules, change: Transaction, updates: DataFrame) -> None
         F.when(score >= PASS_MARK, PASSED).otherwise(FAILED).alias("status"),
         F.max("exported_at").alias("exported_at"),
     )
-    # A batch that is delivered again already has a verdict, so its rows go nowhere.
+    # A batch that is delivered again keeps its first verdict, so only new batches come back from this.
     verdicts = change.append_new(BATCH_VERDICTS, scored, ["batch_id"]).read()
     passed, failed = (verdicts.where(F.col("status") == status) for status in (PASSED, FAILED))
+    held_back = stack([_rows_of(failed, rows), *_stragglers(change.base, rows)])
+    writes = {
+        PUBLISHED_UPDATES: partial(change.append, PUBLISHED_UPDATES, _rows_of(passed, rows)),
+        QUARANTINED_UPDATES: partial(change.append, QUARANTINED_UPDATES, held_back),
+        ERROR_LOG: partial(append_failures, change, _as_failures(failed)),
+    }
+    run_together(change.store.spark, writes)
+
+
+def _rows_of(batches: DataFrame, rows: DataFrame) -> DataFrame:
+    return lookup(rows, batches.select("batch_id"), "batch_id", "semi")
+
+
+def _stragglers(stored: Snapshot, rows: DataFrame) -> list[DataFrame]:
+    """The unseen rows of batches judged earlier. Stored rows are scanned only if such a batch has come again."""
+    if BATCH_VERDICTS not in stored:
+        return []
+    judged = stored.read(BATCH_VERDICTS)
+    if _rows_of(judged, rows.select("batch_id").distinct()).isEmpty():
+        return []
+    seen = stack(stored.read(table).select("update_id") for table in (PUBLISHED_UPDATES, QUARANTINED_UPDATES))
+    return [_rows_of(judged, rows).join(seen, "update_id", "anti")]
+
+
+def _as_failures(verdicts: DataFrame) -> DataFrame:
     message = F.format_string("Batch %d of dataset orders has score %s.", "batch_id", score_label(F.col("score")))
-    failures = failed.select(
+    return verdicts.select(
         F.lit(None).cast("bigint").alias("attempt_id"),
         F.lit("order_exports").alias("dag_id"),
         F.lit("gate").alias("task_id"),
         F.col("exported_at").alias("execution_date"),
         message.alias("error_text"),
     )
-    writes = {
-        table: partial(change.append, table, lookup(rows, batches.select("batch_id"), "batch_id", "semi"))
-        for table, batches in ((PUBLISHED_UPDATES, passed), (QUARANTINED_UPDATES, failed))
-    }
-    run_together(change.store.spark, writes | {"errors": partial(append_failures, change, failures)})
