@@ -66,7 +66,7 @@ def test_exports_notices_and_uploads_come_as_parquet(spark, run, store, odd_dir,
         ("preview-updates", updates, "--output", tmp_path / "preview"),
         ("score-updates", updates),
         ("status-history", updates),
-        ("stream", "distinct-orders", updates),
+        ("stream", "distinct-orders", updates, "--state-partitions", 2),
         ("stream-revenue", tmp_path / "raw_orders", tmp_path / "raw_payments"),
     ]
     assert [run(*command) for command in commands] == [0] * len(commands)

@@ -178,12 +178,12 @@ def _sketch_months(args: Namespace) -> None:
 
 def _stream(args: Namespace) -> None:
     """Run a streaming job on a landing folder."""
-    _STREAMS[args.name](args.store, args.folder, Pace(args.every)).awaitTermination()
+    _STREAMS[args.name](args.store, args.folder, _pace(args)).awaitTermination()
 
 
 def _stream_revenue(args: Namespace) -> None:
     """Keep monthly revenue up to date from landing folders of orders and payments."""
-    stream_monthly_revenue(args.store, args.orders, args.payments, Pace(args.every)).awaitTermination()
+    stream_monthly_revenue(args.store, args.orders, args.payments, _pace(args)).awaitTermination()
 
 
 def _sql(args: Namespace) -> None:
@@ -222,6 +222,10 @@ def _gate(args: Namespace, missing_score: int = verdicts.LENIENT, sample_size: i
     return RuleGate(rules.standard_rules(state_codes), missing_score)
 
 
+def _pace(args: Namespace) -> Pace:
+    return Pace(args.every, state_partitions=args.state_partitions)
+
+
 def _parquet(args: Namespace, path: str, schema: str) -> DataFrame:
     return args.spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
 
@@ -257,6 +261,7 @@ def _parser() -> argparse.ArgumentParser:
     names.add_argument("--file", action="append", default=[], type=_file_name, metavar="DATASET=FILE")
     updates.add_argument("updates", help="Parquet table of order exports")
     pace.add_argument("--every", help="keep running at this interval, such as '1 minute'; default: catch up, stop")
+    pace.add_argument("--state-partitions", type=int, help="fixed at the first start; default: shuffle partitions")
     result.add_argument("--output", help="write all rows to this new Parquet folder instead of showing some")
     result.add_argument("--rows", type=int, default=50, help="rows to show")
 
