@@ -48,6 +48,7 @@ def test_weather_is_appended_once_and_the_rest_is_reported(store, tmp_path):
     (tmp_path / "landing" / "3.json").write_text("no envelope")
     assert weather.ingest_landed_responses(store, folder) == {"weather_data": 1, "weather_rejects": 1}
     assert weather.ingest_landed_responses(store, folder) == {"weather_data": 0, "weather_rejects": 0}
+    assert set(weather.append_responses(store, read_responses(store.spark, folder).limit(0)).values()) == {0}
 
     stamp = (instant(NOON), date(2018, 3, 4))
     readings = [(number, 1.0, 2.5, 20.5, None, *stamp, PAYLOAD) for number in (1, 2, 6)]

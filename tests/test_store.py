@@ -70,9 +70,9 @@ def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(store, table):
         untouched = change.append("t", table(("a", 1), (None, 1))).read().inputFiles()
     with store.transaction() as change:
         change.append("t", table(("b", 1), ("b", 2), ("c", 1), (None, 2)))
-    for value in (8, 9):
+    for value, displaced in ((8, [("b", 1), ("b", 2)]), (9, [("b", 8), ("d", 8)])):
         with store.transaction() as change:
-            change.upsert("t", table(("b", value), ("d", value)), ["key"])
+            assert_rows(change.upsert("t", table(("b", value), ("d", value)), ["key"]).displaced, displaced)
 
     assert_rows(store.read("t"), [("a", 1), (None, 1), (None, 2), ("b", 9), ("c", 1), ("d", 9)])
     assert store.snapshot().row_count("t") == 6

@@ -47,7 +47,7 @@ def upsert_orders(store: Store, updates: DataFrame) -> int:
         if ORDERS.name in change.base:
             stored = change.base.read(ORDERS.name)
             winners = _newer_than(stored, _with_times_like(stored, winners))
-        return change.upsert(ORDERS.name, winners, _KEY).count
+        return change.upsert(ORDERS.name, winners, _KEY).added.count
 
 
 def preview_changes(orders: DataFrame, updates: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillgate.functions.times import utc_date
@@ -31,8 +31,9 @@ def weather_rows(responses: DataFrame) -> dict[str, DataFrame]:
 def append_responses(store: Store, responses: DataFrame) -> dict[str, int]:
     """Add the responses that the store has not seen yet, and return the new rows of both tables."""
     with store.transaction() as change:
+        among = _id_range(responses) if WEATHER_LOG in change.base else None
         appends = {
-            table: partial(change.append_new, table, rows, ["response_id"])
+            table: partial(change.append_new, table, rows, ["response_id"], among)
             for table, rows in weather_rows(responses).items()
         }
         added = {table: written.count for table, written in run_together(store.spark, appends).items()}
@@ -49,3 +50,9 @@ def ingest_landed_responses(store: Store, folder: str) -> dict[str, int]:
 def replay_hourly_series(store: Store) -> int:
     """Rebuild the hourly table from the log's raw payloads, and return its number of rows."""
     return store.replace({WEATHER_HOURLY: hourly_series_of(store.read(WEATHER_LOG))})[WEATHER_HOURLY]
+
+
+def _id_range(responses: DataFrame) -> Column:
+    """Ids rise with time, so a day's delivery is checked against the log's last files, not its whole history."""
+    low, high = responses.agg(F.min("response_id"), F.max("response_id")).first()
+    return F.col("response_id").between(low, high) | F.col("response_id").isNull()

@@ -52,6 +52,7 @@ def running(
         )
     ).withColumns({name: value for name, (_, value) in folds.items()})
 
+    # What the other slices of a group add up to enters each slice as one extra row, sorted before its own.
     group = ["_is_row", *by]
     from_other_slices = (
         sliced.groupBy("_slice", *group)

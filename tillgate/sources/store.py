@@ -180,6 +180,14 @@ class Written:
         return self.store.scan(self.paths, self.schema)
 
 
+@dataclass(frozen=True)
+class Upserted:
+    """The rows that an upsert brought, and the stored rows whose places they took."""
+
+    added: Written
+    displaced: DataFrame
+
+
 class Transaction:
     """Changes to be published as one version. Each table may be changed once; ``base`` is what it sees."""
 
@@ -223,35 +231,39 @@ class Transaction:
         self._set(name, schema, paths, self.base.row_count(name) + written.count)
         return written
 
-    def append_new(self, name: str, rows: DataFrame, key: Sequence[str]) -> Written:
-        """Add only the rows whose key the table lacks, so that a repeated delivery adds nothing."""
+    def append_new(self, name: str, rows: DataFrame, key: Sequence[str], among: Column | None = None) -> Written:
+        """Add only the rows whose key the table lacks, so that a repeated delivery adds nothing.
+
+        ``among`` is a condition that every stored row with such a key would meet. It lets the scan skip files.
+        """
         if name in self.base:
-            rows = lookup(rows, self.base.read(name).select(*key).distinct(), key, "anti", nulls_match=True)
+            known = self.base.read(name).where(F.lit(True) if among is None else among)
+            rows = lookup(rows, known.select(*key).distinct(), key, "anti", nulls_match=True)
         return self.append(name, rows)
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> Written:
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> Upserted:
         """Let each row, one per non-null key, take the place of all stored rows with its key.
 
         Only the files that hold such a key are written again.
         """
         if name not in self.base or not self.base.row_count(name):
-            return self.append(name, rows)
+            added = self.append(name, rows)
+            return Upserted(added, self.store.scan([], added.schema))
         schema = self._widened_schema(name, rows)
-        written = self.stage(name, rows)
-        keys = written.read().select(*key)
-        stored = self.base.read(name)
+        added = self.stage(name, rows)
+
+        keys, stored = added.read().select(*key), self.base.read(name)
         located = stored.select(*key, F.substring_index("_metadata.file_path", "/", -3).alias("_file"))
         # One row per file: no more than the listing that Spark holds to plan any scan of this table.
-        displaced = dict(lookup(located, keys, key, "semi").groupBy("_file").count().collect())
+        hits = dict(lookup(located, keys, key, "semi").groupBy("_file").count().collect())
+        affected = self.store.scan(list(hits), schema)
 
         paths = self.base.paths(name)
-        if displaced:
-            others = self.stage(name, lookup(self.store.scan(list(displaced), schema), keys, key, "anti"))
-            files = ("/".join(path.split("/")[-3:]) for path in stored.inputFiles())
-            paths = [*sorted(set(files) - set(displaced)), *others.paths]
-        count = self.base.row_count(name) - sum(displaced.values()) + written.count
-        self._set(name, schema, [*paths, *written.paths], count)
-        return written
+        if hits:
+            files = {"/".join(path.split("/")[-3:]) for path in stored.inputFiles()}
+            paths = [*sorted(files - set(hits)), *self.stage(name, lookup(affected, keys, key, "anti")).paths]
+        self._set(name, schema, [*paths, *added.paths], self.base.row_count(name) - sum(hits.values()) + added.count)
+        return Upserted(added, lookup(affected, keys, key, "semi"))
 
     def mark(self, name: str, value: Any) -> None:
         """Publish a small note with the tables, such as the last batch that a stream has applied."""

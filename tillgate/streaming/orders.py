@@ -70,10 +70,9 @@ def _move_orders(change: Transaction, touched: DataFrame) -> None:
     def counted(orders: DataFrame, step: int) -> DataFrame:
         return orders.select("order_status", F.lit(step).alias("order_count"))
 
-    now = change.upsert(CURRENT_STATUS, touched, ["order_id"]).read()
-    moves = [counted(now, 1)]
+    upserted = change.upsert(CURRENT_STATUS, touched, ["order_id"])
+    moves = [counted(upserted.added.read(), 1), counted(upserted.displaced, -1)]
     if STATUS_COUNTS in change.base:
-        moves.append(counted(change.base.read(CURRENT_STATUS).join(now, "order_id", "semi"), -1))
         moves.append(change.base.read(STATUS_COUNTS).drop("share"))
     counts = stack(moves).groupBy("order_status").agg(F.sum("order_count").alias("order_count"))
     change.replace(STATUS_COUNTS, with_share(counts.where(F.col("order_count") > 0), "order_count"))
