@@ -32,6 +32,13 @@ DEFAULT_CONF = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_PASS_CONF = {
+    # Once a pass is written, nothing reads its shuffle files again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Rows may be whole documents, so a limit on their number does not bound a Python worker's memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The library also works in a session made elsewhere."""
@@ -67,13 +74,28 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def write_pass(rows: DataFrame) -> DataFrame:
-    """Write one pass of a loop as a table in the shared folder, and read it back.
+    """Write one pass of a job as a table in the shared folder, and read it back.
 
     A checkpoint would keep the plan's size estimate. Every join multiplies estimates, so after a dozen passes
     that number has millions of digits and planning stalls. A written table has a measured size.
     """
-    path = scratch_dir(rows.sparkSession, "pass")
-    rows.write.parquet(path)
+    return _write_table(rows, scratch_dir(rows.sparkSession, "pass"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A :func:`write_pass` whose tables last only for the ``with`` block, in a new folder of their own."""
+    folder = scratch_dir(spark, "passes")
+    try:
+        yield lambda rows: _write_table(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        made = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+
+
+def _write_table(rows: DataFrame, path: str) -> DataFrame:
+    with scoped_conf(rows.sparkSession, _PASS_CONF):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
