@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillgate.operators.joins import lookup
-from tillgate.session import write_pass
+from tillgate.session import scratch_tables, write_pass
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,14 +20,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Roots themselves are not listed.
     """
     ends = edges.columns
-    links = write_pass(
-        edges.where(F.col(ends[0]) != F.col(ends[1]))
-        .select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-        .distinct()
-    )
-    while not _is_settled(links):
-        links = write_pass(_small_star(_large_star(links)))
-    return links
+    with scratch_tables(edges.sparkSession) as save:
+        links = save(
+            edges.where(F.col(ends[0]) != F.col(ends[1]))
+            .select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
+            .distinct()
+        )
+        while not _is_settled(links):
+            links = save(_small_star(_large_star(links)))
+        return write_pass(links)
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
