@@ -150,3 +150,14 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str, min_bytes: int = 0
             held.append(batch)
     if held:
         yield pa.concat_batches(held)
+
+
+def list_column(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.Array:
+    """Values laid end to end as one list per length."""
+    return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)
+
+
+def python_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows one by one, for tables whose every row is a large block."""
+    for batch in batches:
+        yield from batch.to_pylist()

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillgate.llm.arrays import owners_of, pack, ranges, runs, unpack, window_hashes, window_starts
+from tillgate.llm.arrays import owners_of, pack, python_rows, ranges, runs, unpack, window_hashes, window_starts
 from tillgate.llm.texts import keyed_texts, shuffle_width, split_words, text_blocks
 from tillgate.operators.frames import stack
 from tillgate.session import scratch_tables, write_pass
@@ -116,7 +116,7 @@ def _joined_counts(blocks: DataFrame, size: int, shards: int, shard_size: int) -
 
 
 def _explode(batches: Iterable[pa.RecordBatch], size: int, shards: int) -> Iterator[pa.RecordBatch]:
-    for block in _rows(batches):
+    for block in python_rows(batches):
         words, lengths = _decode(block)
         hashes, counts = np.unique(window_hashes(words, size)[window_starts(lengths, size)], return_counts=True)
         if not len(hashes):
@@ -218,8 +218,3 @@ def _pack_sorted(hashes: np.ndarray) -> bytes:
 def _decode(block: dict) -> tuple[np.ndarray, np.ndarray]:
     """A block's word hashes, and the number of words in each of its documents."""
     return unpack(block["vocabulary"]).cumsum()[unpack(block["tokens"])], unpack(block["lengths"]).astype(np.int64)
-
-
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        yield from batch.to_pylist()

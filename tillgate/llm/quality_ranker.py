@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillgate.llm.arrays import flat_bytes, owners_of, runs, window_hashes, window_starts
-from tillgate.llm.texts import DOCUMENT_KEY, keyed_texts, split_words, text_blocks
+from tillgate.llm.arrays import flat_bytes, list_column, owners_of, runs, window_hashes, window_starts
+from tillgate.llm.texts import DOCUMENT_KEY, bounded_sample, keyed_texts, split_words, text_blocks
 from tillgate.operators.joins import lookup
 from tillgate.session import small_frame, write_pass
 
@@ -33,7 +33,16 @@ _CHARACTER_KINDS = {
     "rules": "-_=|/\\",
     "symbols": "#$%&*+@^`~",
 }
-_WORD_FEATURES = ("log_words", "short_words", "long_words", "word_repeats", "top_word", "pair_repeats", "phrase_repeats")
+_WORD_FEATURES = (
+    "log_words",
+    "short_words",
+    "long_words",
+    "doubled_words",
+    "word_repeats",
+    "top_word",
+    "pair_repeats",
+    "phrase_repeats",
+)
 FEATURES = (*_CHARACTER_KINDS, *_WORD_FEATURES)
 
 # A feature may count differently above each of these quantiles of the training documents.
@@ -89,8 +98,8 @@ def text_features(docs: DataFrame) -> DataFrame:
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            values = pa.array(_measure(block.column("text")).astype(np.float32).ravel())
-            features = pa.FixedSizeListArray.from_arrays(values, len(FEATURES)).cast(pa.list_(pa.float32()))
+            values = _measure(block.column("text")).astype(np.float32).ravel()
+            features = list_column(values, np.full(block.num_rows, len(FEATURES)))
             yield block.select(DOCUMENT_KEY).append_column("features", features)
 
     return keyed_texts(docs).mapInArrow(measure, "doc_id long, text_hash long, features array<float>")
@@ -101,7 +110,7 @@ def preference_pairs(labels: DataFrame, max_pairs: int) -> DataFrame:
 
     def draw(quality: int) -> list[int]:
         ids = labels.where(F.col("quality") == quality).select("doc_id").dropna()
-        sample = [row[0] for row in ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_pairs).collect()]
+        sample = [row[0] for row in bounded_sample(ids, max_pairs).collect()]
         return np.random.default_rng(quality).permutation(np.resize(sample, max_pairs)).tolist() if sample else []
 
     pairs = sorted(set(zip(draw(1), draw(0), strict=False)))
@@ -114,8 +123,7 @@ def fit_ranker(features: DataFrame, pairs: DataFrame, *, max_pairs: int = 20_000
     ``features`` comes from :func:`text_features`. Pairs with an unknown id are ignored, and without any pair all
     strengths are 0. ``penalty`` weighs the squared weights of the standardised features.
     """
-    by_hash = [F.xxhash64("winner", "loser"), "winner", "loser"]
-    sample = pairs.select("winner", "loser").orderBy(*by_hash).limit(max_pairs)
+    sample = bounded_sample(pairs.select("winner", "loser"), max_pairs)
     sides = sample.select("winner", "loser", F.explode(F.array("winner", "loser")).alias("doc_id"))
     of_side = [F.min(F.when(F.col("doc_id") == F.col(side), F.col("features"))) for side in ("winner", "loser")]
     examples = (
@@ -217,8 +225,10 @@ def _measure(texts: pa.Array) -> np.ndarray:
         np.maximum.at(most, owners, counts - 1)
         return np.bincount(owners, counts - 1, len(texts)), most
 
-    short, long = (np.bincount(doc, chosen, len(texts)) for chosen in (words.lengths <= 3, words.lengths >= 12))
-    per_word = np.column_stack((short, long, *repeats(1), repeats(2)[0], repeats(5)[0]))
+    followed = window_starts(words.per_text, 2)
+    doubled = followed[words.hashes[followed] == words.hashes[followed + 1]]
+    kinds = (np.bincount(doc[kind], minlength=len(texts)) for kind in (words.lengths < 4, words.lengths > 11, doubled))
+    per_word = np.column_stack((*kinds, *repeats(1), repeats(2)[0], repeats(5)[0]))
     # A few characters or words say little, so the shares of a very short text are drawn towards 0.
     return np.column_stack(
         (characters / (lengths[:, None] + 20), np.log1p(words.per_text), per_word / (words.per_text[:, None] + 3))
