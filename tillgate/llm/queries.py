@@ -1,11 +1,39 @@
-"""The corpus operators with production settings, each as a function of a folder of Parquet tables."""
+"""The corpus operators with production settings, each as a function of a folder of Parquet tables.
+
+The folder holds ``documents``, ``benchmark``, ``labels``, ``pages`` and ``embeddings``. Where an operator returns
+texts or spans, these reports give their counts and digests, which are small enough to compare between runs.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillgate.llm import ngram_scores, quality_ranker
+from tillgate.llm import (
+    boilerplate,
+    chat,
+    decontamination,
+    mixing,
+    near_duplicates,
+    ngram_scores,
+    pii,
+    quality_ranker,
+    repeated_spans,
+    vector_search,
+)
+from tillgate.llm.pii_examples import planted_examples
+from tillgate.llm.pii_patterns import PATTERN_KINDS
+from tillgate.llm.texts import DOCUMENT_KEY, text_hash
+from tillgate.session import write_pass
+
+# Topics for documents that come without one, and the keywords that give each away.
+TOPICS = {
+    "legal": ("license", "copyright", "rights reserved"),
+    "code": (" = ", "function(", "import "),
+    "contact": ("@", "phone", "contact us"),
+}
+# Each dimension's target is its token counts to this power, which lifts small sources and languages.
+MIXING_EXPONENTS = {"topic": 0.9, "lang": 0.7, "source": 0.7}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,14 +49,118 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").where(~is_held_out())
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, word for word or with other numbers, names and units."""
+    docs = read_table(spark, data_dir, "documents")
+    leaks = decontamination.find_leaks(docs, read_table(spark, data_dir, "benchmark"))
+    return decontamination.flag_documents(docs, leaks)
+
+
+def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of every web page, without the lines that its host repeats."""
+    pages = read_table(spark, data_dir, "pages").select(
+        "page_id",
+        boilerplate.host_of(F.col("url")).alias("host"),
+        boilerplate.visible_text(F.col("html")).alias("text"),
+    )
+    # The texts are read twice, and extracting them costs more than storing them.
+    return boilerplate.drop_boilerplate(write_pass(pages))
+
+
 def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the trigrams of all other documents predict each document."""
     return ngram_scores.score_documents(read_table(spark, data_dir, "documents"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every passage of 200 bytes that occurs twice is removed."""
+    return repeated_spans.remove_repeats(read_table(spark, data_dir, "documents"), min_length=200).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by a similarity of 0.8 between sets of word pairs."""
+    settings = near_duplicates.Settings(shingle_size=2, threshold=0.8)
+    return near_duplicates.duplicate_groups(read_table(spark, data_dir, "documents"), settings)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product in steps of 1/256."""
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", vector_search.to_integers(F.col("embedding"), 256).alias("vector")
+    )
+    return vector_search.top_k(vector_search.approximation_file(vectors), vectors.where(F.col("vec_id") % 50 == 0), 5)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of what the patterns find, and all spans."""
+    docs = read_table(spark, data_dir, "documents")
+    found = pii.find_personal_data(docs, pii.train_tagger(write_pass(planted_examples(docs))))
+    certain = F.filter("spans", lambda span: ~span["learned"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return found.select(
+        "doc_id",
+        *map(count, PATTERN_KINDS),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Expand conversations into examples, and read each one's turns and trainable text back from those alone."""
+    parsed = F.when(F.col("is_last"), chat.parse_turns(F.col("text")))
+    transcript = F.transform("parsed", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    replies = F.array_join(F.sort_array(F.collect_list(F.struct("n_turns", "reply")))["reply"], "")
+    return (
+        chat.expand_conversations(turns, keep_unanswered=True)
+        .withColumns({"parsed": parsed, "reply": chat.trainable_text()})
+        .groupBy("conv_id")
+        .agg(
+            F.max(F.array_size("parsed")).cast("long").alias("n_turns"),
+            F.max(F.sha2(F.array_join(transcript, ""), 256)).alias("turns_sha256"),
+            F.sum(F.length("reply")).alias("loss_chars"),
+            F.sha2(replies, 256).alias("loss_sha256"),
+            F.sum(F.length("text")).alias("formatted_chars"),
+            F.count("*").alias("n_examples"),
+        )
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality from 0 to 1, learned without the held-out labels."""
     scored = quality_ranker.classify(read_table(spark, data_dir, "documents"), training_labels(spark, data_dir))
     return scored.select(
         "doc_id", is_held_out().alias("held_out"), "score", F.col("accepted").cast("int").alias("predicted")
     )
+
+
+def tempered_mix(docs: DataFrame) -> DataFrame:
+    """Draw half of the tokens, with flatter shares of sources, languages and topics. Texts are read once."""
+    profiles = write_pass(
+        docs.select(
+            "doc_id",
+            text_hash(F.col("text")).alias("text_hash"),
+            "source",
+            "lang",
+            mixing.keyword_topic(F.col("text"), TOPICS).alias("topic"),
+            mixing.word_count(F.col("text")).alias("n_tokens"),
+        )
+    )
+    targets = {name: mixing.tempered_target(profiles, name, power) for name, power in MIXING_EXPONENTS.items()}
+    return mixing.mix(profiles, targets, token_share=0.5, key=DOCUMENT_KEY)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's calibrated probability in the training mix, and whether it was drawn."""
+    return tempered_mix(read_table(spark, data_dir, "documents")).drop("text_hash")
