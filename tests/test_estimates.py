@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections import Counter
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -103,6 +103,25 @@ def test_segments_are_tight_and_do_not_depend_on_partitioning(spark, scale):
         assert_rows(estimates.customer_segments(spark, data_dir(scale)), people)
 
 
+def test_centres_settle_on_all_buyers_however_few_choose_the_start(spark, monkeypatch):
+    monkeypatch.setattr(segments, "_SEED_BUYERS", 2)
+    buyers = spark.range(1000).selectExpr("1 AS recency_days", "1 AS order_count", "expm1(id / 100) AS spend")
+    sizes = rows_of(segments.segment_buyers(buyers, segments=2).groupBy("segment").count().select("count"))
+    assert [size for (size,) in sizes] == pytest.approx([500, 500], abs=2)
+
+
+def test_every_longer_span_scores_higher(spark):
+    ends = [(datetime(2018, 1, 1) + timedelta(days),) for days in (-17_000, -1, 0, 1, 120, 121, 30_000)]
+    score = delivery_risk.span_score(F.lit("2018-01-01").cast("timestamp_ntz"), F.col("end"))
+    scores = [value for (value,) in rows_of(small_frame(spark, ends, "end timestamp_ntz").select(score))]
+    assert scores == sorted(set(scores)) and 0 < scores[0] < scores[-1] < 1
+
+
+def test_absurd_amounts_keep_bins_of_their_own(spark):
+    traits = small_frame(spark, [("a", 1e20), ("b", 1e20), ("c", 1e30)], "order_id string, amount double")
+    assert_rows(order_anomalies.anomaly_scores(traits).drop("anomaly_score"), [("a", None), ("b", None), ("c", "amount")])
+
+
 def test_identical_buyers_share_one_segment(spark):
     buyers = small_frame(spark, [(3, 1, 9.5)] * 4, "recency_days int, order_count bigint, spend double")
     assert_rows(segments.segment_buyers(buyers), [(3, 1, 9.5, 0)] * 4)
@@ -165,26 +184,41 @@ def test_the_forecast_beats_the_recent_mean(spark):
     assert error <= 0.8 * sum(abs(orders - recent_mean) for orders in actual.values())
 
 
-def test_the_forecast_follows_trend_and_rhythm_but_not_sale_days_or_the_future(spark):
-    first = date(2018, 12, 1)
+FIRST = date(2018, 12, 1)
 
-    def usual(day):
-        return round((40 + (day - first).days / 10) * (0.5 if day.weekday() >= 5 else 1))
 
-    volumes = {first + timedelta(offset): usual(first + timedelta(offset)) for offset in range(-183, 0)}
-    volumes |= {date(2018, 11, 23): 900, first: 5_000}
+def forecast_from(spark, volumes):
+    """The forecast of two weeks for state AA, which has all the orders, and for BB."""
     orders = [(f"{day}-{n}", "c", f"{day} 12:00:00") for day, count in volumes.items() for n in range(count)]
     forecast = order_forecast.forecast_order_volume(
         small_frame(spark, [("c", "AA")], "customer_id string, customer_state string"),
         small_frame(spark, orders, f"order_id string, customer_id string, {PURCHASED} string"),
         small_frame(spark, [("AA",), ("BB",)], "state_code string"),
-        first,
+        FIRST,
         date(2018, 12, 14),
     )
-    for state, day, _, predicted in rows_of(forecast):
+    return {(state, day): predicted for state, day, _, predicted in rows_of(forecast)}
+
+
+def test_the_forecast_follows_trend_and_rhythm_but_not_sale_days_placeholders_or_the_future(spark):
+    def usual(day):
+        return round((40 + (day - FIRST).days / 10) * (0.5 if day.weekday() >= 5 else 1))
+
+    volumes = {FIRST + timedelta(offset): usual(FIRST + timedelta(offset)) for offset in range(-183, 0)}
+    volumes |= {date(2018, 11, 23): 900, date(1970, 1, 1): 300, FIRST: 5_000}
+    for (state, day), predicted in forecast_from(spark, volumes).items():
         assert predicted == pytest.approx(usual(day) if state == "AA" else 0, rel=0.08)
 
 
+def test_old_orders_count_and_one_more_day_of_history_makes_no_jump(spark):
+    def rising(days):
+        return {FIRST - timedelta(age): 70 - age for age in range(1, days + 1)}
+
+    histories = rising(55), rising(56), rising(56) | {date(2016, 8, day): 90 for day in range(1, 32)}
+    shorter, longer, with_2016 = (forecast_from(spark, history)["AA", FIRST] for history in histories)
+    assert longer == pytest.approx(shorter, rel=0.01) and with_2016 != pytest.approx(longer, rel=0.01)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_most_held_out_customers_get_their_true_state(spark, scale):
     statement = f"""

@@ -17,7 +17,7 @@ from tillgate.operators.graph import connected_components
 from tillgate.operators.joins import asof_join, lookup
 from tillgate.operators.ranking import top_per_group, with_count_rank, with_share
 from tillgate.operators.running import exact_median, exact_percentile, number_rows, ranked_values, running
-from tillgate.operators.sampling import head, stratified_sample, tail
+from tillgate.operators.sampling import bounded_sample, head, stratified_sample, tail
 from tillgate.operators.similarity import similar_texts
 from tillgate.session import scoped_conf, small_frame
 
@@ -197,3 +197,9 @@ def test_two_huge_baskets_are_not_paired_off(spark):
     memberships = spark.range(100_000).select(F.explode(F.array(F.lit(-1), F.lit(-2), F.floor(item / 2))), item)
     found = frequent_pairs(memberships.toDF("basket", "item"), 3)
     assert sorted(rows_of(found)) == [(n, n + 1, 3, 3, 3) for n in range(0, 100_000, 2)]
+
+
+def test_a_sample_is_full_and_independent_of_partitions(spark):
+    sample = bounded_sample(spark.range(5000, numPartitions=1), 40).collect()
+    assert len(sample) == 40
+    assert_rows(bounded_sample(spark.range(5000, numPartitions=7), 40), map(tuple, sample))

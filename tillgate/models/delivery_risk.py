@@ -25,8 +25,8 @@ _FEATURES = ("promised", "state_pace", "worst_seller", "mean_seller", "sellers")
 _FOLDS = 5
 # A record counts as if it began with this many average orders, which tames those of few orders.
 _PRIOR_ORDERS = 20
-# Longer spans come from placeholder years, and would pull the fit towards themselves.
-_MAX_DAYS = 120
+# The span that lies in the middle of the scale on which spans are compared.
+_USUAL_DAYS = 20
 
 
 def late_delivery_risk(customers: DataFrame, orders: DataFrame, items: DataFrame, cutoff: date) -> DataFrame:
@@ -66,13 +66,17 @@ def late_delivery_risk(customers: DataFrame, orders: DataFrame, items: DataFrame
     return _new_orders(examples, F.round(1 / (1 + F.exp(-log_odds - round(model.intercept, 4))), 6))
 
 
-def _order_facts(orders: DataFrame, cutoff: date) -> DataFrame:
-    """One row per usable order. Its outcome, ``label`` and ``took``, is null unless it may be learnt from."""
+def span_score(start: Column, end: Column) -> Column:
+    """The time between two moments on a smooth scale from 0 to 1.
+
+    A longer span always scores higher, but those from placeholder years cannot pull a fit towards themselves.
+    """
+    days = seconds_between(start, end) / SECONDS_PER_DAY
+    return 1 / (1 + 2 * _USUAL_DAYS * F.exp(-F.asinh(days)))
 
-    def log_days(start: Column, end: Column) -> Column:
-        days = seconds_between(start, end) / SECONDS_PER_DAY
-        return F.log1p(F.least(F.greatest(days, F.lit(0)), F.lit(_MAX_DAYS)))
 
+def _order_facts(orders: DataFrame, cutoff: date) -> DataFrame:
+    """One row per usable order. Its outcome, ``label`` and ``took``, is null unless it may be learnt from."""
     purchased, promised, delivered = map(F.col, (PURCHASED, PROMISED, DELIVERED))
     single = (
         orders.groupBy("order_id")
@@ -92,9 +96,9 @@ def _order_facts(orders: DataFrame, cutoff: date) -> DataFrame:
         "customer_id",
         is_new.alias("is_new"),
         was_late.alias("was_late"),
-        log_days(purchased, promised).alias("promised"),
+        span_score(purchased, promised).alias("promised"),
         F.when(is_lesson, was_late.cast("double")).alias("label"),
-        F.when(is_lesson, log_days(purchased, delivered)).alias("took"),
+        F.when(is_lesson, span_score(purchased, delivered)).alias("took"),
         F.when(is_lesson, F.pmod(F.hash("order_id"), F.lit(_FOLDS))).otherwise(_FOLDS).alias("fold"),
     )
 

@@ -19,9 +19,8 @@ from tillgate.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, seconds_
 from tillgate.operators.joins import lookup
 from tillgate.session import materialize
 
-# Bins widen geometrically on both sides of zero and are numbered up to this in each direction.
-_LAST_BIN = 60
-_MISSING_BIN = _LAST_BIN + 1
+# Bins widen geometrically on both sides of zero, so even the greatest double falls into one far below this.
+_MISSING_BIN = 10_000
 
 
 def order_traits(customers: DataFrame, orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
@@ -79,7 +78,7 @@ def anomaly_scores(traits: DataFrame, key: str = "order_id") -> DataFrame:
     names = [name for name in traits.columns if name != key]
     binned = materialize(traits.select(key, *(_bin(F.col(name)).alias(name) for name in names)))
 
-    # The bins are fixed in number, so the histograms are small whatever the table's size.
+    # There are under 3,000 possible bins, so the histograms are small whatever the table's size.
     histograms: dict[str, dict[int, int]] = {name: {} for name in names}
     for trait, number, count in binned.unpivot([], names, "trait", "bin").groupBy("trait", "bin").count().collect():
         histograms[trait][number] = count
@@ -94,9 +93,7 @@ def anomaly_scores(traits: DataFrame, key: str = "order_id") -> DataFrame:
 
 
 def _bin(value: Column) -> Column:
-    number = F.round(2 * F.asinh(value.cast("double"))).cast("int")
-    in_range = F.greatest(F.least(number, F.lit(_LAST_BIN)), F.lit(-_LAST_BIN))
-    return F.when(value.isNull(), _MISSING_BIN).otherwise(in_range)
+    return F.coalesce(F.round(2 * F.asinh(value.cast("double"))).cast("int"), F.lit(_MISSING_BIN))
 
 
 def _surprise(number: Column, histogram: dict[int, int]) -> Column:

@@ -1,10 +1,14 @@
-"""Daily order volume by state: each state's own trend times a weekly rhythm that all states share."""
+"""Daily order volume by state: each state's own trend times a weekly rhythm that all states share.
+
+Every earlier order enters one weighted fit. A day weighs less the older it is and the further it stands above its
+month, so neither placeholder years nor sale days have to be cut out.
+"""
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillgate.analytics.customers import in_known_states
@@ -14,62 +18,84 @@ from tillgate.functions.times import shop_time
 from tillgate.operators.joins import lookup
 from tillgate.session import materialize
 
-# A day is a sale day, and teaches nothing about ordinary ones, above this multiple of its month's mean.
-_SALE_DAY_FACTOR = 2.5
-# With fewer days of history than this, a slope is mostly noise and the level is carried forward instead.
-_MIN_TREND_DAYS = 56
+# A day's weight halves with every so many days of age.
+_HALF_LIFE_DAYS = 180
+# A history whose days lie this far from their middle, as those of eight weeks do, gets half of its fitted slope.
+_TREND_DOUBT_DAYS = 16
 
 
-def daily_volumes(customers: DataFrame, orders: DataFrame, states: DataFrame, first: date, last: date) -> DataFrame:
-    """The distinct orders of every valid state on every day from ``first`` to ``last``, 0 included."""
-    day = shop_time(orders, PURCHASED).cast("date").alias("day")
-    purchases = orders.select("order_id", "customer_id", day).where(F.col("day").between(first, last))
+def daily_volumes(customers: DataFrame, orders: DataFrame, states: DataFrame) -> DataFrame:
+    """The distinct ``orders`` of every valid state on every ``day`` on which it had any."""
+    purchases = orders.select("order_id", "customer_id", shop_time(orders, PURCHASED).cast("date").alias("day"))
     homes = in_known_states(customers, states).select("customer_id", F.col("customer_state").alias("state_code"))
-    counts = (
-        lookup(purchases.distinct(), homes.distinct(), "customer_id")
+    return (
+        lookup(purchases.dropna().distinct(), homes.distinct(), "customer_id")
         .groupBy("state_code", "day")
         .agg(F.count_distinct("order_id").alias("orders"))
     )
-    calendar = states.select("state_code", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"))
-    return calendar.join(counts, ["state_code", "day"], "left").withColumn("orders", or_zero("orders"))
 
 
 def forecast_order_volume(
-    customers: DataFrame, orders: DataFrame, states: DataFrame, first: date, last: date, history_days: int = 364
+    customers: DataFrame, orders: DataFrame, states: DataFrame, first: date, last: date
 ) -> DataFrame:
-    """Forecast the days from ``first`` to ``last`` from the days before, beside the actual volumes."""
-    volumes = materialize(daily_volumes(customers, orders, states, first - timedelta(history_days), last))
-    volumes = volumes.withColumns({"weekday": F.weekday("day"), "age": F.datediff("day", F.lit(first))})
-    history = volumes.where(F.col("age") < 0)
-
-    ordinary = _ordinary_days(history)
-    rhythm = ordinary.groupBy("weekday").agg(ratio(F.sum("total"), F.sum("level")).alias("factor"))
-    adjusted = F.try_divide("orders", "factor")
+    """Forecast the days from ``first`` to ``last`` from all days before, beside the actual volumes."""
+    volumes = materialize(daily_volumes(customers, orders, states))
+    offset, weekday = F.datediff("day", F.lit(first)).cast("double"), F.weekday("day").alias("weekday")
+    days = materialize(_weighted_days(volumes.where(offset < 0), first).select("*", weekday))
+    rhythm = days.groupBy("weekday").agg(_weighted_ratio(F.col("total"), F.col("level")).alias("factor"))
+
+    # Least squares of orders on factor * (level + slope * offset). Days without orders add only to these three sums.
+    factor = F.col("factor")
+    exposure, middle, mean_square = (
+        F.lit(value).cast("double")
+        for value in days.join(rhythm, "weekday")
+        .agg(F.sum(F.col("weight") * factor), *(_weighted_ratio(factor * offset**power, factor) for power in (1, 2)))
+        .first()
+    )
+    spread = mean_square - middle**2 + _TREND_DOUBT_DAYS**2
+    share = ratio(F.col("weight") * F.col("orders"), exposure)
     trends = (
-        history.join(ordinary, "day", "semi")
-        .join(rhythm, "weekday")
+        volumes.join(days, "day")
         .groupBy("state_code")
-        .agg(
-            F.avg(adjusted).alias("level"),
-            F.regr_avgx(adjusted, "age").alias("middle"),
-            F.when(F.count(adjusted) >= _MIN_TREND_DAYS, F.regr_slope(adjusted, "age")).alias("slope"),
-        )
+        .agg(F.sum(share).alias("level"), F.sum(share * (offset - middle) / spread).alias("slope"))
     )
-    trend = F.col("level") + or_zero("slope") * (F.col("age") - F.col("middle"))
-    forecast = F.round(F.greatest(trend * F.coalesce("factor", F.lit(1.0)), F.lit(0.0)), 6)
+
+    trend = F.col("level") + F.col("slope") * (offset - middle)
+    forecast = F.round(F.greatest(trend * F.coalesce(factor, F.lit(1.0)), F.lit(0.0)), 6)
     return (
-        volumes.where(F.col("age") >= 0)
+        states.select("state_code", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"))
+        .select("*", weekday)
+        .join(volumes, ["state_code", "day"], "left")
         .join(trends, "state_code", "left")
         .join(rhythm, "weekday", "left")
-        .select("state_code", "day", F.col("orders").alias("actual_orders"), forecast.alias("forecast_orders"))
+        .select("state_code", "day", or_zero("orders").alias("actual_orders"), forecast.alias("forecast_orders"))
+    )
+
+
+def _weighted_days(history: DataFrame, first: date) -> DataFrame:
+    """Each day on which the shop was open, with its ``total``, its month's mean ``level`` and its ``weight``.
+
+    The shop counts as closed in a month without any order, and after that until the next one comes.
+    """
+    totals = history.groupBy("day").agg(F.sum("orders").alias("total"))
+    months = totals.groupBy(F.trunc("day", "month").alias("month")).agg(
+        F.min("day").alias("first_order"), F.sum("total").alias("orders")
+    )
+    carried_on = months.select(F.add_months("month", 1).alias("month"), F.add_months("month", 1).alias("opening"))
+    closing = F.least(F.last_day("month"), F.lit(first - timedelta(1)))
+    open_days = F.sequence(F.coalesce("opening", "first_order"), closing)
+
+    # Small counts scatter widely by chance alone, so the yardstick leaves room for three deviations of that.
+    level = F.col("level")
+    excess = F.greatest(F.col("total") - level, F.lit(0)) / (level + 3 * F.sqrt(level + 1))
+    recency = F.pow(2, F.datediff("day", F.lit(first)) / _HALF_LIFE_DAYS)
+    return (
+        months.join(carried_on, "month", "left")
+        .select(F.explode(open_days).alias("day"), (F.col("orders") / F.size(open_days)).alias("level"))
+        .join(totals, "day", "left")
+        .withColumns({"total": or_zero("total"), "weight": recency / (1 + excess**4)})
     )
 
 
-def _ordinary_days(history: DataFrame) -> DataFrame:
-    """The days since the first order that were no sale days, with their total and their month's ``level``."""
-    days = history.groupBy("day", "weekday", F.trunc("day", "month").alias("month")).agg(F.sum("orders").alias("total"))
-    days = days.where(F.col("day") >= history.where(F.col("orders") > 0).agg(F.min("day")).scalar())
-    levels = days.groupBy("month").agg(F.avg("total").alias("level"))
-    # Small counts scatter widely by chance alone, so the limit leaves room for three deviations of that.
-    limit = F.col("level") * _SALE_DAY_FACTOR + 3 * F.sqrt(F.col("level") + 1)
-    return materialize(days.join(levels, "month").where(F.col("total") <= limit))
+def _weighted_ratio(part: Column, whole: Column) -> Column:
+    return ratio(F.sum(F.col("weight") * part), F.sum(F.col("weight") * whole))

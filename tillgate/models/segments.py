@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,15 +16,16 @@ from tillgate.functions.times import shop_time
 from tillgate.operators.frames import stack
 from tillgate.operators.joins import lookup
 from tillgate.operators.ranking import top_per_group
-from tillgate.session import materialize, run_together
+from tillgate.operators.sampling import bounded_sample
+from tillgate.session import materialize
 
 FEATURES = ("recency_days", "order_count", "spend")
 
 _PERSON = "customer_unique_id"
-# The side of a grid cell, in standard deviations.
-_CELL = 0.05
-# K-means seeds itself per partition, so a fixed layout of the grid gives the same model on any cluster.
-_GRID_PARTITIONS = 2
+# The starting centres are chosen on this many buyers. The fit itself covers all.
+_SEED_BUYERS = 20_000
+# The fit ends when no centre moves further than this many standard deviations.
+_TOLERANCE = 0.002
 
 
 def buyer_features(customers: DataFrame, orders: DataFrame, payments: DataFrame, as_of: date) -> DataFrame:
@@ -62,11 +61,11 @@ def buyer_features(customers: DataFrame, orders: DataFrame, payments: DataFrame,
     )
 
 
-def segment_buyers(buyers: DataFrame, segments: int = 5, restarts: int = 4, seed: int = 42) -> DataFrame:
+def segment_buyers(buyers: DataFrame, segments: int = 5, restarts: int = 8, seed: int = 42) -> DataFrame:
     """Add a ``segment`` from k-means on the standardised logarithms of the features; 0 spends least.
 
-    People are first counted into a fine grid, and k-means iterates over the weighted cells. The grid does
-    not grow with the number of people, so they are read three times however long the fit takes.
+    Each pass averages the exact features of all buyers by their nearest centre. The passes are few, because they
+    start from the best of several fits to a bounded sample.
     """
     buyers = materialize(buyers)
     logs = [F.log1p(name) for name in FEATURES]
@@ -77,12 +76,16 @@ def segment_buyers(buyers: DataFrame, segments: int = 5, restarts: int = 4, seed
         return buyers.withColumn("segment", F.lit(0))
     point = [(log - mean) / (deviation or 1) for log, mean, deviation in zip(logs, means, deviations, strict=True)]
 
-    centres = _fit_centres(buyers, point, segments, range(seed, seed + restarts))
-    distances = (
-        F.struct(sum((x - float(c)) ** 2 for x, c in zip(point, centre, strict=True)), F.lit(number).alias("segment"))
-        for number, centre in enumerate(centres)
-    )
-    return buyers.withColumn("segment", F.array_min(F.array(*distances))["segment"])
+    sample = np.array(bounded_sample(buyers, _SEED_BUYERS).select(*point).collect())
+    centres, moved = _starting_centres(sample, segments, restarts, np.random.default_rng(seed)), np.inf
+    while moved > _TOLERANCE:
+        earlier = centres.copy()
+        # The last digits of a distributed mean depend on the order of addition, so they are dropped.
+        averages = buyers.groupBy(_nearest(point, earlier)).agg(*(F.round(F.avg(x), 6) for x in point))
+        for segment, *average in averages.collect():
+            centres[segment] = average
+        moved = np.abs(centres - earlier).max()
+    return buyers.withColumn("segment", _nearest(point, centres[np.lexsort(centres.T)]))
 
 
 def _shared_orders_once(holdings: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -99,19 +102,27 @@ def _shared_orders_once(holdings: DataFrame, purchases: DataFrame) -> DataFrame:
     return main.select(_PERSON, "orders", "paid").union(further)
 
 
-def _fit_centres(buyers: DataFrame, point: list[Column], segments: int, seeds: range) -> list[list[float]]:
-    cell = F.array(*(F.round(x / _CELL) * _CELL for x in point)).alias("cell")
-    grid = materialize(
-        buyers.groupBy(cell)
-        .count()
-        .repartition(_GRID_PARTITIONS, "cell")
-        .sortWithinPartitions("cell")
-        .select(array_to_vector("cell").alias("features"), "count")
+def _nearest(point: list[Column], centres: np.ndarray) -> Column:
+    distances = (
+        F.struct(sum((x - c) ** 2 for x, c in zip(point, centre, strict=True)), F.lit(number).alias("segment"))
+        for number, centre in enumerate(centres.tolist())
     )
-    # The default solver fails if there are fewer distinct cells than segments.
-    kmeans = partial(KMeans, k=segments, weightCol="count", maxIter=100, tol=0.005, solver="row")
-    fits = {str(seed): partial(kmeans(seed=seed).fit, grid) for seed in seeds}
-    models = run_together(buyers.sparkSession, fits).values()
-    # Costs are compared to nine digits, beyond which they depend on the order of addition.
-    best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
-    return sorted((centre.round(6).tolist() for centre in best.clusterCenters()), key=lambda centre: centre[::-1])
+    return F.array_min(F.array(*distances))["segment"]
+
+
+def _starting_centres(sample: np.ndarray, segments: int, restarts: int, random: np.random.Generator) -> np.ndarray:
+    """The tightest of several k-means fits, each from random points. There may be fewer points than segments."""
+    distinct = np.unique(sample, axis=0)
+
+    def distances(centres: np.ndarray) -> np.ndarray:
+        return (sample**2).sum(axis=1)[:, None] - 2 * sample @ centres.T + (centres**2).sum(axis=1)
+
+    def fit() -> np.ndarray:
+        centres, earlier = random.permutation(distinct)[:segments], np.inf
+        while np.abs(centres - earlier).max() > _TOLERANCE:
+            earlier, nearest = centres.copy(), distances(centres).argmin(axis=1)
+            for segment in np.unique(nearest):
+                centres[segment] = sample[nearest == segment].mean(axis=0)
+        return centres
+
+    return min((fit() for _ in range(restarts)), key=lambda centres: distances(centres).min(axis=1).sum())

@@ -37,3 +37,9 @@ def stratified_sample(rows: DataFrame, stratum: str, unit: str, size: int, seed:
     return lookup(drawn, sizes, stratum, nulls_match=True).select(
         stratum, unit, "stratum_size", weight.alias("weight")
     )
+
+
+def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
+    """The ``limit`` rows of least hash. Tasks pass on about twice that many in all, however many tasks there are."""
+    draw = uniform_draw(0, *rows.columns)
+    return rows.where(draw * rows.count() < 2 * limit + 100).orderBy(draw).limit(limit)
