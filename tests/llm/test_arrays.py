@@ -6,9 +6,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import words_of
-from tests.support import assert_rows
 from tillgate.llm.arrays import pack, unpack, whole_groups
-from tillgate.llm.texts import bounded_sample, split_words, text_blocks
+from tillgate.llm.texts import split_words, text_blocks
 
 
 @settings(deadline=None)
@@ -38,9 +37,3 @@ def test_no_batch_ends_inside_a_group(keys, batch_size, min_bytes):
 def test_a_long_text_is_a_block_of_its_own():
     blocks = text_blocks([pa.record_batch({"text": ["ab", "cd", "x" * 9, "", "e"]})], max_bytes=4)
     assert [block.column("text").to_pylist() for block in blocks] == [["ab", "cd"], ["x" * 9], ["", "e"]]
-
-
-def test_a_sample_is_full_and_independent_of_partitions(spark):
-    sample = bounded_sample(spark.range(5000, numPartitions=1), 40).collect()
-    assert len(sample) == 40
-    assert_rows(bounded_sample(spark.range(5000, numPartitions=7), 40), map(tuple, sample))

@@ -15,7 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillgate.llm.texts import text_or_empty, uniform
+from tillgate.functions.numbers import uniform_draw
+from tillgate.llm.texts import text_or_empty
 from tillgate.operators.frames import count_of, stack
 from tillgate.operators.joins import lookup
 from tillgate.session import scratch_tables, write_pass
@@ -43,7 +44,7 @@ def mix(
     """
     cells = rake(docs, targets, token_share=token_share).select(*targets, "probability")
     mixed = lookup(docs.drop("probability"), cells, list(targets), nulls_match=True)
-    return mixed.withColumn("sampled", uniform(F.xxhash64(F.lit(seed), *key)) < F.col("probability"))
+    return mixed.withColumn("sampled", uniform_draw(seed, *key) < F.col("probability"))
 
 
 def rake(

@@ -17,7 +17,8 @@ from tillgate.llm import char_tagger
 from tillgate.llm.arrays import offsets_of, owners_of, runs
 from tillgate.llm.char_tagger import Tagger, symbols_of
 from tillgate.llm.pii_patterns import PATTERN_KINDS, pattern_spans
-from tillgate.llm.texts import bounded_sample, decoded, keyed_texts, text_blocks, text_or_empty
+from tillgate.llm.texts import decoded, keyed_texts, text_blocks, text_or_empty
+from tillgate.operators.sampling import bounded_sample
 
 KINDS = (*PATTERN_KINDS, "national_id")
 # No value of any kind is shorter than this, so a shorter run of tags is noise.

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillgate.llm.pii_patterns import Span, pattern_spans
-from tillgate.llm.texts import bounded_sample, keyed_texts
+from tillgate.llm.texts import keyed_texts
+from tillgate.operators.sampling import bounded_sample
 
 # Forms of made-up values. W is a word, # a digit, X a hexadecimal digit and B a number up to 255.
 PERSONAL_FORMS = {

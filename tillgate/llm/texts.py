@@ -48,17 +48,6 @@ def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.alias("docs").join(rejected.select(*DOCUMENT_KEY).alias("rejected"), same_id & same_text, "anti")
 
 
-def uniform(hashed: Column) -> Column:
-    """A 64-bit hash as a number from 0 up to 1. Unlike ``rand``, it is the same when a task runs again."""
-    return F.shiftrightunsigned(hashed, 11) / float(1 << 53)
-
-
-def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
-    """The ``limit`` rows of least hash. Tasks pass on about twice that many in all, however many tasks there are."""
-    draw = uniform(F.xxhash64(*rows.columns))
-    return rows.where(draw * rows.count() < 2 * limit + 100).orderBy(draw).limit(limit)
-
-
 def unused_name(rows: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``rows`` has it."""
     taken = {column.lower() for column in rows.columns}
