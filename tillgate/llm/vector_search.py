@@ -25,12 +25,15 @@ from tillgate.llm.arrays import column, python_rows, ranges, runs, slices_by_wei
 from tillgate.llm.texts import shuffle_width
 from tillgate.operators.frames import stack
 from tillgate.operators.ranking import top_per_group
+from tillgate.session import write_pass
 
 # How many exact vectors a query reads before it looks at its k-th score again.
 _READS_AT_ONCE = 8
 # Bounds are computed in floating point, and widened by this share of the greatest possible score.
 _ROUNDING = 1e-12
 
+_PAGES = "n_marks long, ids binary, marks binary, cells binary, exact binary"
+
 
 def to_integers(embedding: Column, scale: int = 256) -> Column:
     """``floor(scale * x)`` for every component.
@@ -47,7 +50,8 @@ def approximation_file(vectors: DataFrame, *, bits: int = 5, page_components: in
     """The pages that index every row of ``vec_id`` and integer ``vector``, with ``2 ** bits`` slices per dimension.
 
     Rows with a null id or vector take no part, and each repeated row is a candidate of its own. A shorter vector is
-    filled up with zeros. Other columns are ignored. Store the pages to search them more than once.
+    filled up with zeros. Other columns are ignored. The pages are written to the shared folder, so a task that runs
+    again meets the same ones.
     """
     if not 1 <= bits <= 8:
         raise ValueError("A dimension takes from 1 to 8 bits.")
@@ -64,7 +68,7 @@ def approximation_file(vectors: DataFrame, *, bits: int = 5, page_components: in
                 fields = {name: array.tobytes() for name, array in arrays.items()}
                 yield pa.RecordBatch.from_pylist([{"n_marks": len(marks), **fields}])
 
-    return _typed(vectors).mapInArrow(paginate, "n_marks long, ids binary, marks binary, cells binary, exact binary")
+    return write_pass(_typed(vectors).mapInArrow(paginate, _PAGES))
 
 
 def top_k(pages: DataFrame, queries: DataFrame, k: int, *, block_size: int = 1000) -> DataFrame:
