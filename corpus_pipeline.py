@@ -9,13 +9,15 @@ operator's docstring says what it makes of such rows.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillgate.llm import boilerplate, decontamination, near_duplicates, quality_ranker
 from tillgate.llm.queries import read_table, tempered_mix, training_labels
 from tillgate.llm.texts import unused_name, without_documents
-from tillgate.session import scratch_tables, write_pass
+from tillgate.session import build_session, scratch_tables, write_pass
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +70,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in STAGES[:-1]:
             docs = save(stage(spark, docs, sf_dir))
         return write_pass(STAGES[-1][1](spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new Parquet folder for the documents of the mix")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
