@@ -25,6 +25,18 @@ def spark():
     return session
 
 
+@pytest.fixture
+def default_settings(spark):
+    """Spark's own defaults in place of the recommended ones, as in a session that a caller brings."""
+    settings = {
+        "spark.sql.variant.allowDuplicateKeys": "false",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.parquet.outputTimestampType": "INT96",
+    }
+    with scoped_conf(spark, settings):
+        yield
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "a store"))

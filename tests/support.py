@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -72,6 +72,22 @@ def executed_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def join_output_rows(frame: DataFrame) -> list[int]:
+    """How many rows each join of the frame made when it ran."""
+
+    def counts(node) -> Iterator[int]:
+        name = node.nodeName()
+        if "Join" in name:
+            yield node.metrics().apply("numOutputRows").value()
+        children = [node.children().apply(index) for index in range(node.children().size())]
+        hidden = [node.executedPlan()] if name == "AdaptiveSparkPlan" else [node.plan()] if "QueryStage" in name else []
+        for child in (*children, *hidden):
+            yield from counts(child)
+
+    frame.collect()
+    return list(counts(frame._jdf.queryExecution().executedPlan()))
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 

@@ -21,9 +21,12 @@ def test_a_day_from_files_to_reports(run, store, tmp_path, capsys):
     commands = [
         ("daily", "--date", "2018-03-05", "--shop", shop, "--weather", landing),
         ("weather", landing),
+        ("refresh-feed", landing),
         ("replay-weather",),
+        ("order-facts", shop),
+        ("load-undeclared", f"receipts={shop}/payments.csv"),
         ("generate-contacts", "--count", 50),
-        ("quality-report", tmp_path / "quality.csv"),
+        ("quality-report", tmp_path / "quality.csv", "--contacts", "generated_contacts"),
         ("summary-report", tmp_path / "summary.csv"),
         ("refresh-marts",),
         ("sketch-months",),
@@ -60,11 +63,12 @@ def test_exports_notices_and_uploads_come_as_parquet(spark, run, store, odd_dir,
     updates = tmp_path / "order_updates"
     commands = [
         ("upload-queue", f"{odd_dir}/upload_files.parquet"),
+        ("audit-gate", f"{odd_dir}/upload_files.parquet", f"{odd_dir}/scorer_replies.parquet"),
         ("log-failures", f"{odd_dir}/task_runs.parquet"),
         ("merge-updates", updates, "--new-only"),
         ("merge-updates", updates),
         ("preview-updates", updates, "--output", tmp_path / "preview"),
-        ("score-updates", updates),
+        ("score-updates", updates, "--calls-per-task", 4),
         ("status-history", updates),
         ("stream", "distinct-orders", updates, "--state-partitions", 2),
         ("stream-revenue", tmp_path / "raw_orders", tmp_path / "raw_payments"),

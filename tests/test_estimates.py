@@ -215,7 +215,7 @@ def test_old_orders_count_and_one_more_day_of_history_makes_no_jump(spark):
         return {FIRST - timedelta(age): 70 - age for age in range(1, days + 1)}
 
     histories = rising(55), rising(56), rising(56) | {date(2016, 8, day): 90 for day in range(1, 32)}
-    shorter, longer, with_2016 = (forecast_from(spark, history)["AA", FIRST] for history in histories)
+    shorter, longer, with_2016 = (sum(forecast_from(spark, history).values()) for history in histories)
     assert longer == pytest.approx(shorter, rel=0.01) and with_2016 != pytest.approx(longer, rel=0.01)
 
 

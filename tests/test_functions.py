@@ -110,6 +110,17 @@ def test_damaged_json_is_judged_as_python_judges_it(apply, members):
     assert [body for body, ok in zip(bodies, accepted, strict=True) if ok != is_object(body)] == []
 
 
+def test_of_a_repeated_key_the_last_counts_in_any_session(apply, default_settings):
+    bodies = {
+        '{"a": {"n": 1, "n": 2}}': "2",
+        '{"a": {"n": "8", "deep": [{"x": 1, "x": 2}]}}': '"8"',
+        '{"a": {"n": {"x": 1, "x": 2}}}': "{}",
+        '{"a": {"x": 1, "x": 2}}': None,
+        '{"a": {"n": 1, "n": 2}} x': None,
+    }
+    assert apply(lambda body: F.to_json(documents.parse_object(body, ["a.n"])["a.n"]), list(bodies)) == [*bodies.values()]
+
+
 def test_only_json_numbers_count_as_numbers(apply):
     values = ["7", "-0.25", "1e2", "12345678901234567890123", '"8"', "true", "null", "[1]", "{}"]
     found = apply(lambda v: documents.as_number(documents.parse_object(v)["a"]), [f'{{"a": {v}}}' for v in values])

@@ -9,12 +9,13 @@ from pathlib import Path
 from urllib.parse import unquote, urlparse
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.shop_files import NOON, PAYLOAD, land_responses, sound_records, with_bad_keys, write_shop
-from tests.support import assert_matches_sql, assert_rows, hex_id, instant, rows_of, sql_rows
+from tests.support import assert_matches_sql, assert_rows, hex_id, instant, money, rows_of, sql_rows
 from tillgate.datasets import ORDER_UPDATE_SCHEMA, SHOP_DATASETS, UPLOAD_SCHEMA
-from tillgate.jobs import daily, derived_tables, error_log, order_merges, reports, upload_queue, weather
+from tillgate.jobs import daily, derived_tables, error_log, order_facts, order_merges, reports, upload_queue, weather
 from tillgate.jobs.generated_contacts import publish_generated_contacts
 from tillgate.jobs.loading import ingest_folder
 from tillgate.plans import merges
@@ -52,18 +53,73 @@ def test_weather_is_appended_once_and_the_rest_is_reported(store, tmp_path):
 
     stamp = (instant(NOON), date(2018, 3, 4))
     readings = [(number, 1.0, 2.5, 20.5, None, *stamp, PAYLOAD) for number in (1, 2, 6)]
-    assert_rows(store.read("weather_data"), [*readings, (3, None, None, None, None, *stamp, "{}")])
+    assert_rows(store.read("weather_data").drop("line_digest"), [*readings, (3, None, None, None, None, *stamp, "{}")])
     assert_rows(
-        store.read("weather_rejects").drop("received_at"),
+        store.read("weather_rejects").drop("received_at", "line_digest"),
         [(4, 500, "error_status"), (5, 200, "not_a_json_object"), (None, None, "unreadable_envelope")],
     )
 
 
+def test_no_response_is_lost_or_stored_twice(store, tmp_path, default_settings):
+    repeated_keys = '{"latitude":1,"current":{"time":"a","time":"b","temperature_2m":1,"temperature_2m":2}}'
+    deliveries = [
+        [(1, 200, repeated_keys), (2, 200, PAYLOAD), (2, 200, PAYLOAD), (None, 200, PAYLOAD)],
+        [(2, 200, PAYLOAD), (None, 200, PAYLOAD), (None, 200, "{}"), (None, 503, None)],
+    ]
+    for number, responses in enumerate(deliveries):
+        folder = land_responses(tmp_path / "landing" / f"{number}.json", responses)
+        (tmp_path / "landing" / f"junk{number}.json").write_text(f"no envelope {number}")
+        weather.ingest_landed_responses(store, folder)
+    readings = store.read("weather_data").select("response_id", "temperature_2m")
+    assert_rows(readings, [(1, 2.0), (2, 20.5), (None, 20.5), (None, None)])
+    assert_rows(store.read("weather_rejects").select("reason"), [("error_status",), *[("unreadable_envelope",)] * 2])
+
+
+def test_a_file_is_opened_once_and_the_stream_repeats_nothing_of_the_batch_job(spark, store, tmp_path):
+    folder = land_responses(tmp_path / "landing" / "1.json", [(1, 200, PAYLOAD)])
+    weather.append_responses(store, read_responses(spark, folder))
+    weather.stream_weather_log(store, folder).awaitTermination()
+    land_responses(tmp_path / "landing" / "1.json", [(7, 200, PAYLOAD)])
+    land_responses(tmp_path / "landing" / "2.json", [(2, 200, PAYLOAD)])
+    weather.ingest_landed_responses(store, folder)
+    assert_rows(store.read("weather_data").select("response_id"), [(1,), (2,)])
+    assert all("/ingest_date=2018-03-04/" in file for file in store.read("weather_data").inputFiles())
+
+
+def test_a_feed_refresh_changes_only_the_weather_mart_and_only_for_new_responses(loaded, tmp_path):
+    reports.refresh_marts(loaded)
+    kpis = loaded.snapshot().entry("mart_kpis")
+    for first, received_at in ((0, NOON), (20, "2016-07-01 00:00:00")):
+        responses = [(number, 200, PAYLOAD) for number in range(first, first + 12)]
+        folder = land_responses(tmp_path / "landing" / f"{first}.json", responses, received_at)
+        weather.refresh_feed(loaded, folder)
+    refreshed = loaded.snapshot()
+    weather.refresh_feed(loaded, folder)
+
+    assert loaded.snapshot() == refreshed and refreshed.entry("mart_kpis") == kpis
+    mart = loaded.read("mart_recent_readings").select("position", "response_id", "raw_json")
+    assert_rows(mart, [(position, 12 - position, PAYLOAD) for position in range(1, 11)])
+
+
+def test_order_facts_and_what_is_set_aside_add_up_to_the_dumps(store, dumps):
+    first, again = (order_facts.publish_order_facts(store, **dumps.shop()) for _ in range(2))
+    assert first == again and first["order_facts"] + first["orders_set_aside"] == dumps.distinct("orders").count()
+
+    def total(rows, amount):
+        return rows.agg(F.sum(amount)).first()[0]
+
+    for name, amount, published in (("items", "price", "goods"), ("payments", "payment_value", "paid")):
+        set_aside = store.read(f"{name}_set_aside")
+        assert {row.reason for row in set_aside.collect()} == {"null_id", "unknown_order"}
+        expected = total(dumps.distinct(name), amount)
+        assert total(store.read("order_facts"), published) + total(set_aside, amount) == expected
+
+
 def test_a_replay_replaces_the_hourly_table_and_leaves_the_log(store, tmp_path):
     weather.ingest_landed_responses(store, land_responses(tmp_path / "landing" / "1.json", [(1, 200, PAYLOAD)]))
-    log_paths = store.snapshot().paths("weather_data")
+    log = store.snapshot().entry("weather_data")
     assert [weather.replay_hourly_series(store) for _ in range(2)] == [1, 1]
-    assert (store.read("weather_hourly").count(), store.snapshot().paths("weather_data")) == (1, log_paths)
+    assert (store.read("weather_hourly").count(), store.snapshot().entry("weather_data")) == (1, log)
 
 
 def test_the_error_log_keeps_each_failed_attempt_once_under_a_lasting_id(store, dumps):
@@ -85,9 +141,10 @@ def test_the_error_log_keeps_each_failed_attempt_once_under_a_lasting_id(store,
 def test_the_quality_report_finds_exactly_the_planted_defects(loaded, tmp_path):
     generated = publish_generated_contacts(loaded)
     broken = generated.rows.where(~F.col("email").contains("@")).count()
-    reports.write_quality_report(loaded, tmp_path / "quality.csv")
+    reports.write_quality_report(loaded, tmp_path / "quality.csv", "generated_contacts")
 
-    assert generated.report.outcomes["contacts"].rows_kept == 1_010
+    assert "contacts" not in loaded.snapshot()
+    assert generated.report.outcomes["generated_contacts"].rows_kept == 1_010
     assert (tmp_path / "quality.csv").read_text().splitlines() == [
         "dataset,total_rows,duplicate_rows,invalid_emails,null_states",
         f"contacts,1010,10,{broken},",
@@ -99,16 +156,23 @@ def test_generated_contacts_that_fail_the_gate_replace_nothing(store):
     publish_generated_contacts(store, 30)
     harsh = ModelGate(lambda prompt: f'{{"quality_score_1_to_10": {2 if "20 rows" in prompt else 9}}}', sample_size=20)
     assert not publish_generated_contacts(store, 500, gate=harsh).report.published
-    assert store.read("contacts").count() == 40
+    assert store.read("generated_contacts").count() == 40
 
 
 def test_the_quality_report_skips_a_table_that_cannot_be_read(loaded, tmp_path, caplog):
     publish_generated_contacts(loaded, 5)
-    for file in loaded.read("contacts").inputFiles():
+    for file in loaded.read("generated_contacts").inputFiles():
         # Damage made up for the test.
         Path(unquote(urlparse(file).path)).write_text("not Parquet")
-    assert_rows(reports.write_quality_report(loaded, tmp_path / "quality.csv"), [("customers", 10, 0, None, 0)])
-    assert "leaves out contacts" in caplog.text
+    assert_rows(reports.write_quality_report(loaded, contacts="generated_contacts"), [("customers", 10, 0, None, 0)])
+    assert "leaves out generated_contacts" in caplog.text
+
+
+def test_a_failed_stage_does_not_pass_for_an_unreadable_table(loaded, monkeypatch):
+    monkeypatch.setattr(reports, "quality_summary", lambda dataset, rows: rows.select(F.raise_error("stage lost")))
+    with pytest.raises(PySparkException, match="stage lost"):
+        reports.write_quality_report(loaded)
+    assert "quality_report" not in loaded.snapshot()
 
 
 def test_without_a_store_no_report_is_written(store, tmp_path, caplog):
@@ -122,8 +186,9 @@ def test_without_a_store_no_report_is_written(store, tmp_path, caplog):
 def test_the_summary_replaces_an_earlier_export_but_never_a_folder(loaded, tmp_path):
     export = tmp_path / "summary.csv"
     export.write_text("an earlier and much longer export\n" * 10)
+    loaded.replace({"payments": loaded.read("payments").withColumn("payment_value", F.lit(money("1211909.91")))})
     assert reports.write_summary_report(loaded, export)
-    assert export.read_text() == "customer_state,total_orders,total_revenue\nAA,10,100.0\n"
+    assert export.read_text() == "customer_state,total_orders,total_revenue\nAA,10,12119099.10\n"
     with pytest.raises(IsADirectoryError):
         reports.write_summary_report(loaded, tmp_path / "shop")
 
@@ -234,7 +299,7 @@ def test_a_failed_task_is_logged_stops_only_the_report_and_can_be_made_up(spark,
     assert "customers" not in store.snapshot() and "quality_report" not in store.snapshot()
 
     assert set(daily.run_day(store, RUN_DATE, sources).values()) == {"success"}
-    assert [store.read(name).count() for name in ("orders", "weather_data", "contacts")] == [10, 1, 1_010]
+    assert [store.read(name).count() for name in ("orders", "weather_data", "generated_contacts")] == [10, 1, 1_010]
     assert len(Path(store.root, "reports", "quality_report.csv").read_text().splitlines()) == 3
     assert_rows(
         store.read(error_log.ERROR_LOG).drop("id"),

@@ -10,13 +10,14 @@ from py4j.protocol import Py4JJavaError
 
 from tests.odd_dumps import BYTE_ORDER_MARK
 from tests.shop_files import NOON, sound_records, with_bad_keys, write_shop
-from tests.support import assert_rows, money, rows_of
+from tests.support import assert_rows, data_dir, executed_plan, money, rows_of
 from tillgate.datasets import PAYMENTS, PURCHASED, SHOP_DATASETS
-from tillgate.jobs.loading import LoadRefusedError, ingest_folder, ingest_upload
+from tillgate.jobs.loading import LoadRefusedError, ingest_folder, ingest_upload, load_undeclared
+from tillgate.plans.loads import job_model_gated_ingest
 from tillgate.quality.gates import ModelGate, RuleGate
 from tillgate.quality.rules import standard_rules
 from tillgate.quality.verdicts import STRICT
-from tillgate.session import small_frame
+from tillgate.session import scoped_conf, small_frame
 from tillgate.sources import csv_files
 from tillgate.sources.store import Store
 
@@ -28,16 +29,48 @@ def sizes(store):
     return [store.read(name).count() for name in SHOP_DATASETS]
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_columns_bind_by_name_and_extra_ones_stay_text(spark, tmp_path, multiline):
+@pytest.fixture(params=["128m", "32b"])
+def split_size(request, spark):
+    """Files that fit one task, and files that are worth splitting."""
+    with scoped_conf(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
+        yield
+
+
+def test_columns_bind_by_name_and_extra_ones_stay_text(spark, tmp_path, split_size):
     path = tmp_path / "payments.csv"
     lines = ["payment_value,zip.code,payment_sequential", '1.005,01001,3.0', 'junk,"NA",3.5', "", '" 2 "," a,""b"" "']
     path.write_bytes((BYTE_ORDER_MARK + "\r\n".join(lines)).encode())
-    rows = csv_files.read_csv(spark, path, PAYMENTS, multiline=multiline)
+    rows = csv_files.read_csv(spark, path, PAYMENTS)
     assert rows.dtypes == [("payment_value", "decimal(18,2)"), ("zip.code", "string"), ("payment_sequential", "bigint")]
     assert rows_of(rows) == [(money("1.01"), "01001", 3), (None, None, None), (money(2), ' a,"b" ', None)]
 
 
+@pytest.mark.parametrize(("city", "is_split"), [('Vila "Nova", Sul', True), ("two\nlines", False), ("a\rb", False)])
+def test_one_large_file_is_read_exactly_and_worked_on_by_many_tasks(spark, tmp_path, city, is_split):
+    records = [(str(number), city if number == 2500 else "Alto") for number in range(5000)]
+    folder = write_shop(tmp_path / "in", customers=[("id", "city"), *records])
+    with scoped_conf(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        rows = csv_files.read_csv(spark, f"{folder}/customers.csv")
+        assert_rows(rows, records)
+        assert rows.rdd.getNumPartitions() > 5 and ("Exchange" not in executed_plan(rows)) == is_split
+
+
+def test_of_a_repeated_header_the_first_counts(spark, tmp_path, split_size):
+    (tmp_path / "t.csv").write_text("order_id,line1,order_id,ORDER_ID,\na,b,c,d,e\nf,g,h,i,j\n")
+    rows = csv_files.read_csv(spark, tmp_path / "t.csv", PAYMENTS)
+    assert rows.columns == ["order_id", "line1", "ORDER_ID_4", "column_5"]
+    assert_rows(rows, [("a", "b", "d", "e"), ("f", "g", "i", "j")])
+
+
+def test_an_undeclared_load_replaces_columns_and_types_but_no_other_table(store, tmp_path):
+    (tmp_path / "old.csv").write_text("word\nx\n")
+    (tmp_path / "new.csv").write_text("stars,big.id\n5,99999999999999999999\n05,99999999999999999999\n")
+    load_undeclared(store, {"reviews": tmp_path / "old.csv", "other": tmp_path / "old.csv"})
+    assert load_undeclared(store, {"reviews": tmp_path / "new.csv"}) == {"reviews": 1}
+    assert store.read("reviews").dtypes == [("stars", "bigint"), ("big.id", "double")]
+    assert_rows(store.read("other"), [("x",)])
+
+
 def test_types_of_an_undeclared_table_are_inferred_from_all_its_values(spark, tmp_path):
     (tmp_path / "t.csv").write_text("whole,part.x,flag,word,void\n" + "007,1,TRUE,1,\n" * 2_000 + "NA,-0.5,false,x,\n")
     rows = csv_files.with_inferred_types(csv_files.read_csv(spark, tmp_path / "t.csv"))
@@ -159,3 +192,11 @@ def test_without_a_model_a_scheduled_load_goes_ahead_and_an_upload_does_not(stor
     folder = write_shop(tmp_path / "in")
     assert not ingest_upload(store, csv_files.bundle_paths(folder), ModelGate(None, STRICT)).published
     assert ingest_folder(store, folder, ModelGate(None)).published
+
+
+@pytest.mark.parametrize(
+    ("scorer", "outcome"), [(None, ("skipped", False)), (lambda _: '{"quality_score_1_to_10": 7}', ("scored", True))]
+)
+def test_a_load_that_needs_a_model_publishes_only_with_one(spark, scorer, outcome):
+    report = job_model_gated_ingest(spark, data_dir("sf0.001"), scorer)
+    assert_rows(report.select("verdict", "published"), [outcome] * 4)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 from types import SimpleNamespace
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows
 from tillgate.jobs.upkeep import compact, unused_folders
-from tillgate.session import run_together, scratch_dir, shared_dir, small_frame
+from tillgate.session import run_together, scratch_dir, scratch_tables, shared_dir, small_frame
 from tillgate.sources.store import ConcurrentChangeError, MissingTableError, Store
 
 
@@ -65,18 +66,39 @@ def test_appending_known_keys_makes_no_new_version(store, table):
     assert (store.snapshot().version, store.read("log").count()) == (1, 2)
 
 
-def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(store, table):
-    with store.transaction() as change:
-        untouched = change.append("t", table(("a", 1), (None, 1))).read().inputFiles()
-    with store.transaction() as change:
-        change.append("t", table(("b", 1), ("b", 2), ("c", 1), (None, 2)))
-    for value, displaced in ((8, [("b", 1), ("b", 2)]), (9, [("b", 8), ("d", 8)])):
+def test_an_upsert_writes_only_its_own_rows_and_compacting_folds_them_in(spark, store, table):
+    store.replace({"t": table(("a", 1), (None, 1), ("b", 1), ("b", 2), ("c", 1), (None, 2))})
+    for rows in (table(("b", 8), ("d", 8)), table(), table(("b", 9), ("c", None))):
+        with store.transaction() as change:
+            change.upsert("t", rows, ["key"])
+
+    expected = [("a", 1), (None, 1), (None, 2), ("b", 9), ("c", None), ("d", 8)]
+    assert_rows(store.read("t"), expected)
+    assert spark.read.parquet(store.data_path("t"), recursiveFileLookup=True).count() == 6 + 4
+    assert store.snapshot().row_count("t") == compact(store, "t") == 6
+    assert_rows(store.read("t"), expected)
+    assert len(store.read("t").inputFiles()) == 1
+
+
+def test_a_log_is_partitioned_by_day_across_appends_and_compaction(spark, store):
+    rows = [(date(2018, 3, 4), 1), (date(2018, 3, 5), 2), (None, 3)]
+    for _ in range(2):
         with store.transaction() as change:
-            assert_rows(change.upsert("t", table(("b", value), ("d", value)), ["key"]).displaced, displaced)
+            change.append("log", small_frame(spark, rows, "ingest_date date, value int"))
+    for files_per_day in (2, 1):
+        assert_rows(store.read("log"), rows * 2)
+        assert sum("/ingest_date=2018-03-04/" in file for file in store.read("log").inputFiles()) == files_per_day
+        compact(store, "log")
+
 
-    assert_rows(store.read("t"), [("a", 1), (None, 1), (None, 2), ("b", 9), ("c", 1), ("d", 9)])
-    assert store.snapshot().row_count("t") == 6
-    assert set(untouched) < set(store.read("t").inputFiles())
+def test_sql_neither_sees_nor_disturbs_the_views_of_its_caller(spark, table):
+    caller = spark.newSession()
+    caller.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    caller.range(3).createTempView("t")
+    store = Store.scratch(caller)
+    store.replace({"t": table(("x", 1))})
+    assert_rows(store.sql("SELECT value, current_timezone() FROM t"), [(1, "Asia/Tokyo")])
+    assert caller.table("t").count() == 3
 
 
 def test_writers_of_different_tables_all_get_through(spark, store, table):
@@ -128,6 +150,13 @@ def test_compaction_keeps_the_rows_and_frees_the_old_folders(store, table):
     assert (len(unused_folders(store)), unused_folders(store, keep_versions=2)) == (3, [])
 
 
+def test_scratch_tables_end_with_their_block(spark, store):
+    with scratch_tables(spark) as save:
+        (file,) = save(spark.range(1, numPartitions=1)).inputFiles()
+        assert store.files.exists(file)
+    assert not store.files.exists(file)
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch_dir(spark, "a").startswith(spark.conf.get("spark.checkpoint.dir", shared_dir(spark)))
     assert scratch_dir(spark, "a") != scratch_dir(spark, "a")

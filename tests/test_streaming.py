@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import itertools
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.shop_files import NOON, PAYLOAD, land_responses, sound_records, with_bad_keys
 from tests.support import assert_matches_sql, assert_rows, instant, money
 from tillgate.datasets import ORDER_UPDATE_SCHEMA, ORDERS, PAYMENTS
+from tillgate.jobs.weather import stream_weather_log
 from tillgate.plans import streams
 from tillgate.session import small_frame
 from tillgate.sources.dumps import Dumps
@@ -19,7 +22,7 @@ from tillgate.streaming import orders, revenue, runner, uploads, weather
 from tillgate.streaming.backfill import land_in_deliveries
 
 STREAMS = {
-    "weather_data": (weather.stream_weather_log, "weather_responses", streams.STREAM_FEED_INGEST_SQL),
+    "weather_data": (stream_weather_log, "weather_responses", streams.STREAM_FEED_INGEST_SQL),
     "weather_daily": (weather.stream_daily_weather, "weather_responses", streams.STREAM_WEATHER_WINDOWS_SQL),
     "order_rows": (orders.stream_distinct_orders, "order_updates", streams.STREAM_DEDUP_UPDATES_SQL),
     "order_status_counts": (orders.stream_status_counts, "order_updates", streams.STREAM_ORDER_STATUS_COUNTS_SQL),
@@ -70,7 +73,7 @@ def test_a_crash_on_either_side_of_publishing_changes_nothing(spark, store, odd_
     finished = store.snapshot()
     stream(store, landing).awaitTermination()
     assert store.snapshot() == finished
-    assert_matches_sql(store.read(table), statement, odd_dir)
+    assert_matches_sql(store.read(table).drop("line_digest"), statement, odd_dir)
 
 
 def test_a_response_that_is_years_late_counts_in_its_own_day(store, tmp_path):
@@ -118,6 +121,38 @@ def test_either_side_of_revenue_may_wait_for_the_other_across_restarts(store, la
 
     deliver([("a", "delivered"), ("b", "shipped")], [("a", 2, None)])().awaitTermination()
     assert_rows(store.read("monthly_revenue"), [("2018-03", 5, money("5.20"))])
+    assert list(store.snapshot().tables) == ["monthly_revenue"]
+
+
+def test_copies_are_recognised_after_a_restart_with_an_earlier_clock(store, land, monkeypatch):
+    rows = [(n, 1, instant(NOON), *record) for n, record in enumerate(sound_records("orders")[1:])]
+    for clock in ("2030-01-01", "2020-01-01"):
+        monkeypatch.setattr(F, "current_timestamp", partial(F.lit, instant(clock)))
+        orders.stream_distinct_orders(store, land("updates", rows, ORDER_UPDATE_SCHEMA)).awaitTermination()
+    assert store.read("order_rows").count() == 10
+
+
+def test_the_copies_of_a_hot_row_are_thinned_out_under_several_salts(store, land):
+    for _ in range(6):
+        folder = land("updates", [(1, 1, instant(NOON), *sound_records("orders")[1])] * 50, ORDER_UPDATE_SCHEMA)
+    query = orders.stream_distinct_orders(store, folder)
+    query.awaitTermination()
+    unsalted, salted = (state.numRowsTotal for state in query.recentProgress[0].stateOperators)
+    assert unsalted == store.read("order_rows").count() == 1 < salted
+
+
+def test_a_backlog_is_gated_in_bounded_steps_that_never_cut_a_batch(spark, store, tmp_path):
+    for number, bad_rows in ((1, 3), (2, 4)):
+        records = with_bad_keys("orders", bad_rows)[1:]
+        rows = [(number * 100 + n, number, instant(NOON), *record) for n, record in enumerate(records)]
+        small_frame(spark, rows, ORDER_UPDATE_SCHEMA).repartition(2).write.parquet(f"{tmp_path}/in 1%/day={number}")
+    query = orders.stream_gated_batches(store, tmp_path / "in 1%", runner.Pace(max_bytes=1))
+    query.awaitTermination()
+
+    assert len(query.recentProgress) == 4
+    assert_rows(store.read("updates_published").groupBy("batch_id").count(), [(1, 10)])
+    assert_rows(store.read("updates_quarantine").groupBy("batch_id").count(), [(2, 10)])
+    assert store.read("pipeline_errors").count() == 1
 
 
 def test_a_bad_batch_is_quarantined_and_logged_once_while_good_ones_go_on(store, land, crash):
@@ -140,8 +175,8 @@ def test_a_bad_batch_is_quarantined_and_logged_once_while_good_ones_go_on(store,
 
 def test_a_stream_that_has_lost_its_checkpoint_refuses_to_go_on(store, tmp_path, monkeypatch):
     folder = land_responses(tmp_path / "landing" / "1.json", [(1, 200, PAYLOAD)])
-    weather.stream_weather_log(store, folder).awaitTermination()
+    stream_weather_log(store, folder).awaitTermination()
     monkeypatch.setattr(runner, "checkpoint_path", lambda store, name: str(tmp_path / "elsewhere"))
     with pytest.raises(StreamingQueryException, match="lost its checkpoint"):
-        weather.stream_weather_log(store, folder).awaitTermination()
+        stream_weather_log(store, folder).awaitTermination()
     assert store.read("weather_data").count() == 1

@@ -43,6 +43,14 @@ def paid_per_order(payments: DataFrame) -> DataFrame:
     return payments.groupBy("order_id").agg(F.count("*").alias("payments"), F.sum("payment_value").alias("paid"))
 
 
+def mean_payments(payments: DataFrame) -> DataFrame:
+    """What was paid for each order, and the mean of its payments that have a value, both in whole cents."""
+    paid = F.sum("payment_value")
+    mean = F.try_divide(paid, F.count("payment_value"))
+    per_order = payments.dropna(subset="order_id").groupBy("order_id")
+    return per_order.agg(round_money(paid).alias("paid"), round_money(mean).alias("mean_payment"))
+
+
 def accounts_per_state(customers: DataFrame) -> DataFrame:
     """For each ``customer_id`` and ``customer_state``, its number of rows, ``accounts``."""
     return customers.groupBy("customer_id", "customer_state").agg(F.count("*").alias("accounts"))
@@ -195,22 +203,7 @@ def top_sellers_per_state(
     customers: DataFrame, orders: DataFrame, items: DataFrame, limit: int = TOP_LIST
 ) -> DataFrame:
     """The sellers of highest delivered revenue in each state, with their share of that state."""
-    delivered = with_status(orders).select("order_id", "customer_id")
-    order_states = (
-        lookup(delivered, accounts_per_state(customers), "customer_id")
-        .groupBy("order_id", "customer_state")
-        .agg(F.sum("accounts").alias("weight"))
-    )
-    order_sellers = (
-        items.dropna(subset=["order_id", "seller_id", "price"])
-        .groupBy("order_id", "seller_id")
-        .agg(F.count("*").alias("items_sold"), F.sum("price").alias("revenue"))
-    )
-    sellers = (
-        lookup(order_sellers, order_states, "order_id")
-        .groupBy("customer_state", "seller_id")
-        .agg(*(F.sum(F.col(name) * F.col("weight")).alias(name) for name in ("items_sold", "revenue")))
-    )
+    sellers = _seller_revenue_by_state(customers, with_status(orders), items)
     best = top_per_group(sellers, ["customer_state"], [F.desc("revenue"), "seller_id"], limit)
     totals = sellers.groupBy("customer_state").agg(F.sum("revenue").alias("state_revenue"))
     return lookup(best, totals, "customer_state", nulls_match=True).select(
@@ -225,3 +218,37 @@ def top_sellers_per_state(
 
 def _with_payments_and_state(orders: DataFrame, customers: DataFrame, payments: DataFrame) -> DataFrame:
     return lookup(lookup(orders, accounts_per_state(customers), "customer_id"), paid_per_order(payments), "order_id")
+
+
+def _seller_revenue_by_state(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+    """An account in several states is summed per seller first, so that its orders are not repeated for each."""
+
+    def weighted_sums(weight: Column) -> list[Column]:
+        return [F.sum(F.col(name) * weight).alias(name) for name in ("items_sold", "revenue")]
+
+    accounts, has_one_state = accounts_per_state(customers), F.count("*") == 1
+    homes = accounts.groupBy("customer_id").agg(
+        F.when(has_one_state, F.min("customer_state")).alias("only_state"),
+        F.when(~has_one_state, F.col("customer_id")).alias("spread_account"),
+        F.when(has_one_state, F.sum("accounts")).otherwise(1).alias("weight"),
+    )
+    order_homes = (
+        lookup(orders.select("order_id", "customer_id"), homes, "customer_id")
+        .groupBy("order_id", "only_state", "spread_account")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    order_sellers = (
+        items.dropna(subset=["order_id", "seller_id", "price"])
+        .groupBy("order_id", "seller_id")
+        .agg(F.count("*").alias("items_sold"), F.sum("price").alias("revenue"))
+    )
+    sold = (
+        lookup(order_sellers, order_homes, "order_id")
+        .groupBy("only_state", F.col("spread_account").alias("customer_id"), "seller_id")
+        .agg(*weighted_sums(F.col("weight")))
+    )
+    return (
+        lookup(sold, accounts, "customer_id", "left")
+        .groupBy(F.coalesce("only_state", "customer_state").alias("customer_state"), "seller_id")
+        .agg(*weighted_sums(F.coalesce("accounts", F.lit(1))))
+    )

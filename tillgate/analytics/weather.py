@@ -12,16 +12,16 @@ from tillgate.functions.numbers import ratio
 from tillgate.functions.times import SECONDS_PER_HOUR, shop_time, utc_date, utc_instant, utc_period
 from tillgate.operators.joins import asof_join, lookup
 from tillgate.operators.ranking import newest_per_key, top
-from tillgate.session import materialize
-from tillgate.sources.responses import CURRENT_MEASURES, LOCATION, with_document
+from tillgate.session import materialize, write_pass
+from tillgate.sources.responses import CURRENT_MEASURES, LOCATION, temperatures_of, with_document
 
 _MICROS_PER_SECOND = 1_000_000
 _NEWEST = ("ingested_at", "response_id")
 
 
 def recent_readings(readings: DataFrame, limit: int = 10) -> DataFrame:
-    """The newest readings of all locations with their ``position``, without raw payloads."""
-    return top(readings.drop("raw_json"), [F.desc(name) for name in _NEWEST], limit)
+    """The newest readings of all locations with their ``position``."""
+    return top(readings, [F.desc(name) for name in _NEWEST], limit)
 
 
 def latest_readings(readings: DataFrame) -> DataFrame:
@@ -87,24 +87,26 @@ def payload_schema_drift(payloads: DataFrame) -> DataFrame:
     )
 
 
-def forecast_accuracy(readings: DataFrame, hourly: DataFrame) -> DataFrame:
+def forecast_accuracy(payloads: DataFrame) -> DataFrame:
     """The error of hourly temperature forecasts against the mean reading in that hour, by hours of lead."""
+    readings = write_pass(temperatures_of(payloads))
     received_hour = utc_period(F.col("ingested_at"), SECONDS_PER_HOUR)
     observations = (
         readings.groupBy(*LOCATION, received_hour.alias("hour")).agg(F.avg("temperature_2m").alias("observed")).dropna()
     )
-    target_hour = utc_period(utc_instant(F.col("forecast_time")), SECONDS_PER_HOUR)
+    target_hour = utc_period(utc_instant(F.col("time")), SECONDS_PER_HOUR)
     forecasts = (
-        hourly.where(F.minute("forecast_time") == 0)
+        readings.select(*LOCATION, "ingested_at", F.inline("forecasts"))
+        .where(F.minute("time") == 0)
         .select(
             *LOCATION,
-            "temperature_2m",
+            "temperature",
             target_hour.alias("hour"),
             (target_hour - received_hour).cast("int").alias("lead_hours"),
         )
-        .where((F.col("lead_hours") >= 1) & F.col("temperature_2m").isNotNull())
+        .where((F.col("lead_hours") >= 1) & F.col("temperature").isNotNull())
     )
-    error = F.col("temperature_2m") - F.col("observed")
+    error = F.col("temperature") - F.col("observed")
     return (
         lookup(forecasts, observations, [*LOCATION, "hour"])
         .groupBy("lead_hours")

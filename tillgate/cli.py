@@ -13,13 +13,21 @@ from functools import partial
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tillgate.datasets import CONTACTS, ORDER_UPDATE_SCHEMA, SHOP_DATASETS, TASK_RUN_SCHEMA, UPLOAD_SCHEMA
+from tillgate.datasets import (
+    CONTACTS,
+    ORDER_UPDATE_SCHEMA,
+    SCORER_REPLY_SCHEMA,
+    SHOP_DATASETS,
+    TASK_RUN_SCHEMA,
+    UPLOAD_SCHEMA,
+)
 from tillgate.jobs import (
     daily,
     derived_tables,
     error_log,
     generated_contacts,
     loading,
+    order_facts,
     order_merges,
     reports,
     upkeep,
@@ -33,18 +41,17 @@ from tillgate.quality.scorers import HostedModel
 from tillgate.quality.scoring import SAMPLE_SIZE
 from tillgate.session import build_session
 from tillgate.sources import csv_files
-from tillgate.sources.responses import read_responses
 from tillgate.sources.store import MissingTableError, Store
 from tillgate.streaming.orders import stream_distinct_orders, stream_gated_batches, stream_status_counts
 from tillgate.streaming.revenue import stream_monthly_revenue
 from tillgate.streaming.runner import Pace
 from tillgate.streaming.uploads import stream_upload_progress
-from tillgate.streaming.weather import stream_daily_weather, stream_weather_log
+from tillgate.streaming.weather import stream_daily_weather
 
 log = logging.getLogger("tillgate")
 
 _STREAMS = {
-    "weather-log": stream_weather_log,
+    "weather-log": weather.stream_weather_log,
     "daily-weather": stream_daily_weather,
     "distinct-orders": stream_distinct_orders,
     "status-counts": stream_status_counts,
@@ -69,17 +76,22 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _load(args: Namespace) -> None:
     """Load a folder of shop CSV dumps through the gate. A failure goes to the error log."""
-    options = {"file_names": dict(args.file), "time_formats": args.time_format, "multiline": args.multiline}
+    options = {"file_names": dict(args.file), "time_formats": args.time_format}
     with error_log.logging_failure(args.store, "command_line", datetime.now(UTC).date(), "load"):
         report = loading.ingest_folder(args.store, args.folder, _gate(args), **options)
     report.summary(args.spark).show(truncate=False)
 
 
+def _load_undeclared(args: Namespace) -> None:
+    """Replace tables of any name with CSV files, inferring each column's type."""
+    loading.load_undeclared(args.store, dict(args.tables))
+
+
 def _upload(args: Namespace) -> None:
     """Check four uploaded CSV files, report on each and load all or none."""
     paths = {name: getattr(args, name) for name in SHOP_DATASETS}
     gate = _gate(args, verdicts.STRICT)
-    report = loading.ingest_upload(args.store, paths, gate, time_formats=args.time_format, multiline=args.multiline)
+    report = loading.ingest_upload(args.store, paths, gate, time_formats=args.time_format)
     report.summary(args.spark).show(truncate=False)
     report.raise_if_refused()
 
@@ -89,25 +101,43 @@ def _upload_queue(args: Namespace) -> None:
     _present(upload_queue.process_upload_queue(args.store, _parquet(args, args.files, UPLOAD_SCHEMA)), args)
 
 
+def _audit_gate(args: Namespace) -> None:
+    """Compare a model's recorded scores of uploaded files with a check of each whole file."""
+    files, replies = _parquet(args, args.files, UPLOAD_SCHEMA), _parquet(args, args.replies, SCORER_REPLY_SCHEMA)
+    _present(upload_queue.audit_gate(args.store, files, replies), args)
+
+
+def _order_facts(args: Namespace) -> None:
+    """Publish one row per order from a folder of shop CSV dumps, and set aside conflicts and orphans."""
+    paths = csv_files.bundle_paths(args.folder, dict(args.file))
+    tables = {name: csv_files.read_csv(args.spark, path, SHOP_DATASETS[name]) for name, path in paths.items()}
+    order_facts.publish_order_facts(args.store, **tables)
+
+
 def _weather(args: Namespace) -> None:
     """Append the new responses in a landing folder to the weather log."""
     weather.ingest_landed_responses(args.store, args.folder)
 
 
+def _refresh_feed(args: Namespace) -> None:
+    """Append the new responses in a landing folder, and refresh the mart of the newest readings."""
+    weather.refresh_feed(args.store, args.folder)
+
+
 def _replay_weather(args: Namespace) -> None:
     """Rebuild the hourly weather table from the log's raw payloads."""
     weather.replay_hourly_series(args.store)
 
 
 def _generate_contacts(args: Namespace) -> None:
-    """Store invented contacts with planted defects."""
+    """Store invented contacts with planted defects, in a table of their own."""
     gate = _gate(args, sample_size=generated_contacts.JUDGED_ROWS)
     generated_contacts.publish_generated_contacts(args.store, args.count, args.seed, gate).report.raise_if_refused()
 
 
 def _quality_report(args: Namespace) -> None:
     """Compare the stored contacts and customers, and export that report."""
-    if (report := reports.write_quality_report(args.store, args.path)) is not None:
+    if (report := reports.write_quality_report(args.store, args.path, args.contacts)) is not None:
         report.show(truncate=False)
 
 
@@ -124,8 +154,8 @@ def _refresh_marts(args: Namespace) -> None:
 def _daily(args: Namespace) -> int:
     """Load shop, weather and contacts, then write the quality report."""
     sources = daily.DailySources(
-        shop=partial(csv_files.read_folder, args.spark, args.shop, dict(args.file), multiline=args.multiline),
-        weather=partial(read_responses, args.spark, args.weather),
+        shop=partial(csv_files.read_folder, args.spark, args.shop, dict(args.file)),
+        weather=args.weather,
         contacts=partial(csv_files.read_csv, args.spark, args.contacts, CONTACTS) if args.contacts else None,
     )
     states = daily.run_day(
@@ -155,7 +185,9 @@ def _merge_updates(args: Namespace) -> None:
 def _score_updates(args: Namespace) -> None:
     """Have the configured language model score every chunk of every export batch."""
     model = HostedModel.configured_in(args.spark)
-    chunks = derived_tables.score_update_chunks(args.store, _updates(args), model, as_prompt=True)
+    chunks = derived_tables.score_update_chunks(
+        args.store, _updates(args), model, as_prompt=True, calls_per_task=args.calls_per_task
+    )
     _present(verdicts.combine_chunks(chunks, ["batch_id"]), args)
 
 
@@ -193,12 +225,13 @@ def _sql(args: Namespace) -> None:
 
 def _tables(args: Namespace) -> None:
     """List the stored tables and their rows."""
-    for name, table in sorted(args.store.snapshot().tables.items()):
-        print(f"{name}\t{table['rows']}")
+    stored = Store(args.spark, args.root).snapshot()
+    for name in sorted(stored.tables):
+        print(f"{name}\t{stored.row_count(name)}")
 
 
 def _compact(args: Namespace) -> None:
-    """Rewrite a table into evenly sized files."""
+    """Rewrite a table into evenly sized files, folding in its upserts."""
     upkeep.compact(args.store, args.table)
 
 
@@ -248,6 +281,13 @@ def _file_name(text: str) -> tuple[str, str]:
     return dataset, name
 
 
+def _table_path(text: str) -> tuple[str, str]:
+    table, _, path = text.partition("=")
+    if not table or not path:
+        raise argparse.ArgumentTypeError("expected TABLE=CSV")
+    return table, path
+
+
 def _parser() -> argparse.ArgumentParser:
     store, gate, csv, names, updates, pace, result = (argparse.ArgumentParser(add_help=False) for _ in range(7))
     store.add_argument("--store", dest="root", required=True, help="the store's root folder")
@@ -255,9 +295,6 @@ def _parser() -> argparse.ArgumentParser:
     gate.add_argument("--gate", choices=["rules", "basic", "model"], default="rules", help="default: rules")
     gate.add_argument("--states", help="Parquet table of valid state codes; default: any two capitals")
     csv.add_argument("--time-format", action="append", default=[], help="also read times of this pattern")
-    csv.add_argument(
-        "--single-line", dest="multiline", action="store_false", help="no field has a line break: split large files"
-    )
     names.add_argument("--file", action="append", default=[], type=_file_name, metavar="DATASET=FILE")
     updates.add_argument("updates", help="Parquet table of order exports")
     pace.add_argument("--every", help="keep running at this interval, such as '1 minute'; default: catch up, stop")
@@ -275,16 +312,24 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command(_load, store, gate, csv, names).add_argument("folder")
+    command(_load_undeclared, store).add_argument("tables", nargs="+", type=_table_path, metavar="TABLE=CSV")
     upload = command(_upload, store, gate, csv)
     for dataset in SHOP_DATASETS:
         upload.add_argument(f"--{dataset}", required=True, metavar="CSV")
     command(_upload_queue, store, result).add_argument("files")
+    audit = command(_audit_gate, store, result)
+    audit.add_argument("files", help="Parquet table of uploaded files")
+    audit.add_argument("replies", help="Parquet table of the scorer's replies")
+    command(_order_facts, store, names).add_argument("folder")
     command(_weather, store).add_argument("folder")
+    command(_refresh_feed, store).add_argument("folder")
     command(_replay_weather, store)
     generate = command(_generate_contacts, store, gate)
     generate.add_argument("--count", type=int, default=generated_contacts.DEFAULT_COUNT)
     generate.add_argument("--seed", type=int, default=defects.SEED)
-    command(_quality_report, store).add_argument("path", nargs="?", help="default: the store's reports folder")
+    quality = command(_quality_report, store)
+    quality.add_argument("path", nargs="?", help="default: the store's reports folder")
+    quality.add_argument("--contacts", default=CONTACTS.name, help="the table of contacts to describe")
     command(_summary_report, store).add_argument("path")
     command(_refresh_marts, store)
     day = command(_daily, store, gate, csv, names)
@@ -298,7 +343,9 @@ def _parser() -> argparse.ArgumentParser:
     command(_merge_updates, store, updates).add_argument(
         "--new-only", action="store_true", help="insert unknown orders and never change a stored one"
     )
-    command(_score_updates, store, updates, result)
+    command(_score_updates, store, updates, result).add_argument(
+        "--calls-per-task", type=int, default=1, help="model calls that each task makes at once"
+    )
     command(_status_history, store, updates)
     command(_quarantine, store).add_argument("items")
     command(_sketch_months, store)

@@ -7,6 +7,8 @@ not taken for a number, and one bad member does not spoil its neighbours.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,31 +18,28 @@ _ARRAY = "array<variant>"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 
-def parse_object(text: Column, members: Sequence[str] | None = None) -> Column:
+def parse_object(text: Column, paths: Sequence[str] | None = None) -> Column:
     """The members of ``text`` if it is exactly one valid JSON object; else null.
 
-    The result is a map of all members, or a struct of the named ones, which is much faster because the rest
-    is only checked for syntax. A member is SQL null only if absent: a JSON null is still a value.
-    """
-    fields = ", ".join(f"{name}: variant" for name in (*(members or ()), "_mark"))
-    element = _OBJECT if members is None else f"struct<{fields}>"
-    # Spark stops reading after the first value. Placing the text in an array, between two marks that it
-    # cannot foresee, turns anything after that value into a syntax error or a displaced mark.
-    digest = F.xxhash64(text).cast("string")
-    mark = F.concat(F.lit('{"_mark": '), digest, F.lit("}"))
-    wrapped = F.concat(F.lit('{"values": ['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}"))
-    parsed = F.from_json(wrapped, f"values array<{element}>, error string", _STRICT)
+    The result is a map of all members, or a struct of those at the given dotted paths, which is much faster because
+    the rest is only checked for syntax. A member is SQL null only if absent: a JSON null is still a value.
 
-    def is_whole(result: Column) -> Column:
-        first, last = (F.to_json(F.get(result["values"], place)["_mark"]) for place in (0, 2))
-        return result["error"].isNull() & (first == digest) & (last == digest)
-
-    return F.get(F.filter(F.array(parsed), is_whole), 0)["values"][1]
+    Of a repeated key the last counts. A variant holds one only if ``spark.sql.variant.allowDuplicateKeys`` is set, so
+    the map needs that setting for such a text. The struct does not: it then reads each path by itself.
+    """
+    if paths is None:
+        return F.get(_whole_objects(text, _OBJECT), 0)
 
+    def members(values: Sequence[Column]) -> Column:
+        named = zip(values, paths, strict=True)
+        return F.struct(F.lit(True).alias("_is_object"), *(value.alias(path) for value, path in named))
 
-def member(value: Column, name: str) -> Column:
-    """A member of a JSON object; null if it is absent or ``value`` is no object."""
-    return F.try_variant_get(value, f"$.{name}", "variant")
+    fields = ", ".join(f"{name}: variant" for name in sorted({"_mark", *(path.split(".")[0] for path in paths)}))
+    at_once = F.transform(
+        _whole_objects(text, f"struct<{fields}>"), lambda top: members([_below(top, path) for path in paths])
+    )
+    is_valid = F.size(_whole_objects(text, "struct<_mark: variant>")) == 1
+    return F.coalesce(F.get(at_once, 0), F.when(is_valid, members([_read_alone(text, path) for path in paths])))
 
 
 def as_array(value: Column) -> Column:
@@ -93,3 +92,35 @@ def member_types(members: Column, max_depth: Column) -> Column:
     top_level = F.array(nodes(F.lit(None), members))
     found = F.flatten(F.aggregate(F.array_repeat(F.lit(0), max_depth), top_level, descend))
     return F.array_distinct(F.transform(found, lambda node: node.dropFields("value")))
+
+
+def _below(top: Column, path: str) -> Column:
+    name, _, rest = path.partition(".")
+    return F.try_variant_get(top[name], f"$.{rest}", "variant") if rest else top[name]
+
+
+def _read_alone(text: Column, path: str) -> Column:
+    """The value at a path. One that repeats a key within itself reads as an empty object."""
+    names = path.split(".")
+
+    def read(kind: str) -> Column:
+        schema = reduce(lambda inner, name: f"struct<{name}: {inner}>", reversed(names), kind)
+        return reduce(getitem, names, F.from_json(text, schema))
+
+    return F.coalesce(read("variant"), F.when(read("string").isNotNull(), F.parse_json(F.lit("{}"))))
+
+
+def _whole_objects(text: Column, element: str) -> Column:
+    """An array of the text read as ``element``, which is empty unless the text is exactly one such value."""
+    # Spark stops reading after the first value. Placing the text in an array, between two marks that it
+    # cannot foresee, turns anything after that value into a syntax error or a displaced mark.
+    digest = F.xxhash64(text).cast("string")
+    mark = F.concat(F.lit('{"_mark": '), digest, F.lit("}"))
+    wrapped = F.concat(F.lit('{"values": ['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}"))
+    parsed = F.from_json(wrapped, f"values array<{element}>, error string", _STRICT)
+
+    def is_whole(result: Column) -> Column:
+        first, last = (F.to_json(F.get(result["values"], place)["_mark"]) for place in (0, 2))
+        return result["error"].isNull() & (first == digest) & (last == digest) & F.get(result["values"], 1).isNotNull()
+
+    return F.transform(F.filter(F.array(parsed), is_whole), lambda result: result["values"][1])

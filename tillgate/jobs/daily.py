@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from tillgate.analytics.operations import FAILED, SUCCESS, UPSTREAM_FAILED
 from tillgate.datasets import CONTACTS, SHOP_DATASETS
 from tillgate.jobs.error_log import log_errors
-from tillgate.jobs.generated_contacts import publish_generated_contacts
+from tillgate.jobs.generated_contacts import GENERATED_CONTACTS, publish_generated_contacts
 from tillgate.jobs.loading import load_tables
 from tillgate.jobs.reports import QUALITY_REPORT, write_quality_report
-from tillgate.jobs.weather import WEATHER_LOG, append_responses
+from tillgate.jobs.weather import WEATHER_LOG, append_responses, ingest_landed_responses
 from tillgate.quality.cleaning import drop_copies_then_parse, keep_all
 from tillgate.quality.gates import Gate, RuleGate
 from tillgate.quality.rules import basic_rules
@@ -38,11 +38,12 @@ TASK_TABLES = {
 class DailySources:
     """How to open the day's inputs. Each is opened inside its task, so one that is absent fails only that.
 
-    Without ``contacts``, the task stores generated ones.
+    ``weather`` may also be a landing folder, of which only new files are read. Without ``contacts``, the task
+    fills the table of generated ones, and the report describes that.
     """
 
     shop: Callable[[], Mapping[str, DataFrame]]
-    weather: Callable[[], DataFrame]
+    weather: Callable[[], DataFrame] | str
     contacts: Callable[[], DataFrame] | None = None
 
 
@@ -67,7 +68,10 @@ def run_day(
         load_tables(store, sources.shop(), clean, gate).raise_if_refused()
 
     def load_weather() -> None:
-        append_responses(store, sources.weather())
+        if callable(sources.weather):
+            append_responses(store, sources.weather())
+        else:
+            ingest_landed_responses(store, sources.weather)
 
     def load_contacts() -> None:
         if sources.contacts:
@@ -85,7 +89,8 @@ def run_day(
     states = attempt({"shop": load_shop, "weather": load_weather, "contacts": load_contacts})
     if FAILED in states.values():
         return states | {"report": UPSTREAM_FAILED}
-    return states | attempt({"report": partial(write_quality_report, store, report_path)})
+    contacts = CONTACTS.name if sources.contacts else GENERATED_CONTACTS
+    return states | attempt({"report": partial(write_quality_report, store, report_path, contacts)})
 
 
 def _error_of(name: str, task: Callable[[], object]) -> Exception | None:

@@ -25,15 +25,17 @@ NO_MESSAGE = "None"
 _FAILURE_SCHEMA = "attempt_id bigint, dag_id string, task_id string, execution_date timestamp, error_text string"
 
 
-def append_failures(change: Transaction, failures: DataFrame) -> int:
+def append_failures(change: Transaction, failures: DataFrame, *, are_new: bool = False) -> int:
     """Log failures as part of a larger change, and return how many were new.
 
     They have the columns ``attempt_id``, ``dag_id``, ``task_id``, ``execution_date`` and ``error_text``.
+    A caller who knows that they ``are_new`` spares the scan of the log.
     """
     message = F.coalesce("error_text", F.lit(NO_MESSAGE)).alias("error_message")
     entries = failures.select("attempt_id", "dag_id", "task_id", "execution_date", message).distinct()
     identified = entries.select(F.hex(fingerprint(*entries.columns)).alias("id"), "*")
-    return change.append_new(ERROR_LOG, identified, ["id"]).count
+    written = change.append(ERROR_LOG, identified) if are_new else change.append_new(ERROR_LOG, identified, ["id"])
+    return written.count
 
 
 def log_failed_attempts(store: Store, task_runs: DataFrame) -> int:

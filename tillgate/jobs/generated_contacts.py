@@ -17,6 +17,7 @@ from tillgate.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+GENERATED_CONTACTS = "generated_contacts"
 DEFAULT_COUNT = 1_000
 # The gate sees this many rows from the end of the table, where the planted copies are.
 JUDGED_ROWS = 20
@@ -33,7 +34,7 @@ class GeneratedContacts:
 def publish_generated_contacts(
     store: Store, count: int = DEFAULT_COUNT, seed: int = SEED, gate: Gate | None = None
 ) -> GeneratedContacts:
-    """Generate dirty contacts and replace the stored contacts if their last rows pass the gate.
+    """Generate dirty contacts and replace their own table, never the real contacts, if their last rows pass.
 
     The stored table has no row numbers, so that the planted copies are true duplicates.
     """
@@ -41,12 +42,12 @@ def publish_generated_contacts(
     rows = dirty_contacts(store.spark, count, seed)
     last_rows = tail(rows, ["row_no"], JUDGED_ROWS).select(*CONTACTS.columns)
     with store.transaction() as change:
-        sample = change.stage(CONTACTS.name, last_rows, gate.measure(CONTACTS, last_rows))
-        verdict = gate.judge({CONTACTS.name: sample})[CONTACTS.name]
+        sample = change.stage(GENERATED_CONTACTS, last_rows, gate.measure(CONTACTS, last_rows))
+        verdict = gate.judge({GENERATED_CONTACTS: sample})[GENERATED_CONTACTS]
         if verdict.passed:
-            written = change.replace(CONTACTS.name, rows.select(*CONTACTS.columns)).count
+            written = change.replace(GENERATED_CONTACTS, rows.select(*CONTACTS.columns)).count
             outcome = Outcome(PASSED, verdict, rows_read=written, rows_kept=written)
         else:
-            log.error("Nothing was loaded. %s", verdict.describe(CONTACTS.name))
+            log.error("Nothing was loaded. %s", verdict.describe(GENERATED_CONTACTS))
             outcome = Outcome(FAILED, verdict)
-    return GeneratedContacts(rows, LoadReport({CONTACTS.name: outcome}))
+    return GeneratedContacts(rows, LoadReport({GENERATED_CONTACTS: outcome}))

@@ -23,7 +23,7 @@ from tillgate.quality.cleaning import (
 from tillgate.quality.gates import Gate, Verdict
 from tillgate.quality.verdicts import issues_label, score_label
 from tillgate.session import run_together, small_frame
-from tillgate.sources.csv_files import read_bundle, read_folder
+from tillgate.sources.csv_files import read_bundle, read_csv, read_folder, with_inferred_types
 from tillgate.sources.store import Measurement, Store, Transaction, Written
 
 log = logging.getLogger(__name__)
@@ -134,28 +134,43 @@ def ingest_folder(
     *,
     file_names: Mapping[str, str] | None = None,
     time_formats: Sequence[str] = (),
-    multiline: bool = True,
 ) -> LoadReport:
     """The scheduled load of the shop's CSV dumps. A dataset whose file is absent keeps its stored table.
 
     Raises :class:`LoadRefusedError`, so that whatever depends on the load stops too.
     """
-    tables = read_folder(store.spark, folder, file_names, multiline=multiline)
+    tables = read_folder(store.spark, folder, file_names)
     report = load_tables(store, tables, partial(drop_copies_then_parse, other_formats=time_formats), gate)
     return replace(report, skipped=tuple(name for name in SHOP_DATASETS if name not in tables)).raise_if_refused()
 
 
 def ingest_upload(
-    store: Store, paths: Mapping[str, str], gate: Gate, *, time_formats: Sequence[str] = (), multiline: bool = True
+    store: Store, paths: Mapping[str, str], gate: Gate, *, time_formats: Sequence[str] = ()
 ) -> LoadReport:
     """A user's upload of all four shop files. The report covers every file, whether or not one fails."""
     absent = [name for name in SHOP_DATASETS if name not in paths or not store.files.exists(paths[name])]
     if absent:
         raise FileNotFoundError(f"An upload needs all four files, but lacks: {', '.join(absent)}")
-    tables = read_bundle(store.spark, paths, multiline=multiline)
+    tables = read_bundle(store.spark, paths)
     return load_tables(store, tables, partial(parse_then_drop_copies, other_formats=time_formats), gate)
 
 
+def load_undeclared(store: Store, paths: Mapping[str, str]) -> dict[str, int]:
+    """Replace tables of any name with their CSV files, all together, and return the number of rows in each.
+
+    Each column gets the narrowest type that fits all its values, and identical rows are then kept once. No rules
+    are known for such tables, so no gate judges them.
+    """
+
+    def read(path: str) -> DataFrame:
+        texts = read_csv(store.spark, path)
+        if not texts.columns:
+            raise ValueError(f"{path} has no header.")
+        return with_inferred_types(texts).distinct()
+
+    return store.replace(run_together(store.spark, {name: partial(read, path) for name, path in paths.items()}))
+
+
 def _write_cleaned(change: Transaction, name: str, rows: DataFrame, clean: Cleaner, gate: Gate) -> Written:
     cleaned = clean(DATASETS[name], rows)
     tallies = [column for column in BOOKKEEPING if column in cleaned.columns]

@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import logging
+import re
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillgate.analytics import sales
-from tillgate.analytics.weather import recent_readings
-from tillgate.datasets import CONTACTS, CUSTOMERS, RESPONSE_SCHEMA, SHOP_DATASETS, Dataset
-from tillgate.jobs.weather import WEATHER_LOG, weather_rows
+from tillgate.datasets import CONTACTS, CUSTOMERS, SHOP_DATASETS, Dataset
+from tillgate.jobs.weather import WEATHER_MART, weather_mart
 from tillgate.operators.frames import stack
 from tillgate.quality.profile import quality_summary
-from tillgate.session import materialize, run_together, small_frame
+from tillgate.session import materialize, run_together
 from tillgate.sources.csv_files import export_report
 from tillgate.sources.store import MissingTableError, Snapshot, Store
 
@@ -24,15 +25,19 @@ log = logging.getLogger(__name__)
 QUALITY_REPORT = "quality_report"
 MART_PREFIX = "mart_"
 
+# Spark's error conditions for absent and damaged files. Any other failure is not the table's.
+_UNREADABLE = re.compile(r"\[(PATH_NOT_FOUND|FAILED_READ_FILE)\b")
 
-def write_quality_report(store: Store, path: str | None = None) -> DataFrame | None:
-    """Compare the stored contacts and customers, store that report and export it as one CSV file.
+
+def write_quality_report(store: Store, path: str | None = None, contacts: str = CONTACTS.name) -> DataFrame | None:
+    """Compare the table named ``contacts`` with the customers, store that report and export it as one CSV file.
 
     A table that cannot be read is skipped with a warning. If neither can, nothing is written and the
     result is None. The export goes to the store's ``reports`` folder unless ``path`` is given.
     """
     snapshot = store.snapshot()
-    scans = {dataset.name: partial(_summary_if_readable, snapshot, dataset) for dataset in (CONTACTS, CUSTOMERS)}
+    datasets = {contacts: CONTACTS, CUSTOMERS.name: CUSTOMERS}
+    scans = {table: partial(_summary_if_readable, snapshot, table, dataset) for table, dataset in datasets.items()}
     summaries = [summary for summary in run_together(store.spark, scans).values() if summary is not None]
     if not summaries:
         return None
@@ -48,7 +53,9 @@ def write_summary_report(store: Store, path: str, limit: int = sales.TOP_LIST) -
     if snapshot.version == 0:
         log.warning("There is no store at %s, so no summary was exported.", store.root)
         return False
-    export_report(sales.top_states(*map(snapshot.read, ("customers", "orders", "payments")), limit), path)
+    states = sales.top_states(*map(snapshot.read, ("customers", "orders", "payments")), limit)
+    # From ten million up, a double would be written with an exponent.
+    export_report(states.withColumn("total_revenue", F.col("total_revenue").cast("decimal(38,2)")), path)
     return True
 
 
@@ -58,25 +65,23 @@ def refresh_marts(store: Store) -> dict[str, int]:
         snapshot = change.base
         snapshot.require(*SHOP_DATASETS)
         customers, orders, items, payments = map(snapshot.read, SHOP_DATASETS)
-        if WEATHER_LOG in snapshot:
-            readings = snapshot.read(WEATHER_LOG)
-        else:
-            readings = weather_rows(small_frame(store.spark, [], RESPONSE_SCHEMA))[WEATHER_LOG]
         marts = {
             "states": sales.revenue_by_state(customers, orders, payments),
             "statuses": sales.order_status_counts(orders),
             "payment_types": sales.payment_type_summary(payments),
             "months": sales.monthly_orders_revenue(orders, payments),
             "top_sellers": sales.top_sellers(items),
-            "recent_readings": recent_readings(readings),
             "kpis": sales.overview_kpis(customers, orders, items, payments),
         }
-        return change.replace_all({MART_PREFIX + name: mart for name, mart in marts.items()})
+        tables = {MART_PREFIX + name: mart for name, mart in marts.items()}
+        return change.replace_all(tables | {WEATHER_MART: weather_mart(snapshot)})
 
 
-def _summary_if_readable(snapshot: Snapshot, dataset: Dataset) -> DataFrame | None:
+def _summary_if_readable(snapshot: Snapshot, table: str, dataset: Dataset) -> DataFrame | None:
     try:
-        return materialize(quality_summary(dataset, snapshot.read(dataset.name)))
+        return materialize(quality_summary(dataset, snapshot.read(table)))
     except (MissingTableError, PySparkException, Py4JJavaError) as error:
-        log.warning("The quality report leaves out %s: %s", dataset.name, error)
+        if not isinstance(error, MissingTableError) and not _UNREADABLE.search(str(error)):
+            raise
+        log.warning("The quality report leaves out %s: %s", table, error)
         return None

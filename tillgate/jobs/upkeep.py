@@ -6,7 +6,7 @@ from tillgate.sources.store import Store
 
 
 def compact(store: Store, name: str) -> int:
-    """Rewrite a table into evenly sized files, and return its number of rows."""
+    """Rewrite a table into evenly sized files with its upserts folded in, and return its number of rows."""
     with store.transaction() as change:
         return change.replace(name, change.base.read(name).hint("rebalance")).count
 
@@ -20,14 +20,14 @@ def unused_folders(store: Store, keep_versions: int = 1) -> list[str]:
     newest = store.snapshot().version
     versions = range(max(newest - max(keep_versions, 1), 0) + 1, newest + 1)
     in_use = {
-        tuple(path.split("/")[:2])
+        path
         for version in versions
         for table in store.snapshot(version).tables.values()
-        for path in table["paths"]
+        for path in (*table["paths"], *table.get("changes", ()))
     }
     return [
         store.data_path(f"{table}/{folder}")
         for table in store.files.names(store.data_path(""))
         for folder in store.files.names(store.data_path(table))
-        if (table, folder) not in in_use
+        if f"{table}/{folder}" not in in_use
     ]

@@ -16,7 +16,7 @@ from tillgate.operators.frames import any_of, evaluate_once
 from tillgate.operators.ranking import newest_per_key
 from tillgate.quality.cleaning import COPIES, TIME_NAME_PARTS, parse_then_drop_copies
 from tillgate.quality.rules import PASS_MARK, quality_score
-from tillgate.quality.verdicts import issues_label, score_label
+from tillgate.quality.verdicts import issues_label, score_label, with_verdict
 from tillgate.session import materialize
 from tillgate.sources.csv_files import with_declared_types
 from tillgate.sources.store import Store
@@ -25,6 +25,10 @@ from tillgate.sources.uploads import field_at, records_of, table_of, with_header
 log = logging.getLogger(__name__)
 
 UPLOAD_REPORT = "upload_report"
+GATE_AUDIT = "gate_audit"
+
+_FILE = ["load_id", "dataset", "file_id"]
+_ARRIVAL = ["uploaded_at", "file_id"]
 
 
 def process_upload_queue(store: Store, files: DataFrame) -> DataFrame:
@@ -52,7 +56,7 @@ def log_refused_files(store: Store, files: DataFrame) -> int:
     message = F.format_string(
         "File %d of upload %d: %s. Issues: %s.", "file_id", "load_id", outcome, issues_label(F.col("issues"))
     )
-    failures = files.join(refused, "file_id").select(
+    failures = files.select("file_id", "uploaded_at").join(refused, "file_id").select(
         F.lit(None).cast("bigint").alias("attempt_id"),
         F.lit("uploads").alias("dag_id"),
         F.col("dataset").alias("task_id"),
@@ -63,24 +67,41 @@ def log_refused_files(store: Store, files: DataFrame) -> int:
         return append_failures(change, failures)
 
 
+def audit_gate(store: Store, files: DataFrame, replies: DataFrame) -> DataFrame:
+    """Hold the model's recorded scores against a check of each whole file, and return the audit as stored.
+
+    The newest file of every upload and dataset gets a ``finding``: ``missed`` if it is bad but its lowest score
+    passed, ``false_alarm`` if it is good but that score failed, ``unjudged`` without a score, and else ``agreed``.
+    """
+    scores = with_verdict(replies).groupBy("load_id", "dataset").agg(F.min("score").alias("model_score"))
+    file_passed, model_passed = F.col("status") == PASSED, F.col("model_score") >= PASS_MARK
+    finding = (
+        F.when(model_passed.isNull(), "unjudged")
+        .when(model_passed == file_passed, "agreed")
+        .when(model_passed, "missed")
+        .otherwise("false_alarm")
+    )
+    judged = _newest_scored(files).join(scores, ["load_id", "dataset"], "left")
+    audit = judged.select(*_FILE, file_passed.alias("file_passed"), "model_score", finding.alias("finding"))
+    store.replace({GATE_AUDIT: audit})
+    return store.read(GATE_AUDIT)
+
+
 def judge_uploads(files: DataFrame) -> DataFrame:
     """The newest file of each dataset in every upload that has all four, with its figures and status.
 
     An upload is ``accepted`` if all four pass, and the accepted one with the newest file ``is_live``.
     """
     shop_files = files.where(F.col("dataset").isin(*SHOP_DATASETS))
-    arrival = ["uploaded_at", "file_id"]
-    taken = newest_per_key(shop_files.select("load_id", "dataset", *arrival), ["load_id", "dataset"], arrival)
-
     upload = Window.partitionBy("load_id")
     complete = materialize(
-        taken.join(score_files(shop_files), "file_id")
+        _newest_scored(shop_files)
         .withColumns(
             {"datasets": F.count("*").over(upload), "accepted": F.bool_and(F.col("status") == PASSED).over(upload)}
         )
         .where(F.col("datasets") == len(SHOP_DATASETS))
     )
-    live_load = complete.where("accepted").agg(F.max_by("load_id", F.struct(*arrival))).scalar()
+    live_load = complete.where("accepted").agg(F.max_by("load_id", F.struct(*_ARRIVAL))).scalar()
     return complete.withColumn("is_live", F.col("load_id").eqNullSafe(live_load)).drop("uploaded_at", "datasets")
 
 
@@ -93,7 +114,7 @@ def score_files(files: DataFrame) -> DataFrame:
     header_issues = F.transform("missing", lambda name: F.concat(F.lit("missing column "), name))
     return (
         _distinct_records(files)
-        .groupBy("file_id", "missing")
+        .groupBy(*_FILE, "missing")
         .agg(
             F.when(has_columns, rows_kept).alias("rows_kept"),
             F.when(has_columns, F.sum(F.col("count") - 1)).alias("dupes_removed"),
@@ -105,6 +126,11 @@ def score_files(files: DataFrame) -> DataFrame:
     )
 
 
+def _newest_scored(files: DataFrame) -> DataFrame:
+    newest = newest_per_key(files.select(*_FILE, "uploaded_at"), ["load_id", "dataset"], _ARRIVAL)
+    return newest.join(score_files(files), _FILE)
+
+
 def _distinct_records(files: DataFrame) -> DataFrame:
     """Each file's records with times parsed and copies counted. Only a digest of each is shuffled."""
     header = F.col("header")
@@ -126,7 +152,7 @@ def _distinct_records(files: DataFrame) -> DataFrame:
     records = evaluate_once(records_of(headed, keep_header=True), values=F.transform("roles", cleaned))
     is_complete = F.forall("required_at", lambda index: F.get("values", index).isNotNull())
     return records.groupBy(
-        "file_id",
+        *_FILE,
         "missing",
         (F.col("record_no") > 0).alias("is_data"),
         is_complete.alias("is_complete"),

@@ -1,4 +1,4 @@
-"""The append-only weather log, and replays of the raw payloads that it keeps."""
+"""The append-only weather log, its mart of the newest readings, and replays of the raw payloads that it keeps."""
 
 from __future__ import annotations
 
@@ -7,44 +7,83 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from tillgate.analytics.weather import recent_readings
+from tillgate.datasets import RESPONSE_SCHEMA
+from tillgate.functions.numbers import fingerprint
 from tillgate.functions.times import utc_date
-from tillgate.session import run_together
-from tillgate.sources.responses import hourly_series_of, payloads_of, read_responses, readings_of, rejects_of
-from tillgate.sources.store import Store
+from tillgate.operators.ranking import top_per_group
+from tillgate.session import run_together, scratch_tables, small_frame
+from tillgate.sources.responses import (
+    CURRENT_MEASURES,
+    LANDED_SCHEMA,
+    LOCATION,
+    hourly_series_of,
+    payloads_of,
+    readings_of,
+    with_outcome,
+)
+from tillgate.sources.store import INGEST_DATE, Snapshot, Store, Transaction
+from tillgate.streaming.runner import CATCH_UP, Pace, read_landing, start
 
 log = logging.getLogger(__name__)
 
 WEATHER_LOG = "weather_data"
 WEATHER_REJECTS = "weather_rejects"
 WEATHER_HOURLY = "weather_hourly"
+WEATHER_MART = "mart_recent_readings"
+MART_ROWS = 10
 
-
-def weather_rows(responses: DataFrame) -> dict[str, DataFrame]:
-    """What responses add to the log and to the table of rejects. Each goes to exactly one of the two."""
-    readings = readings_of(payloads_of(responses))
-    ingest_date = utc_date(F.col("ingested_at")).alias("ingest_date")
-    dated = readings.select(*readings.drop("raw_json").columns, ingest_date, "raw_json")
-    return {WEATHER_LOG: dated, WEATHER_REJECTS: rejects_of(responses)}
+# A response without an id is known by a digest of its line instead.
+LINE_DIGEST = "line_digest"
+_KEY = ["response_id", LINE_DIGEST]
 
 
 def append_responses(store: Store, responses: DataFrame) -> dict[str, int]:
-    """Add the responses that the store has not seen yet, and return the new rows of both tables."""
+    """Add each new response to the log or else to the rejects, and return the new rows of both tables.
+
+    A response that comes again adds nothing. Of several with one id in a delivery, the first usable one counts.
+    """
     with store.transaction() as change:
-        among = _id_range(responses) if WEATHER_LOG in change.base else None
-        appends = {
-            table: partial(change.append_new, table, rows, ["response_id"], among)
-            for table, rows in weather_rows(responses).items()
-        }
-        added = {table: written.count for table, written in run_together(store.spark, appends).items()}
-    if added[WEATHER_REJECTS]:
-        log.warning("%d responses gave no reading; %s has their statuses.", added[WEATHER_REJECTS], WEATHER_REJECTS)
-    return added
+        return _append(change, responses)
+
+
+def stream_weather_log(store: Store, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+    """:func:`append_responses` for every JSON-lines file that lands under a folder. Each file is read once."""
+    return start(store, WEATHER_LOG, read_landing(store.spark, folder, LANDED_SCHEMA, pace, "json"), _append, pace)
 
 
 def ingest_landed_responses(store: Store, folder: str) -> dict[str, int]:
-    """:func:`append_responses` for the JSON files under a landing folder."""
-    return append_responses(store, read_responses(store.spark, folder))
+    """Catch up with the files that have landed since the last run, and return the new rows of both tables."""
+    before = store.snapshot()
+    stream_weather_log(store, folder).awaitTermination()
+    if WEATHER_LOG not in (after := store.snapshot()):
+        return append_responses(store, small_frame(store.spark, [], RESPONSE_SCHEMA))
+    tables = (WEATHER_LOG, WEATHER_REJECTS)
+    return {table: after.row_count(table) - (before.row_count(table) if table in before else 0) for table in tables}
+
+
+def refresh_feed(store: Store, folder: str) -> None:
+    """Ingest what has landed, and bring the weather mart up to date. Other marts stay as they are."""
+    ingest_landed_responses(store, folder)
+    with store.transaction() as change:
+        # The log only grows, so its size tells whether the mart is behind, also after a run that stopped halfway.
+        log_rows = change.base.row_count(WEATHER_LOG)
+        if change.base.mark(WEATHER_MART) != log_rows:
+            change.replace(WEATHER_MART, weather_mart(change.base))
+            change.mark(WEATHER_MART, log_rows)
+
+
+def weather_mart(stored: Snapshot) -> DataFrame:
+    """The log's newest readings with their raw payloads. Days before a full mart's oldest reading are not read."""
+    if WEATHER_LOG not in stored:
+        return recent_readings(readings_of(payloads_of(small_frame(stored.store.spark, [], RESPONSE_SCHEMA))))
+    readings = stored.read(WEATHER_LOG)
+    if WEATHER_MART in stored and stored.row_count(WEATHER_MART) == MART_ROWS:
+        (oldest_day,) = stored.read(WEATHER_MART).agg(utc_date(F.min("ingested_at"))).first()
+        readings = readings.where(F.col(INGEST_DATE) >= oldest_day)
+    return recent_readings(readings.drop(INGEST_DATE, LINE_DIGEST), MART_ROWS)
 
 
 def replay_hourly_series(store: Store) -> int:
@@ -52,7 +91,33 @@ def replay_hourly_series(store: Store) -> int:
     return store.replace({WEATHER_HOURLY: hourly_series_of(store.read(WEATHER_LOG))})[WEATHER_HOURLY]
 
 
+def _append(change: Transaction, responses: DataFrame) -> dict[str, int]:
+    """Both tables are cut from one parsed copy of the delivery, so no response can fall between them."""
+    keyed = responses.withColumn(LINE_DIGEST, F.when(F.col("response_id").isNull(), fingerprint(*responses.columns)))
+    with scratch_tables(change.store.spark) as save:
+        judged = save(top_per_group(with_outcome(keyed), _KEY, ["reason", "received_at", "body"], 1))
+        readings = judged.where("reason IS NULL").select(
+            "response_id",
+            *LOCATION,
+            *CURRENT_MEASURES,
+            "ingested_at",
+            utc_date(F.col("ingested_at")).alias(INGEST_DATE),
+            F.col("body").alias("raw_json"),
+            LINE_DIGEST,
+        )
+        rejects = judged.dropna(subset="reason").select("response_id", "status", "received_at", "reason", LINE_DIGEST)
+        among = _id_range(judged) if WEATHER_LOG in change.base else None
+        appends = {
+            table: partial(change.append_new, table, rows, _KEY, among)
+            for table, rows in {WEATHER_LOG: readings, WEATHER_REJECTS: rejects}.items()
+        }
+        added = {table: written.count for table, written in run_together(change.store.spark, appends).items()}
+    if added[WEATHER_REJECTS]:
+        log.warning("%d responses gave no reading; %s has their statuses.", added[WEATHER_REJECTS], WEATHER_REJECTS)
+    return added
+
+
 def _id_range(responses: DataFrame) -> Column:
     """Ids rise with time, so a day's delivery is checked against the log's last files, not its whole history."""
-    low, high = responses.agg(F.min("response_id"), F.max("response_id")).first()
-    return F.col("response_id").between(low, high) | F.col("response_id").isNull()
+    low, high, digests = responses.agg(F.min("response_id"), F.max("response_id"), F.count(LINE_DIGEST)).first()
+    return F.col("response_id").between(low, high) | (F.col("response_id").isNull() & F.lit(digests > 0))

@@ -3,13 +3,22 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillgate.datasets import CUSTOMERS, DATASETS, ORDER_TIMES, SHOP_DATASETS
+from tillgate.functions.times import utc_date
 from tillgate.jobs.daily import TASK_TABLES, DailySources, run_day
-from tillgate.jobs.loading import LoadRefusedError, LoadReport, ingest_folder, ingest_upload, load_tables
+from tillgate.jobs.loading import (
+    LoadRefusedError,
+    LoadReport,
+    ingest_folder,
+    ingest_upload,
+    load_tables,
+    load_undeclared,
+)
 from tillgate.operators.frames import stack
 from tillgate.plans.sql_parts import (
     READINGS,
@@ -25,12 +34,13 @@ from tillgate.plans.sql_parts import (
 from tillgate.quality.cleaning import drop_copies_then_parse
 from tillgate.quality.gates import Gate, ModelGate, RuleGate
 from tillgate.quality.rules import list_state_codes, standard_rules
-from tillgate.quality.scorers import HostedModel, completeness_scorer
+from tillgate.quality.scorers import HostedModel
+from tillgate.quality.scoring import Scorer
 from tillgate.quality.verdicts import LENIENT, STRICT, issues_label
 from tillgate.session import scratch_dir, small_frame
 from tillgate.sources.csv_files import bundle_paths, read_bundle, read_csv, write_bundle, write_csv
-from tillgate.sources.dumps import Dumps
-from tillgate.sources.store import Store
+from tillgate.sources.dumps import DATASET_DUMPS, Dumps
+from tillgate.sources.store import INGEST_DATE, Store
 
 
 def _land_bundle(dumps: Dumps) -> str:
@@ -81,15 +91,18 @@ SINK_REPLACE_SQL = f"WITH {SHOP} " + union_over(
 
 
 def sink_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep every order row ever received in one log: append the dump, then the later exports."""
+    """Keep every order row ever received in one log: append the dump, then the later exports by their day."""
     dumps, store = Dumps(spark, data_dir), Store.scratch(spark)
-    for delivery in (dumps.raw("orders"), dumps.raw("order_updates")):
+    for table, day in (("orders", F.lit(None).cast("date")), ("order_updates", utc_date(F.col("exported_at")))):
         with store.transaction() as change:
-            change.append("order_log", delivery)
+            change.append("order_log", dumps.raw(table).withColumn(INGEST_DATE, day))
     return store.read("order_log")
 
 
-SINK_APPEND_SQL = "SELECT * FROM raw_orders UNION ALL BY NAME SELECT * FROM order_updates"
+SINK_APPEND_SQL = """
+SELECT *, NULL::DATE AS ingest_date FROM raw_orders
+UNION ALL BY NAME SELECT *, timezone('UTC', exported_at)::DATE AS ingest_date FROM order_updates
+"""
 
 
 def scan_table_sql(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,20 +189,18 @@ FROM (
 """
 
 
-def job_model_gated_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_model_gated_ingest(spark: SparkSession, data_dir: str, scorer: Scorer | None = None) -> DataFrame:
     """Load the dumps only if a language model scores five cleaned rows of each at least 7 of 10.
 
-    The session names the model. Where it names none, an offline scorer of completeness answers the same
-    prompts, and the column ``scorer`` says so.
+    The model is ``scorer``, or else the one that the session names. Without either, every verdict is ``skipped``
+    and nothing is published.
     """
-    model = HostedModel.configured_in(spark)
-    gate = ModelGate(model or completeness_scorer)
+    gate = ModelGate(scorer or HostedModel.configured_in(spark), STRICT)
     report = load_tables(Store.scratch(spark), Dumps(spark, data_dir).shop(), drop_copies_then_parse, gate)
     return report.to_frame(spark).select(
         "dataset",
         "rows_read",
         "rows_kept",
-        F.lit(model.model if model else "offline completeness").alias("scorer"),
         "verdict",
         "score",
         issues_label(F.col("issues")).alias("issues"),
@@ -198,6 +209,73 @@ def job_model_gated_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def job_undeclared_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the dumps as CSV, load them knowing only their names, and describe every stored column."""
+    dumps, store, folder = Dumps(spark, data_dir), Store.scratch(spark), scratch_dir(spark, "undeclared")
+    paths = {DATASET_DUMPS[name]: f"{folder}/{name}.csv" for name in SHOP_DATASETS}
+    run_together(spark, {table: partial(write_csv, dumps.raw(table), path) for table, path in paths.items()})
+    load_undeclared(store, paths)
+
+    def figures(number: int, name: str, kind: str) -> Column:
+        addend = {"bigint": F.col(name).cast("decimal(38,0)"), "double": F.col(name)}.get(kind, F.lit(None))
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(number).alias("column_no"),
+            F.lit(kind).alias("stored_type"),
+            F.count("*").alias("stored_rows"),
+            F.count_if(F.col(name).isNull()).alias("null_count"),
+            F.count_distinct(name).alias("distinct_count"),
+            F.sum(addend).cast("double").alias("total"),
+        )
+
+    def describe(table: str) -> DataFrame:
+        rows = store.read(table)
+        columns = F.array(*(figures(number, *column) for number, column in enumerate(rows.dtypes, 1)))
+        return rows.agg(columns.alias("columns")).select(F.lit(table).alias("table_name"), F.inline("columns"))
+
+    return stack(map(describe, paths))
+
+
+def _fields_sql(name: str) -> str:
+    columns = list(DATASETS[name].columns)
+    return f"""
+    SELECT '{DATASET_DUMPS[name]}' AS table_name, row_no, unnest({columns}) AS column_name,
+           unnest({list(range(1, len(columns) + 1))}) AS column_no,
+           unnest([{", ".join(f"{column}::VARCHAR" for column in columns)}]) AS field
+    FROM (SELECT *, row_number() OVER () AS row_no FROM {as_read_from_csv(name)})"""
+
+
+_DUMP_COLUMNS = ", ".join(
+    str((DATASET_DUMPS[name], column, number))
+    for name, dataset in SHOP_DATASETS.items()
+    for number, column in enumerate(dataset.columns, 1)
+)
+
+JOB_UNDECLARED_INGEST_SQL = rf"""
+WITH fields AS MATERIALIZED ({union_over(SHOP_DATASETS, _fields_sql)}),
+kinds AS (
+    SELECT table_name, column_name, column_no,
+           CASE WHEN bool_and(regexp_full_match(field, '-?[0-9]+')) AND count(try_cast(field AS BIGINT)) = count(field)
+                THEN 'bigint'
+                WHEN bool_and(regexp_full_match(field, '-?[0-9]+(\.[0-9]+)?')) THEN 'double'
+                WHEN bool_and(lower(field) IN ('true', 'false')) THEN 'boolean' ELSE 'string' END AS stored_type
+    FROM (VALUES {_DUMP_COLUMNS}) AS declared(table_name, column_name, column_no)
+    LEFT JOIN fields USING (table_name, column_name, column_no) GROUP BY ALL
+),
+stored AS (
+    SELECT DISTINCT table_name,
+           list(CASE stored_type WHEN 'bigint' THEN try_cast(field AS BIGINT)::VARCHAR
+                                 WHEN 'double' THEN try_cast(field AS DOUBLE)::VARCHAR
+                                 WHEN 'boolean' THEN lower(field) ELSE field END ORDER BY column_no) AS cells
+    FROM fields JOIN kinds USING (table_name, column_no) GROUP BY table_name, row_no
+)
+SELECT table_name, column_name, column_no, stored_type, count(cells) AS stored_rows,
+       count(cells) - count(cells[column_no]) AS null_count, count(DISTINCT cells[column_no]) AS distinct_count,
+       fsum(try_cast(cells[column_no] AS DOUBLE)) FILTER (stored_type IN ('bigint', 'double')) AS total
+FROM kinds LEFT JOIN stored USING (table_name) GROUP BY 1, 2, 3, 4
+"""
+
+
 def job_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one day into an empty store, and return each table's task, its state and the rows stored."""
     dumps, store = Dumps(spark, data_dir), Store.scratch(spark)

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillgate.analytics.operations import failure_streaks
-from tillgate.datasets import SHOP_DATASETS
+from tillgate.datasets import CUSTOMERS, DELIVERED, ORDER_TIMES, SHOP_DATASETS
+from tillgate.functions.numbers import round_money
 from tillgate.jobs import reports
 from tillgate.jobs.error_log import ERROR_LOG, log_failed_attempts
+from tillgate.jobs.order_facts import ORDER_FACTS, publish_order_facts
 from tillgate.jobs.weather import append_responses
 from tillgate.operators.frames import stack
 from tillgate.plans import sales, weather
-from tillgate.plans.sql_parts import CONTACT_REPORT_ROW, SHOP
+from tillgate.plans.sql_parts import CONTACT_REPORT_ROW, ORDER_COLUMNS, PURCHASE_TIME, SHOP, as_double, time_of
 from tillgate.session import run_together
 from tillgate.sources.csv_files import read_report
 from tillgate.sources.dumps import Dumps
@@ -101,6 +103,38 @@ FROM ({sales.OVERVIEW_KPIS_SQL})
 """
 
 
+def job_order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish one row per order with its buyer and totals, setting conflicts and orphans aside, and return it."""
+    store = Store.scratch(spark)
+    publish_order_facts(store, **Dumps(spark, data_dir).shop())
+    amounts = {name: round_money(F.col(name)) for name in ("goods", "freight", "paid")}
+    return store.read(ORDER_FACTS).withColumns(amounts)
+
+
+JOB_ORDER_FACTS_SQL = f"""
+WITH {SHOP},
+best_orders AS (
+    FROM shop_orders WHERE order_id IS NOT NULL QUALIFY 1 = row_number() OVER (
+        PARTITION BY order_id ORDER BY list_count([{", ".join(map(time_of, ORDER_TIMES))}]) DESC, {ORDER_COLUMNS})
+),
+best_customers AS (
+    FROM shop_customers QUALIFY 1 = row_number() OVER (
+        PARTITION BY customer_id
+        ORDER BY list_count([{", ".join(CUSTOMERS.columns)}]) DESC, {", ".join(CUSTOMERS.columns)})
+),
+lines AS (
+    SELECT order_id, count(*) AS n, {as_double("sum(price)")} AS goods, {as_double("sum(freight_value)")} AS freight
+    FROM shop_items GROUP BY 1
+),
+receipts AS (SELECT order_id, count(*) AS n, {as_double("sum(payment_value)")} AS paid FROM shop_payments GROUP BY 1)
+SELECT order_id, customer_id, customer_unique_id, customer_state, order_status, {PURCHASE_TIME} AS purchased_at,
+       {time_of(DELIVERED)} AS delivered_at, coalesce(lines.n, 0) AS line_count,
+       coalesce(receipts.n, 0) AS payment_count, goods, freight, paid
+FROM best_orders LEFT JOIN best_customers USING (customer_id) LEFT JOIN lines USING (order_id)
+LEFT JOIN receipts USING (order_id)
+"""
+
+
 def job_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log every failed attempt among the scheduler's notices, and return the log."""
     store = Store.scratch(spark)

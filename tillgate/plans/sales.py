@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillgate.analytics import sales
 from tillgate.datasets import PURCHASED
-from tillgate.functions import numbers, times
+from tillgate.functions import times
 from tillgate.operators.ranking import with_share
 from tillgate.plans.sql_parts import PURCHASE_MONTH, PURCHASE_TIME, SHOP, as_double
 from tillgate.sources.dumps import Dumps
@@ -57,16 +57,15 @@ FROM shop_orders
 
 def round_money(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was paid for each order, and its mean payment rounded to cents."""
-    return sales.paid_per_order(Dumps(spark, data_dir).distinct("payments")).select(
-        "order_id",
-        numbers.round_money(F.col("paid")).alias("paid"),
-        numbers.round_money(F.col("paid") / F.col("payments")).alias("mean_payment"),
-    )
+    return sales.mean_payments(Dumps(spark, data_dir).distinct("payments"))
 
 
 ROUND_MONEY_SQL = f"""
 WITH {SHOP},
-totals AS (SELECT order_id, count(*) AS n, (sum(payment_value) * 100)::HUGEINT AS cents FROM shop_payments GROUP BY 1)
+totals AS (
+    SELECT order_id, count(payment_value) AS n, (sum(payment_value) * 100)::HUGEINT AS cents
+    FROM shop_payments WHERE order_id IS NOT NULL GROUP BY 1
+)
 SELECT order_id, cents / 100 AS paid, sign(cents) * ((2 * abs(cents) + n) // (2 * n)) / 100 AS mean_payment
 FROM totals
 """

@@ -65,11 +65,6 @@ def inject_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     return defects.repeat_first_rows(broken, identity).select(*identity, "is_copy", "email", "corrupted")
 
 
-def generate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A sound, invented stand-in for the contact list, of the same size."""
-    return defects.generate_contacts(spark, Dumps(spark, data_dir).raw("contacts").count())
-
-
 def job_dirty_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generate a dirty stand-in for the contact list, and store it if its last rows pass the gate."""
     generated = publish_generated_contacts(Store.scratch(spark), Dumps(spark, data_dir).raw("contacts").count())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillgate.functions.numbers import round_money
-from tillgate.jobs.weather import WEATHER_LOG
+from tillgate.jobs.weather import LINE_DIGEST, WEATHER_LOG, stream_weather_log
 from tillgate.plans.merges import NEWEST_UPDATES
 from tillgate.plans.sales import MONTHLY_ORDERS_REVENUE_SQL
 from tillgate.plans.sql_parts import ORDER_COLUMNS, READINGS, SOUND, score_of
@@ -48,7 +48,7 @@ def _backfill(
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the weather responses into the log, and return the log."""
     responses = Dumps(spark, data_dir).spread("weather_responses")
-    return _backfill(weather.stream_weather_log, responses, ["response_id"], "json").read(WEATHER_LOG)
+    return _backfill(stream_weather_log, responses, ["response_id"], "json").read(WEATHER_LOG).drop(LINE_DIGEST)
 
 
 STREAM_FEED_INGEST_SQL = f"""

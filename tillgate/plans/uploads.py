@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillgate.datasets import ITEMS, SHOP_DATASETS
 from tillgate.jobs.error_log import ERROR_LOG
-from tillgate.jobs.upload_queue import log_refused_files, process_upload_queue, score_files
-from tillgate.plans.sql_parts import score_of, time_of, unless_token
+from tillgate.jobs.upload_queue import audit_gate, log_refused_files, process_upload_queue, score_files
+from tillgate.plans.sql_parts import json_number, score_of, time_of, unless_token
 from tillgate.quality.verdicts import issues_label, score_label
 from tillgate.sources import uploads
 from tillgate.sources.dumps import Dumps
@@ -147,7 +147,7 @@ FROM files
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every uploaded file: rows kept, duplicates removed, score, status and issues."""
+    """For every uploaded file, by upload and dataset: rows kept, duplicates removed, score, status and issues."""
     return score_files(_files(spark, data_dir)).withColumns(
         {"score": score_label(F.col("score")), "issues": issues_label(F.col("issues"))}
     )
@@ -155,7 +155,7 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 VALIDATION_REPORT_SQL = f"""
 WITH {_FILES}, {_SCORES}
-SELECT file_id, rows_kept, dupes_removed, score || '/10' AS score, status, issues FROM scores
+SELECT load_id, dataset, file_id, rows_kept, dupes_removed, score || '/10' AS score, status, issues FROM scores
 """
 
 
@@ -195,3 +195,29 @@ SELECT load_id, dataset, rows_kept, dupes_removed, score, status, accepted,
            AS is_live
 FROM judged
 """
+
+
+def job_gate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bad files that the model gate passed and the good ones that it failed, from its recorded replies."""
+    return audit_gate(Store.scratch(spark), _files(spark, data_dir), Dumps(spark, data_dir).spread("scorer_replies"))
+
+
+JOB_GATE_AUDIT_SQL = f"""
+WITH {_FILES}, {_SCORES},
+answers AS (
+    SELECT load_id, dataset,
+           if(contains(reply_text, '```json'), regexp_extract(reply_text, '(?s)```json(.*?)(```|$)', 1), reply_text)
+               AS answer,
+           CASE WHEN json_valid(answer) THEN answer END AS doc
+    FROM scorer_replies WHERE outcome = 'answered'
+),
+opinions AS (
+    SELECT load_id, dataset, min({json_number("doc->'$.quality_score_1_to_10'")}) AS model_score
+    FROM answers GROUP BY 1, 2
+)
+SELECT load_id, dataset, file_id, status = 'PASSED' AS file_passed, model_score,
+       CASE WHEN model_score IS NULL THEN 'unjudged' WHEN model_score >= 7 AND NOT file_passed THEN 'missed'
+            WHEN model_score < 7 AND file_passed THEN 'false_alarm' ELSE 'agreed' END AS finding
+FROM scores LEFT JOIN opinions USING (load_id, dataset)
+QUALIFY row_number() OVER (PARTITION BY load_id, dataset ORDER BY uploaded_at DESC, file_id DESC) = 1
+"""

@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillgate.analytics import weather
 from tillgate.jobs.weather import (
+    LINE_DIGEST,
     WEATHER_HOURLY,
     WEATHER_LOG,
+    WEATHER_MART,
     append_responses,
     ingest_landed_responses,
+    refresh_feed,
     replay_hourly_series,
 )
+from tillgate.operators.frames import stack
 from tillgate.plans.sql_parts import PURCHASE_TIME, READINGS, json_number, time_of
 from tillgate.session import scratch_dir
 from tillgate.sources import responses
 from tillgate.sources.dumps import Dumps
-from tillgate.sources.store import Store
+from tillgate.sources.store import INGEST_DATE, Store
 
 _HOURLY = f"""
 elements AS (
@@ -101,12 +106,35 @@ def job_weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the responses as JSON files, ingest that folder and return the stored log."""
     store = Store.scratch(spark)
     ingest_landed_responses(store, _land(spark, data_dir))
-    return store.read(WEATHER_LOG).drop("ingest_date")
+    return store.read(WEATHER_LOG).drop(INGEST_DATE, LINE_DIGEST)
 
 
 JOB_WEATHER_INGEST_SQL = f"WITH {READINGS} SELECT * FROM readings"
 
 
+def job_feed_refresh(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
+    """Land the responses in three deliveries, refresh the feed after each and return each state of its mart."""
+    store, landing, states = Store.scratch(spark), scratch_dir(spark, "responses"), []
+    for delivery in range(deliveries):
+        landed = _responses(spark, data_dir).where(F.pmod("response_id", F.lit(deliveries)) == delivery)
+        responses.write_responses(landed, landing)
+        refresh_feed(store, landing)
+        stored = store.snapshot()
+        log_rows = F.lit(stored.row_count(WEATHER_LOG)).cast("bigint").alias("log_rows")
+        states.append(stored.read(WEATHER_MART).select(F.lit(delivery).alias("delivery"), "*", log_rows))
+    return stack(states)
+
+
+JOB_FEED_REFRESH_SQL = f"""
+WITH {READINGS}
+SELECT delivery,
+       row_number() OVER (PARTITION BY delivery ORDER BY ingested_at DESC, response_id DESC)::INT AS position,
+       readings.*, count(*) OVER (PARTITION BY delivery) AS log_rows
+FROM readings JOIN (VALUES (0), (1), (2)) AS deliveries(delivery) ON (response_id % 3 + 3) % 3 <= delivery
+QUALIFY position <= 10
+"""
+
+
 def rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The responses that give no reading, with their status and the reason."""
     return responses.rejects_of(_responses(spark, data_dir))
@@ -132,7 +160,7 @@ JOB_FEED_REPLAY_SQL = f"WITH {READINGS}, {_HOURLY} SELECT * FROM hourly"
 
 def recent_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten newest readings."""
-    return weather.recent_readings(_readings(spark, data_dir))
+    return weather.recent_readings(_readings(spark, data_dir).drop("raw_json"))
 
 
 RECENT_READINGS_SQL = f"""
@@ -195,8 +223,7 @@ FROM members WHERE path IS NOT NULL GROUP BY 1, 2
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the hourly temperature forecasts were off, by hours of lead."""
-    payloads = _payloads(spark, data_dir)
-    return weather.forecast_accuracy(responses.readings_of(payloads), responses.hourly_series_of(payloads))
+    return weather.forecast_accuracy(_payloads(spark, data_dir))
 
 
 FORECAST_ACCURACY_SQL = f"""

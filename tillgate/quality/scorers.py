@@ -1,4 +1,4 @@
-"""Ready-made scorers: a hosted language model, and two that need no network."""
+"""Ready-made scorers: a hosted language model, and one that needs no network."""
 
 from __future__ import annotations
 
@@ -64,13 +64,6 @@ class HostedModel:
             return json.load(response)["choices"][0]["message"]["content"]
 
 
-def completeness_scorer(request: str) -> str:
-    """Score any sample by its share of values that are present. An empty sample gets no score."""
-    cells = [cell for row in _sample_in(request) for cell in row.items()]
-    absent = [name for name, value in cells if value is None]
-    return _answer(len(cells) - len(absent), len(cells), [f"Missing {name}" for name in sorted(set(absent))])
-
-
 def purchase_time_scorer(request: str) -> str:
     """Score orders by their share of readable purchase times. It refuses to judge rows without an id."""
     orders = _sample_in(request)

@@ -29,6 +29,8 @@ DEFAULT_CONF = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # A job of several tables generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # The default lists a partitioned table with one task for every folder.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -46,6 +48,14 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_like(spark: SparkSession) -> SparkSession:
+    """A session with the same settings but views of its own."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

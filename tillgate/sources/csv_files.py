@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,24 +24,58 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _INFERRED_AS = {"integer": INTEGER, "float": "double", "boolean": "boolean"}
+# A line in which every quote belongs to a field that also ends there.
+_CLOSED_FIELD = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_CLOSED_LINE = rf"\uFEFF?+{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+"
 
 
-def read_csv(
-    spark: SparkSession, path: str, dataset: Dataset | None = None, *, multiline: bool = True
-) -> DataFrame:
-    """Read a CSV file, or a folder of parts with the same header, binding columns by name.
+def read_csv(spark: SparkSession, path: str, dataset: Dataset | None = None) -> DataFrame:
+    """Read a CSV file, or a folder of parts with the same header, binding columns by :func:`column_labels`.
 
     Null tokens become null. The columns that ``dataset`` declares get their types, with null for an
     unreadable value; all others stay text, so leading zeros survive.
 
-    Quoted line breaks need ``multiline``, under which one task reads each file. Deliver large dumps in
-    parts, or switch it off to let Spark split a single file that has none.
+    A large file is split over many tasks unless a quoted field spans lines, which a parallel pass over the
+    text finds out. Such a file can only be parsed from its start, and its rows are spread straight afterwards.
     """
-    fields = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False).csv(str(path))
-    rows = fields.select(*(null_if_token(named(name)).alias(name) for name in fields.columns))
+    lines = spark.read.text(str(path))
+    splits = lines.rdd.getNumPartitions()
+    is_large = splits > spark.read.text(str(path), wholetext=True).rdd.getNumPartitions()
+    open_lines = lines.where(F.col("value").contains('"') & ~matches_whole(F.col("value"), _CLOSED_LINE))
+    is_split = is_large and open_lines.isEmpty()
+
+    def read(**options: bool) -> DataFrame:
+        return spark.read.options(**{**_DIALECT, "multiLine": not is_split, **options}).csv(str(path))
+
+    fields = read(enforceSchema=False)
+    labels = dict(enumerate(fields.columns))
+    # Spark appends its position to a name that is empty or repeated, and then no longer accepts the header.
+    if any(label.endswith(str(index)) for index, label in labels.items()):
+        header = [name or "" for name in read(header=False).first()]
+        if header != fields.columns:
+            fields, labels = read(enforceSchema=True), column_labels(header, dataset)
+    if is_large and not is_split:
+        fields = fields.repartition(splits)
+    rows = fields.select(*(null_if_token(named(fields.columns[at])).alias(label) for at, label in labels.items()))
     return with_declared_types(rows, dataset) if dataset else rows
 
 
+def column_labels(header: Sequence[str], dataset: Dataset | None) -> dict[int, str]:
+    """The positions of a header that count, with their column names. Of a repeated name the first counts.
+
+    An extra column that is unnamed, or differs from another only in case, gets its number appended.
+    """
+    declared = dataset.columns if dataset else {}
+    taken, labels = {name.lower() for name in declared}, {}
+    for name in dict.fromkeys(header):
+        index, label = header.index(name), name
+        while name not in declared and (not label or label.lower() in taken):
+            label = f"{label or 'column'}_{index + 1}"
+        taken.add(label.lower())
+        labels[index] = label
+    return labels
+
+
 def with_declared_types(rows: DataFrame, dataset: Dataset) -> DataFrame:
     """Cast the text columns that ``dataset`` declares as numbers; what does not fit becomes null."""
     kinds = {name: kind for name, kind in dataset.columns.items() if kind != TEXT and name in rows.columns}
@@ -71,27 +105,23 @@ def bundle_paths(folder: str, file_names: Mapping[str, str] | None = None) -> di
     return {name: f"{str(folder).rstrip('/')}/{file_name}" for name, file_name in names.items()}
 
 
-def read_bundle(
-    spark: SparkSession, paths: Mapping[str, str], *, multiline: bool = True
-) -> dict[str, DataFrame]:
+def read_bundle(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, DataFrame]:
     """Read the shop datasets whose files are there, with a warning for each that is not."""
     files = Files(spark)
     readers = {}
     for name, path in paths.items():
         if files.exists(path):
-            readers[name] = partial(read_csv, spark, path, SHOP_DATASETS[name], multiline=multiline)
+            readers[name] = partial(read_csv, spark, path, SHOP_DATASETS[name])
         else:
             log.warning("Skipping dataset %s: there is no file at %s.", name, path)
     return run_together(spark, readers)
 
 
-def read_folder(
-    spark: SparkSession, folder: str, file_names: Mapping[str, str] | None = None, *, multiline: bool = True
-) -> dict[str, DataFrame]:
+def read_folder(spark: SparkSession, folder: str, file_names: Mapping[str, str] | None = None) -> dict[str, DataFrame]:
     """:func:`read_bundle` for one folder. Files may be absent, but an absent folder is a mistake."""
     if not Files(spark).exists(folder):
         raise FileNotFoundError(f"There is no folder at {folder}.")
-    return read_bundle(spark, bundle_paths(folder, file_names), multiline=multiline)
+    return read_bundle(spark, bundle_paths(folder, file_names))
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:

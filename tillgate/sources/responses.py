@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillgate.datasets import RESPONSE_SCHEMA
-from tillgate.functions.documents import as_array, as_number, as_text, member, parse_object
+from tillgate.functions.documents import as_array, as_number, as_text, parse_object
 from tillgate.functions.times import EXACT_JSON_TIMES, parse_forecast_time
 from tillgate.operators.frames import evaluate_once
 
@@ -21,11 +21,15 @@ LOCATION = ("latitude", "longitude")
 # The measures that a payload reports for the present moment and for every hour.
 CURRENT_MEASURES = ("temperature_2m", "wind_speed_10m")
 HOURLY_MEASURES = ("temperature_2m", "relative_humidity_2m", "wind_speed_10m")
+# Spark fills the last column with the text of a line that it cannot read.
+LANDED_SCHEMA = f"{RESPONSE_SCHEMA}, _corrupt_record string"
+
+_READING_PATHS = {name: name for name in LOCATION} | {name: f"current.{name}" for name in CURRENT_MEASURES}
 
 
 def read_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Read all JSON-lines files under a landing folder. A line that is not an envelope gives nulls."""
-    return spark.read.schema(RESPONSE_SCHEMA).options(recursiveFileLookup=True).json(str(folder))
+    return spark.read.schema(LANDED_SCHEMA).options(recursiveFileLookup=True).json(str(folder))
 
 
 def write_responses(responses: DataFrame, folder: str) -> None:
@@ -35,50 +39,47 @@ def write_responses(responses: DataFrame, folder: str) -> None:
 
 def payloads_of(responses: DataFrame) -> DataFrame:
     """The unchanged bodies of successful responses, stamped with their time of receipt or else the present."""
-    return responses.where(F.col("status") == HTTP_OK).select(
-        "response_id",
-        F.coalesce("received_at", F.current_timestamp()).alias("ingested_at"),
-        F.col("body").alias("raw_json"),
-    )
+    successful = responses.where(F.col("status") == HTTP_OK)
+    return successful.select("response_id", _ingested_at(), F.col("body").alias("raw_json"))
 
 
-def with_document(payloads: DataFrame, members: Sequence[str] | None = None) -> DataFrame:
-    """The payloads that are JSON objects, with the named members, or all, parsed once into ``document``."""
+def with_document(payloads: DataFrame, paths: Sequence[str] | None = None) -> DataFrame:
+    """The payloads that are JSON objects, with the members at ``paths``, or all, parsed once into ``document``."""
     kept = payloads.select("response_id", "ingested_at", "raw_json")
-    parsed = evaluate_once(kept, document=parse_object(F.col("raw_json"), members))
+    parsed = evaluate_once(kept, document=parse_object(F.col("raw_json"), paths))
     return parsed.where(F.col("document").isNotNull())
 
 
 def readings_of(payloads: DataFrame) -> DataFrame:
     """One flat row per JSON object. A value that is absent or no number is null and spoils no other."""
-    document = F.col("document")
-    return with_document(payloads, [*LOCATION, "current"]).select(
-        "response_id",
-        *(as_number(document[name]).alias(name) for name in LOCATION),
-        *(as_number(member(document["current"], name)).alias(name) for name in CURRENT_MEASURES),
-        "ingested_at",
-        "raw_json",
-    )
+    documents = with_document(payloads, list(_READING_PATHS.values()))
+    return documents.select("response_id", *_reading(), "ingested_at", "raw_json")
 
 
-def rejects_of(responses: DataFrame) -> DataFrame:
-    """The responses that give no reading, with their status and the ``reason``."""
+def with_outcome(responses: DataFrame) -> DataFrame:
+    """Add to every response its reading and ``ingested_at``, or the ``reason`` why it gives none."""
+    body = F.when(F.col("status") == HTTP_OK, F.col("body"))
     reason = (
         F.when(F.col("status").isNull(), "unreadable_envelope")
         .when(F.col("status") != HTTP_OK, "error_status")
-        .when(parse_object(F.col("body"), []).isNull(), "not_a_json_object")
+        .when(F.col("document").isNull(), "not_a_json_object")
     )
-    judged = evaluate_once(responses, reason=reason).where(F.col("reason").isNotNull())
-    return judged.select("response_id", "status", "received_at", "reason")
+    parsed = evaluate_once(responses, document=parse_object(body, list(_READING_PATHS.values())))
+    return parsed.select(*responses.columns, *_reading(), _ingested_at(), reason.alias("reason"))
+
+
+def rejects_of(responses: DataFrame) -> DataFrame:
+    """The responses that give no reading, with their status and the ``reason``."""
+    return with_outcome(responses).dropna(subset="reason").select("response_id", "status", "received_at", "reason")
 
 
 def hourly_series_of(payloads: DataFrame) -> DataFrame:
     """One row per payload and element of ``hourly.time``, with the measures at the same ``position``."""
-    document = F.col("document")
+    document, paths = F.col("document"), {name: f"hourly.{name}" for name in ("time", *HOURLY_MEASURES)}
     series = evaluate_once(
-        with_document(payloads, [*LOCATION, "hourly"]),
+        with_document(payloads, [*LOCATION, *paths.values()]),
         **{name: as_number(document[name]) for name in LOCATION},
-        **{name: as_array(member(document["hourly"], name)) for name in ("time", *HOURLY_MEASURES)},
+        **{name: as_array(document[path]) for name, path in paths.items()},
     )
     hours = evaluate_once(
         series.select("*", F.posexplode("time").alias("position", "hour")),
@@ -86,3 +87,23 @@ def hourly_series_of(payloads: DataFrame) -> DataFrame:
     )
     measures = (as_number(F.get(name, "position")).alias(name) for name in HOURLY_MEASURES)
     return hours.select("response_id", "position", *LOCATION, "forecast_time", *measures, "ingested_at")
+
+
+def temperatures_of(payloads: DataFrame) -> DataFrame:
+    """One reading per JSON object, with its hourly ``forecasts`` of ``time`` and ``temperature``."""
+
+    def forecast(time: Column, temperature: Column) -> Column:
+        return F.struct(parse_forecast_time(as_text(time)).alias("time"), as_number(temperature).alias("temperature"))
+
+    series = ["hourly.time", "hourly.temperature_2m"]
+    forecasts = F.zip_with(*(as_array(F.col("document")[path]) for path in series), forecast)
+    documents = with_document(payloads, [*_READING_PATHS.values(), *series])
+    return documents.select(*_reading(), "ingested_at", forecasts.alias("forecasts"))
+
+
+def _reading() -> list[Column]:
+    return [as_number(F.col("document")[path]).alias(name) for name, path in _READING_PATHS.items()]
+
+
+def _ingested_at() -> Column:
+    return F.coalesce("received_at", F.current_timestamp()).alias("ingested_at")

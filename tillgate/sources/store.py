@@ -3,7 +3,7 @@
 Spark's ``overwrite`` empties a folder before it writes, and knows one table at a time. Here Spark writes
 every change to a new folder, and one small numbered manifest then says which paths make up each table::
 
-    <root>/tables/<table>/<write id>/part-*.parquet
+    <root>/tables/<table>/store_write=<id>/[ingest_date=<day>/]part-*.parquet
     <root>/versions/<number>.json
 
 Readers follow the highest manifest, so a job that fails or is killed before that step leaves no trace
@@ -19,7 +19,7 @@ import threading
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
@@ -28,14 +28,21 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillgate.functions.text import named
 from tillgate.operators.joins import lookup
-from tillgate.session import run_together, scratch_dir, small_frame
+from tillgate.operators.ranking import newest_per_key
+from tillgate.session import run_together, scratch_dir, session_like, small_frame
 from tillgate.sources.files import Files
 
 log = logging.getLogger(__name__)
 
+# A table that has a date of this name is partitioned by it.
+INGEST_DATE = "ingest_date"
+
 _TABLE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 _COMMIT_LOCK = threading.Lock()
+# The column that numbers the upserts of a table.
+_CHANGE_NO = "_change_no"
 
 
 class MissingTableError(LookupError):
@@ -76,13 +83,12 @@ class Store:
             return change.replace_all(tables)
 
     def sql(self, statement: str) -> DataFrame:
-        """Run SQL over the current tables under their full names. A bad statement raises."""
-        snapshot = Store(self.spark, self.root).snapshot()
-        with ExitStack() as views:
-            for table in snapshot.tables:
-                snapshot.read(table).createTempView(table)
-                views.callback(self.spark.catalog.dropTempView, table)
-            return self.spark.sql(statement)
+        """Run SQL over the current tables under their full names, apart from the caller's views."""
+        session = session_like(self.spark)
+        snapshot = Store(session, self.root).snapshot()
+        for table in snapshot.tables:
+            snapshot.read(table).createTempView(table)
+        return session.sql(statement)
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -106,7 +112,8 @@ class Store:
     def scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
         if not paths:
             return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*map(self.data_path, paths))
+        reader = self.spark.read.schema(schema).option("basePath", self.data_path(paths[0].partition("/")[0]))
+        return reader.parquet(*map(self.data_path, paths)).select(*map(named, schema.names))
 
     def _newest_version(self) -> int:
         """Versions have no gaps, so a few probes find the last one without listing them all."""
@@ -138,22 +145,26 @@ class Snapshot:
             raise MissingTableError(f"The store at {self.store.root} lacks: {', '.join(missing)}")
 
     def read(self, name: str) -> DataFrame:
-        return self.store.scan(self.paths(name), self.schema(name))
-
-    def paths(self, name: str) -> list[str]:
-        return self._entry(name)["paths"]
+        """The table, with the newest upserted row of a key in place of all its others."""
+        entry = self.entry(name)
+        rows = self.store.scan(entry["paths"], self.schema(name))
+        if not entry.get("changes"):
+            return rows
+        changes = self.store.scan(entry["changes"], self.schema(name).add(_CHANGE_NO, "integer"))
+        newest = newest_per_key(changes, entry["key"], [_CHANGE_NO]).drop(_CHANGE_NO)
+        return lookup(rows, changes.select(*entry["key"]), entry["key"], "anti").union(newest)
 
     def schema(self, name: str) -> StructType:
-        return StructType.fromJson(self._entry(name)["schema"])
+        return StructType.fromJson(self.entry(name)["schema"])
 
     def row_count(self, name: str) -> int:
-        """The number of rows, as counted when they were written."""
-        return self._entry(name)["rows"]
+        """The number of rows. Only a table that was upserted since its last compaction has to be read for it."""
+        return self.read(name).count() if self.entry(name).get("changes") else self.entry(name)["rows"]
 
     def mark(self, name: str) -> Any:
         return self.marks.get(self.store.full_name(name))
 
-    def _entry(self, name: str) -> dict:
+    def entry(self, name: str) -> dict:
         self.require(name)
         return self.tables[self.store.full_name(name)]
 
@@ -180,14 +191,6 @@ class Written:
         return self.store.scan(self.paths, self.schema)
 
 
-@dataclass(frozen=True)
-class Upserted:
-    """The rows that an upsert brought, and the stored rows whose places they took."""
-
-    added: Written
-    displaced: DataFrame
-
-
 class Transaction:
     """Changes to be published as one version. Each table may be changed once; ``base`` is what it sees."""
 
@@ -200,11 +203,13 @@ class Transaction:
     def stage(self, name: str, rows: DataFrame, measurement: Measurement | None = None) -> Written:
         """Write rows to a new folder of a table without making them part of it."""
         measurement = measurement or Measurement()
-        path = f"{self.store.full_name(name)}/{uuid.uuid4().hex}"
+        path = f"{self.store.full_name(name)}/store_write=w{uuid.uuid4().hex}"
+        if days := [column for column, kind in rows.dtypes if (column, kind) == (INGEST_DATE, "date")]:
+            rows = rows.hint("rebalance", *days)
         observation = Observation()
         figures = [figure.alias(label) for label, figure in {**measurement.figures, "_count": F.count("*")}.items()]
         kept = rows.withColumns(measurement.helpers).observe(observation, *figures).drop(*measurement.helpers)
-        kept.write.parquet(self.store.data_path(path))
+        kept.write.parquet(self.store.data_path(path), partitionBy=days)
 
         observed = dict(observation.get)
         count = observed.pop("_count")
@@ -213,7 +218,7 @@ class Transaction:
     def replace(self, name: str, rows: DataFrame, measurement: Measurement | None = None) -> Written:
         """Make ``rows`` the whole table."""
         written = self.stage(name, rows, measurement)
-        self._set(name, written.schema, written.paths, written.count)
+        self._set(name, written.schema, {"paths": written.paths, "rows": written.count})
         return written
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
@@ -225,10 +230,10 @@ class Transaction:
         """Add rows, creating the table if it is absent. Earlier files are not touched."""
         if name not in self.base:
             return self.replace(name, rows)
-        schema = self._widened_schema(name, rows)
+        schema, entry = self._widened_schema(name, rows), self.base.entry(name)
         written = self.stage(name, rows)
-        paths = [*self.base.paths(name), *written.paths]
-        self._set(name, schema, paths, self.base.row_count(name) + written.count)
+        grown = {"paths": entry["paths"] + written.paths, "rows": entry["rows"] + written.count}
+        self._set(name, schema, entry | grown)
         return written
 
     def append_new(self, name: str, rows: DataFrame, key: Sequence[str], among: Column | None = None) -> Written:
@@ -241,29 +246,18 @@ class Transaction:
             rows = lookup(rows, known.select(*key).distinct(), key, "anti", nulls_match=True)
         return self.append(name, rows)
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> Upserted:
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> Written:
         """Let each row, one per non-null key, take the place of all stored rows with its key.
 
-        Only the files that hold such a key are written again.
+        Only these rows are written. Readers apply them until the table is replaced, as compacting it does.
         """
-        if name not in self.base or not self.base.row_count(name):
-            added = self.append(name, rows)
-            return Upserted(added, self.store.scan([], added.schema))
-        schema = self._widened_schema(name, rows)
-        added = self.stage(name, rows)
-
-        keys, stored = added.read().select(*key), self.base.read(name)
-        located = stored.select(*key, F.substring_index("_metadata.file_path", "/", -3).alias("_file"))
-        # One row per file: no more than the listing that Spark holds to plan any scan of this table.
-        hits = dict(lookup(located, keys, key, "semi").groupBy("_file").count().collect())
-        affected = self.store.scan(list(hits), schema)
-
-        paths = self.base.paths(name)
-        if hits:
-            files = {"/".join(path.split("/")[-3:]) for path in stored.inputFiles()}
-            paths = [*sorted(files - set(hits)), *self.stage(name, lookup(affected, keys, key, "anti")).paths]
-        self._set(name, schema, [*paths, *added.paths], self.base.row_count(name) - sum(hits.values()) + added.count)
-        return Upserted(added, lookup(affected, keys, key, "semi"))
+        if name not in self.base:
+            return self.replace(name, rows)
+        schema, entry = self._widened_schema(name, rows), self.base.entry(name)
+        changes = entry.get("changes", [])
+        written = self.stage(name, rows.withColumn(_CHANGE_NO, F.lit(len(changes))))
+        self._set(name, schema, entry | {"key": list(key), "changes": changes + written.paths})
+        return written
 
     def mark(self, name: str, value: Any) -> None:
         """Publish a small note with the tables, such as the last batch that a stream has applied."""
@@ -282,7 +276,7 @@ class Transaction:
             while not self._publish_after(self.store.snapshot()):
                 log.info("Another job published first; trying the next version.")
         for table, entry in self._tables.items():
-            log.info("Table %s now has %d rows.", table, entry["rows"])
+            log.info("Table %s now has %d rows%s.", table, entry["rows"], ", and upserts" * ("changes" in entry))
 
     def _publish_after(self, newest: Snapshot) -> bool:
         clashes = [name for name in self._tables if newest.tables.get(name) != self.base.tables.get(name)]
@@ -293,11 +287,11 @@ class Transaction:
         path = self.store.manifest_path(newest.version + 1)
         return self.store.files.create_text(path, json.dumps(manifest))
 
-    def _set(self, name: str, schema: StructType, paths: list[str], count: int) -> None:
+    def _set(self, name: str, schema: StructType, entry: dict) -> None:
         table = self.store.full_name(name)
         if table in self._tables:
             raise ValueError(f"Table {table} was already changed in this transaction.")
-        entry = {"schema": schema.jsonValue(), "paths": paths, "rows": count}
+        entry = entry | {"schema": schema.jsonValue()}
         if entry != self.base.tables.get(table):
             self._tables[table] = entry
 

@@ -17,6 +17,7 @@ from tillgate.functions.numbers import parse_integer, parse_money
 from tillgate.functions.text import VALUE_SHAPES, matches_whole, null_if_token
 from tillgate.functions.times import parse_shop_time
 from tillgate.operators.frames import count_of, evaluate_once
+from tillgate.sources.csv_files import column_labels
 
 
 def with_header(files: DataFrame) -> DataFrame:
@@ -104,18 +105,8 @@ def infer_types(files: DataFrame) -> DataFrame:
 
 
 def table_of(files: DataFrame, dataset: Dataset, header: Sequence[str]) -> DataFrame:
-    """The records of files with the given header as a table of text columns, extra ones included.
-
-    An extra column that is unnamed, or differs from another only in case, gets its number appended.
-    """
-    taken = {name.lower() for name in dataset.columns}
-    columns = []
-    for name in dict.fromkeys(header):
-        index, label = header.index(name), name
-        while name not in dataset.columns and (not label or label.lower() in taken):
-            label = f"{label or 'column'}_{index + 1}"
-        taken.add(label.lower())
-        columns.append(field_at(index).alias(label))
+    """The records of files with the given header as a table of text columns, extra ones included."""
+    columns = (field_at(index).alias(label) for index, label in column_labels(header, dataset).items())
     return records_of(with_header(files)).select(*columns)
 
 

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The copies of one row are thinned out in this many tasks before the survivors meet in one.
+_SALTS = 256
 
-def first_occurrences(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the micro-batch that first brings it. It needs the update output mode.
 
-    ``dropDuplicates`` on a stream sends every copy of a row to one task. An aggregation merges them before
-    the shuffle, and the time that Spark fixes for each micro-batch tells new rows from known ones.
+def first_occurrences(stream: DataFrame, identity: str) -> DataFrame:
+    """One row for each value of the column ``identity``, in the micro-batch that first brings it.
+
+    On a stream, ``dropDuplicates`` merges nothing before its shuffle, so alone it would send every copy of a row to
+    one task. It therefore runs twice, first with a salt.
     """
-    batch_time = F.current_timestamp()
-    seen = stream.withColumn("_seen", batch_time).groupBy(*stream.columns).agg(F.min("_seen").alias("_seen"))
-    return seen.where(F.col("_seen") == batch_time).drop("_seen")
+    salted = stream.withColumn("_salt", F.spark_partition_id() % _SALTS)
+    return salted.dropDuplicates([identity, "_salt"]).drop("_salt").dropDuplicates([identity])

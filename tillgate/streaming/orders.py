@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import partial
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillgate.datasets import ORDER_UPDATE_SCHEMA, ORDERS
+from tillgate.functions.numbers import fingerprint
 from tillgate.jobs.error_log import ERROR_LOG, append_failures
 from tillgate.jobs.loading import FAILED, PASSED
 from tillgate.jobs.order_merges import VERSION
@@ -38,7 +39,8 @@ def stream_distinct_orders(store: Store, folder: str, pace: Pace = CATCH_UP) ->
         change.append(DISTINCT_ORDER_ROWS, unseen)
 
     rows = read_landing(store.spark, folder, ORDER_UPDATE_SCHEMA, pace).select(*ORDERS.columns)
-    return start(store, DISTINCT_ORDER_ROWS, first_occurrences(rows), append, pace, "update")
+    unseen = first_occurrences(rows.withColumn("digest", fingerprint(*rows.columns)), "digest")
+    return start(store, DISTINCT_ORDER_ROWS, unseen.drop("digest"), append, pace)
 
 
 def stream_status_counts(store: Store, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -57,11 +59,13 @@ def stream_gated_batches(
 ) -> StreamingQuery:
     """Publish each export batch that passes the rules; quarantine and log each that does not.
 
-    A batch must land whole. A micro-batch therefore takes all that has landed, whatever its size. A row
-    that comes after its batch was judged is quarantined, since no gate has seen it.
+    A batch must land whole, in one file or folder. A backlog is taken in steps of bounded size, and a step that
+    ends inside a folder fetches the rest of its batches from there. A row that comes after its batch was judged is
+    quarantined, since no gate has seen it.
     """
-    updates = read_landing(store.spark, folder, ORDER_UPDATE_SCHEMA, replace(pace, max_bytes=None))
-    return start(store, BATCH_VERDICTS, updates, partial(_gate_batches, rules or standard_rules()), pace)
+    delivery = F.regexp_replace("_metadata.file_path", r"/[^/]*\z", "").alias("delivery")
+    arrivals = read_landing(store.spark, folder, ORDER_UPDATE_SCHEMA, pace).select("batch_id", delivery)
+    return start(store, BATCH_VERDICTS, arrivals, partial(_gate_batches, rules or standard_rules()), pace)
 
 
 def _move_orders(change: Transaction, touched: DataFrame) -> None:
@@ -70,16 +74,23 @@ def _move_orders(change: Transaction, touched: DataFrame) -> None:
     def counted(orders: DataFrame, step: int) -> DataFrame:
         return orders.select("order_status", F.lit(step).alias("order_count"))
 
-    upserted = change.upsert(CURRENT_STATUS, touched, ["order_id"])
-    moves = [counted(upserted.added.read(), 1), counted(upserted.displaced, -1)]
+    touched = change.upsert(CURRENT_STATUS, touched, ["order_id"]).read()
+    moves = [counted(touched, 1)]
     if STATUS_COUNTS in change.base:
-        moves.append(change.base.read(STATUS_COUNTS).drop("share"))
+        former = lookup(change.base.read(CURRENT_STATUS), touched.select("order_id"), "order_id", "semi")
+        moves += [counted(former, -1), change.base.read(STATUS_COUNTS).drop("share")]
     counts = stack(moves).groupBy("order_status").agg(F.sum("order_count").alias("order_count"))
     change.replace(STATUS_COUNTS, with_share(counts.where(F.col("order_count") > 0), "order_count"))
 
 
-def _gate_batches(rules: Rules, change: Transaction, updates: DataFrame) -> None:
-    rows = updates.distinct()
+def _gate_batches(rules: Rules, change: Transaction, arrivals: DataFrame) -> None:
+    low, high, deliveries = arrivals.agg(F.min("batch_id"), F.max("batch_id"), F.collect_set("delivery")).first()
+    # Batch ids rise with time, so their range lets every scan here skip the files of other days.
+    in_range = F.col("batch_id").between(low, high)
+    reader = arrivals.sparkSession.read.schema(ORDER_UPDATE_SCHEMA)
+    landed = reader.parquet(*map(unquote, deliveries), recursiveFileLookup=True)
+    rows = _rows_of(arrivals.select("batch_id").distinct(), landed.where(in_range)).distinct()
+
     clean_rows = F.count_if(~any_of(rules(ORDERS, rows).values()))
     score = quality_score(clean_rows, F.count("*"))
     scored = rows.groupBy("batch_id").agg(
@@ -90,13 +101,13 @@ def _gate_batches(rules: Rules, change: Transaction, updates: DataFrame) -> None
         F.max("exported_at").alias("exported_at"),
     )
     # A batch that is delivered again keeps its first verdict, so only new batches come back from this.
-    verdicts = change.append_new(BATCH_VERDICTS, scored, ["batch_id"]).read()
+    verdicts = change.append_new(BATCH_VERDICTS, scored, ["batch_id"], in_range).read()
     passed, failed = (verdicts.where(F.col("status") == status) for status in (PASSED, FAILED))
-    held_back = stack([_rows_of(failed, rows), *_stragglers(change.base, rows)])
+    held_back = stack([_rows_of(failed, rows), *_stragglers(change.base, rows, in_range)])
     writes = {
         PUBLISHED_UPDATES: partial(change.append, PUBLISHED_UPDATES, _rows_of(passed, rows)),
         QUARANTINED_UPDATES: partial(change.append, QUARANTINED_UPDATES, held_back),
-        ERROR_LOG: partial(append_failures, change, _as_failures(failed)),
+        ERROR_LOG: partial(append_failures, change, _as_failures(failed), are_new=True),
     }
     run_together(change.store.spark, writes)
 
@@ -105,14 +116,14 @@ def _rows_of(batches: DataFrame, rows: DataFrame) -> DataFrame:
     return lookup(rows, batches.select("batch_id"), "batch_id", "semi")
 
 
-def _stragglers(stored: Snapshot, rows: DataFrame) -> list[DataFrame]:
+def _stragglers(stored: Snapshot, rows: DataFrame, in_range: Column) -> list[DataFrame]:
     """The unseen rows of batches judged earlier. Stored rows are scanned only if such a batch has come again."""
     if BATCH_VERDICTS not in stored:
         return []
-    judged = stored.read(BATCH_VERDICTS)
+    judged = stored.read(BATCH_VERDICTS).where(in_range)
     if _rows_of(judged, rows.select("batch_id").distinct()).isEmpty():
         return []
-    seen = stack(stored.read(table).select("update_id") for table in (PUBLISHED_UPDATES, QUARANTINED_UPDATES))
+    seen = stack(stored.read(table).where(in_range) for table in (PUBLISHED_UPDATES, QUARANTINED_UPDATES))
     return [_rows_of(judged, rows).join(seen, "update_id", "anti")]
 
 

@@ -1,19 +1,19 @@
 """The monthly revenue mart, kept up to date from separate streams of orders and payments.
 
 A stream-to-stream join would keep every row of both sides, and pair all rows of one order id in one task.
-Here each side is reduced to counts and sums per order in a stored ledger, and a micro-batch adds to the
-mart only the products of those in which at least one side is new.
+Here the stream's state holds counts and sums per order. A micro-batch gives them for the orders that it touches,
+once in total and once for its own files, and the mart grows by the pairs in which at least one side is new.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillgate.analytics.sales import FIRST_YEAR, is_bought_since, purchase_month
 from tillgate.datasets import ORDERS, PAYMENTS
-from tillgate.functions.numbers import fingerprint
+from tillgate.functions.numbers import fingerprint, or_zero
 from tillgate.functions.times import month_number_label
 from tillgate.operators.frames import stack
 from tillgate.sources.store import Store, Transaction
@@ -21,8 +21,8 @@ from tillgate.streaming.dedup import first_occurrences
 from tillgate.streaming.runner import CATCH_UP, Pace, read_landing, start
 
 MONTHLY_REVENUE = "monthly_revenue"
-# Entries with a month count order rows; those without count and sum payments.
-REVENUE_LEDGER = "monthly_revenue_ledger"
+# A frequency sketch with room for every month of a four-digit year counts exactly, and grows only with those it sees.
+_ROWS_PER_MONTH = "approx_top_k(month, 120000, 120000)"
 
 
 def stream_monthly_revenue(
@@ -33,29 +33,36 @@ def stream_monthly_revenue(
     payments = read_landing(store.spark, payments_folder, PAYMENTS.schema, pace)
     # A digest stands in for the columns that tell rows apart but add nothing to the mart.
     dated = orders.where(is_bought_since(orders, from_year))
+    file = F.xxhash64("_metadata.file_path").alias("file")
     sides = [
-        dated.select(fingerprint(*orders.columns).alias("digest"), "order_id", purchase_month(orders)),
-        payments.select(fingerprint(*payments.columns).alias("digest"), "order_id", "payment_value"),
+        dated.select(fingerprint(*orders.columns).alias("digest"), file, "order_id", purchase_month(orders)),
+        payments.select(fingerprint(*payments.columns).alias("digest"), file, "order_id", "payment_value"),
     ]
-    unseen = first_occurrences(stack(sides).where(F.col("order_id").isNotNull()))
-    return start(store, MONTHLY_REVENUE, unseen, _add_to_mart, pace, "update")
+    tallies = (
+        first_occurrences(stack(sides).where(F.col("order_id").isNotNull()), "digest")
+        .withColumn("file", F.explode(F.array("file", F.lit(None))))
+        .groupBy("order_id", "file")
+        .agg(
+            F.expr(_ROWS_PER_MONTH).alias("months"),
+            F.count_if(F.col("month").isNull()).alias("payments"),
+            F.sum("payment_value").alias("paid"),
+        )
+    )
+    return start(store, MONTHLY_REVENUE, tallies, _add_to_mart, pace, "update")
 
 
-def _add_to_mart(change: Transaction, rows: DataFrame) -> None:
-    entries = rows.groupBy("order_id", "month").agg(F.count("*").alias("rows"), F.sum("payment_value").alias("paid"))
-    ledger = change.append(REVENUE_LEDGER, entries).read().withColumn("is_new", F.lit(True))
-    if REVENUE_LEDGER in change.base:
-        earlier = change.base.read(REVENUE_LEDGER).join(ledger, "order_id", "semi")
-        ledger = ledger.unionByName(earlier.withColumn("is_new", F.lit(False)))
+def _add_to_mart(change: Transaction, tallies: DataFrame) -> None:
+    """All rows of an order pair with its new payments, and its new rows with the earlier payments too."""
+    is_new, order = F.col("file").isNotNull(), Window.partitionBy("order_id")
+
+    def partners(name: str) -> Column:
+        new, total = (F.sum(F.when(chosen, F.col(name))).over(order) for chosen in (is_new, ~is_new))
+        return F.when(is_new, total - or_zero(new)).otherwise(new).alias(name)
 
-    totals = ledger.groupBy("order_id", "month", "is_new").agg(F.sum("rows").alias("rows"), F.sum("paid").alias("paid"))
-    orders = totals.where(F.col("month").isNotNull()).drop("paid")
-    payments = totals.where(F.col("month").isNull()).select(
-        "order_id", "paid", F.col("rows").alias("payments"), F.col("is_new").alias("is_newly_paid")
-    )
     parts = (
-        orders.join(payments, "order_id")
-        .where(F.col("is_new") | F.col("is_newly_paid"))
+        tallies.select("months", partners("payments"), partners("paid"))
+        .select(F.inline("months").alias("month", "rows"), "payments", "paid")
+        .where(F.col("month").isNotNull() & (F.col("payments") > 0))
         .select(
             month_number_label(F.col("month")).alias("month"),
             (F.col("rows") * F.col("payments")).alias("orders"),

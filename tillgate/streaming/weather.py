@@ -1,16 +1,12 @@
-"""Streams over landed weather responses, which arrive as JSON-lines files."""
+"""Live figures from landed weather responses, which arrive as JSON-lines files."""
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillgate.analytics.weather import daily_figures
 from tillgate.datasets import RESPONSE_SCHEMA
-from tillgate.jobs.weather import WEATHER_LOG, weather_rows
-from tillgate.session import run_together
 from tillgate.sources.responses import LOCATION, payloads_of, readings_of
 from tillgate.sources.store import Store, Transaction
 from tillgate.streaming.runner import CATCH_UP, Pace, read_landing, start
@@ -18,16 +14,6 @@ from tillgate.streaming.runner import CATCH_UP, Pace, read_landing, start
 WEATHER_DAILY = "weather_daily"
 
 
-def stream_weather_log(store: Store, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Append each response to the same log and rejects as the batch job, without reading either."""
-
-    def append(change: Transaction, responses: DataFrame) -> None:
-        tables = weather_rows(responses)
-        run_together(store.spark, {table: partial(change.append, table, rows) for table, rows in tables.items()})
-
-    return start(store, WEATHER_LOG, read_landing(store.spark, folder, RESPONSE_SCHEMA, pace, "json"), append, pace)
-
-
 def stream_daily_weather(store: Store, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep the figures per location and day. There is no watermark: a late response counts in its own day."""
 
