@@ -119,7 +119,8 @@ def test_every_longer_span_scores_higher(spark):
 
 def test_absurd_amounts_keep_bins_of_their_own(spark):
     traits = small_frame(spark, [("a", 1e20), ("b", 1e20), ("c", 1e30)], "order_id string, amount double")
-    assert_rows(order_anomalies.anomaly_scores(traits).drop("anomaly_score"), [("a", None), ("b", None), ("c", "amount")])
+    reasons = order_anomalies.anomaly_scores(traits).drop("anomaly_score")
+    assert_rows(reasons, [("a", None), ("b", None), ("c", "amount")])
 
 
 def test_identical_buyers_share_one_segment(spark):

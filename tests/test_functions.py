@@ -118,7 +118,8 @@ def test_of_a_repeated_key_the_last_counts_in_any_session(apply, default_setting
         '{"a": {"x": 1, "x": 2}}': None,
         '{"a": {"n": 1, "n": 2}} x': None,
     }
-    assert apply(lambda body: F.to_json(documents.parse_object(body, ["a.n"])["a.n"]), list(bodies)) == [*bodies.values()]
+    found = apply(lambda body: F.to_json(documents.parse_object(body, ["a.n"])["a.n"]), list(bodies))
+    assert found == list(bodies.values())
 
 
 def test_only_json_numbers_count_as_numbers(apply):

@@ -22,7 +22,18 @@ def assert_scales(result: DataFrame) -> None:
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, odd_dir, empty_dir):
+def checked_steps(spark):
+    """Hold all that a plan writes or checkpoints on the way to the same standard as its result."""
+    frame_type = type(spark.range(0))
+    write, checkpoint = frame_type.write.fget, frame_type.checkpoint
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "write", property(lambda rows: assert_scales(rows) or write(rows)))
+        patch.setattr(frame_type, "checkpoint", lambda rows: assert_scales(rows) or checkpoint(rows))
+        yield
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_dir, empty_dir, checked_steps):
     """The selected comparisons, started together because each spends most of its time on small stages."""
     folders = {"given": data_dir("sf0.01"), "odd": odd_dir, "empty": empty_dir}
 

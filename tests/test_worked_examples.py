@@ -60,12 +60,14 @@ def reply(load, dataset, score, issues=(), outcome="answered"):
 
 
 def test_a_mean_payment_skips_null_values_and_null_orders(run):
-    payments = [payment("a", "0.01"), payment("a", "0.02", 2), payment("a", None, 3), payment("b", None), payment(None, 5)]
+    payments = [payment("a", "0.01"), payment("a", "0.02", 2), payment("a", None, 3)]
+    payments += [payment("b", None), payment(None, 5)]
     assert_rows(run("round_money", payments=payments), [("a", 0.03, 0.02), ("b", None, None)])
 
 
 def test_growth_needs_the_month_straight_before(run):
-    orders = [order("1"), order("2", bought="02-01"), order("3", bought="04-01"), order("4", "d"), order("5", status="x")]
+    orders = [order("1"), order("2", bought="02-01"), order("3", bought="04-01")]
+    orders += [order("4", "d"), order("5", status="x")]
     payments = [payment(key, value) for key, value in zip("12345", (10, 15, 5, 30, 99), strict=True)]
     assert_rows(
         run("state_monthly_growth", customers=[customer("c"), customer("d", None)], orders=orders, payments=payments),
@@ -104,7 +106,8 @@ def test_a_delivery_is_late_only_on_a_later_date(run):
 
 def test_lines_are_judged_by_their_orders_earliest_handover(run):
     orders = [order("a", shipped="01-12 06"), order("a", shipped="01-20")]
-    items = [item("a", 1, limit="01-12"), item("a", 2, limit="01-12 06"), item("a", 3), item("b", seller="t", limit="01-01")]
+    items = [item("a", 1, limit="01-12"), item("a", 2, limit="01-12 06"), item("a", 3)]
+    items += [item("b", seller="t", limit="01-01")]
     expected = [("s", 3, 2, 1, 0.5, 6.0), ("t", 1, 0, 0, None, None)]
     assert_rows(run("seller_shipping_delays", orders=orders, items=items), expected)
 
@@ -132,7 +135,8 @@ def test_an_order_gets_the_last_reading_at_or_before_it(run):
 
 
 def test_the_latest_reading_keeps_its_gaps(run):
-    polled = [response(9, "01-09", 5), response(1, "01-10", 6), response(2, "01-10"), response(3, "01-11", 7, status=500)]
+    polled = [response(9, "01-09", 5), response(1, "01-10", 6), response(2, "01-10")]
+    polled += [response(3, "01-11", 7, status=500)]
     expected = (-10.5, -40.0, 2, None, None, instant("2018-01-10"), polled[2][2])
     assert_rows(run("latest_reading", weather_responses=polled), [expected])
 
@@ -158,14 +162,16 @@ def test_a_profile_counts_code_points_and_tells_empty_from_null(run):
 
 def test_copies_of_a_key_are_no_conflict(run):
     customers = [customer("c"), customer("c"), customer("c", "BB"), customer("d"), customer(None), customer(None)]
-    conflicts = run("key_conflicts", customers=customers, payments=[payment("o", 1), payment("o", 1), payment("o", 1, 2)])
+    payments = [payment("o", 1), payment("o", 1), payment("o", 1, 2)]
+    conflicts = run("key_conflicts", customers=customers, payments=payments)
     assert_rows(conflicts, [("customers", "c", None, 3, 2, 1, True), ("payments", "o", 1, 2, 1, 1, False)])
 
 
 def test_orphans_are_counted_in_both_directions(run):
     orders = [order("1"), order("2", "C"), order("3", "C"), order("4", None)]
+    customers, items = [customer("c"), customer("d")], [item("1"), item("9")]
     assert_rows(
-        run("referential_integrity", customers=[customer("c"), customer("d")], orders=orders, items=[item("1"), item("9")]),
+        run("referential_integrity", customers=customers, orders=orders, items=items),
         [
             ("orders", "customers", 4, 1, 2, 1, 1),
             ("customers", "orders", 2, 0, 1, 1, 1),
@@ -197,13 +203,15 @@ def test_a_row_that_breaks_two_rules_costs_the_score_once(run):
 
 
 def test_the_two_gates_differ_only_without_a_score(run):
-    replies = [reply(1, "items", 7), reply(2, "items", 9, outcome="skipped"), reply(3, "orders", 6.5), reply(3, "items", "8")]
+    replies = [reply(1, "items", 7), reply(2, "items", 9, outcome="skipped")]
+    replies += [reply(3, "orders", 6.5), reply(3, "items", "8")]
     expected = [(1, 1, 0, 7.0, True, True, ""), (2, 1, 0, None, True, False, "items")]
     assert_rows(run("quality_gate", scorer_replies=replies), [*expected, (3, 2, 1, 6.5, False, False, "items, orders")])
 
 
 def test_issues_rank_by_loads_and_ties_share_a_rank(run):
-    replies = [reply(1, "items", 4, ["a", "a", "b"]), reply(1, "items", 8, ["b"]), reply(2, "items", 9, ["a", "c", "None"])]
+    replies = [reply(1, "items", 4, ["a", "a", "b"]), reply(1, "items", 8, ["b"])]
+    replies += [reply(2, "items", 9, ["a", "c", "None"])]
     expected = [("items", "a", 2, 2, 1, 6.5, 1), ("items", "b", 2, 1, 1, 6.0, 2), ("items", "c", 1, 1, 0, 9.0, 2)]
     assert_rows(run("gate_issue_ranking", scorer_replies=replies), expected)
 
@@ -221,8 +229,10 @@ def test_unreadable_fields_become_null_and_are_counted(run):
 
 
 def test_every_header_position_gets_its_own_type(run):
-    inferred = run("infer_csv_types", upload_files=[upload(1, "a,a,b,c,d\n007,1,TRUE, 1,NA\n-2,0.5,false"), upload(2, "")])
-    columns = [("a", "integer", 2, 0), ("a", "float", 2, 0), ("b", "boolean", 2, 0), ("c", "text", 1, 1), ("d", "empty", 0, 2)]
+    files = [upload(1, "a,a,b,c,d\n007,1,TRUE, 1,NA\n-2,0.5,false"), upload(2, "")]
+    columns = [("a", "integer", 2, 0), ("a", "float", 2, 0), ("b", "boolean", 2, 0)]
+    columns += [("c", "text", 1, 1), ("d", "empty", 0, 2)]
+    inferred = run("infer_csv_types", upload_files=files)
     assert_rows(inferred, [(1, number, *column) for number, column in enumerate(columns, 1)])
 
 
@@ -245,8 +255,8 @@ GOOD_FILE, BAD_FILE = ORDERS_HEADER + f"o,c,new,{day('01-10')}\n" * 2, ORDERS_HE
 
 def test_the_validation_report_names_upload_and_dataset(run):
     report = run("validation_report", upload_files=[upload(1, GOOD_FILE, "orders", 5), upload(2, BAD_FILE, "orders", 6)])
-    expected = [(5, "orders", 1, 1, 1, "10/10", "PASSED", "None"), (6, "orders", 2, 1, 0, "1/10", "FAILED", "missing_value")]
-    assert_rows(report, expected)
+    passed = (5, "orders", 1, 1, 1, "10/10", "PASSED", "None")
+    assert_rows(report, [passed, (6, "orders", 2, 1, 0, "1/10", "FAILED", "missing_value")])
 
 
 def test_the_audit_holds_the_lowest_score_against_the_newest_file(run):
