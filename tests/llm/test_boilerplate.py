@@ -67,7 +67,8 @@ def test_hosts_and_visible_text(spark):
         ("not a url", ""),
         (None, None),
     ]
-    parsed = small_frame(spark, rows, "url string, html string").select(host_of(F.col("url")), visible_text(F.col("html")))
+    raw = small_frame(spark, rows, "url string, html string")
+    parsed = raw.select(host_of(F.col("url")), visible_text(F.col("html")))
     assert rows_of(parsed) == [("www.example.com", "a b\nc"), ("[::1]", "1 < 2\n&lt; ©"), (None, ""), (None, None)]
 
 

@@ -57,7 +57,8 @@ def test_texts_full_of_markers_round_trip(spark):
 
 def test_odd_rows_and_a_long_conversation_round_trip(spark):
     rows = [(1, n, ("user", "assistant")[n % 2], f"turn {n}") for n in range(129)]
-    rows += [(2, 0, None, None), (2, None, "assistant", "last"), (2, 1, "assistant", ""), *[(2, 1, "assistant", "b")] * 2]
+    rows += [(2, 0, None, None), (2, None, "assistant", "last"), (2, 1, "assistant", "")]
+    rows += [(2, 1, "assistant", "b")] * 2
     rows += [(3, 0, "user", "unanswered"), (None, 0, "assistant", "lost"), (4, 0, "assistant", "<" + "\\" * 500_000)]
     assert_round_trip(spark, rows)
 

@@ -64,7 +64,8 @@ def test_an_empty_table(spark):
 def test_topics_and_word_counts(spark):
     texts = [(None,), ("",), ("A GOAL,\ta\nmatch: a vote",), ("vote goal",), ("x " * 100_000 + "vote",)]
     topics = {"politics": ["vote"], "sport": ["goal", "match"]}
-    found = small_frame(spark, texts, "text string").select(keyword_topic(F.col("text"), topics), word_count(F.col("text")))
+    docs = small_frame(spark, texts, "text string")
+    found = docs.select(keyword_topic(F.col("text"), topics), word_count(F.col("text")))
     assert rows_of(found) == [("general", 0), ("general", 0), ("sport", 6), ("politics", 2), ("politics", 100_001)]
 
 
