@@ -61,6 +61,12 @@ def test_crowded_anchors_and_odd_rows_equal_brute_force(spark, length):
     assert_rows(remove_repeats(documents(spark, rows), min_length=length, bucket_copies=8), brute_force(rows, length))
 
 
+def test_a_passage_is_found_where_a_very_long_text_is_divided(spark):
+    text = prose(5, 30_000)
+    rows = [(0, text), (1, text[65_535:65_735]), (2, text[131_072:131_272])]
+    assert_rows(remove_repeats(documents(spark, rows)), brute_force(rows, 200))
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
 

@@ -47,6 +47,7 @@ from tillgate.operators.frames import stack
 from tillgate.operators.joins import lookup
 from tillgate.session import scratch_tables, write_pass
 
+_PIECE_WINDOWS = 1 << 16
 # Anchors share a bucket if the places that name them lie in the same stretch of this many bytes.
 _STRETCH = 1024
 # The bytes of buckets that a task holds at once, and those whose suffix arrays it builds together.
@@ -73,9 +74,7 @@ def remove_repeats(docs: DataFrame, *, min_length: int = 200, bucket_copies: int
     if min_length < 1 or bucket_copies < 4:
         raise ValueError("A repeat has at least 1 byte, and a bucket holds at least 4 copies.")
     texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
-    pieces = texts.withColumns({"piece": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")})
-
-    repeats = []
+    pieces, repeats = _first_pieces(texts, min_length), []
     with scratch_tables(docs.sparkSession) as save:
         for anchor_length in chain((min_length // 4, min_length * 4 // 5), repeat(min_length)):
             pick = partial(_pick_anchors, window=min_length, anchor_length=max(anchor_length, 1))
@@ -91,6 +90,17 @@ def remove_repeats(docs: DataFrame, *, min_length: int = 200, bucket_copies: int
     return lookup(texts, marks, DOCUMENT_KEY, "left", nulls_match=True).mapInArrow(_remove_marks, _RESULT)
 
 
+def _first_pieces(texts: DataFrame, window: int) -> DataFrame:
+    """Every window in exactly one piece. The pieces of a long text overlap, and keep a task's arrays small."""
+    last_start = F.length("text").cast("long") - window
+    piece_text = F.substring("text", F.col("offset").cast("int") + 1, _PIECE_WINDOWS + window - 1)
+    return (
+        texts.where(last_start >= 0)
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), last_start, F.lit(_PIECE_WINDOWS))))
+        .withColumns({"piece": F.col("offset"), "text": piece_text})
+    )
+
+
 def _plan_cuts(anchors: DataFrame, bucket_copies: int) -> DataFrame:
     """For every piece, its runs of windows whose anchor recurs, each with the anchor's home and number of parts."""
     # The document decides first, so that the anchors of one passage agree on their home.
