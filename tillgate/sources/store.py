@@ -31,7 +31,7 @@ from pyspark.sql.types import StructType
 from tillgate.functions.text import named
 from tillgate.operators.joins import lookup
 from tillgate.operators.ranking import newest_per_key
-from tillgate.session import run_together, scratch_dir, session_like, small_frame
+from tillgate.session import run_together, scoped_conf, scratch_dir, session_like, small_frame
 from tillgate.sources.files import Files
 
 log = logging.getLogger(__name__)
@@ -43,6 +43,8 @@ _TABLE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 _COMMIT_LOCK = threading.Lock()
 # The column that numbers the upserts of a table.
 _CHANGE_NO = "_change_no"
+# A backfill of many days costs by the file, so even few bytes are worth all cores.
+_MANY_WRITERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 class MissingTableError(LookupError):
@@ -209,7 +211,8 @@ class Transaction:
         observation = Observation()
         figures = [figure.alias(label) for label, figure in {**measurement.figures, "_count": F.count("*")}.items()]
         kept = rows.withColumns(measurement.helpers).observe(observation, *figures).drop(*measurement.helpers)
-        kept.write.parquet(self.store.data_path(path), partitionBy=days)
+        with scoped_conf(rows.sparkSession, _MANY_WRITERS if days else {}):
+            kept.write.parquet(self.store.data_path(path), partitionBy=days)
 
         observed = dict(observation.get)
         count = observed.pop("_count")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
 from functools import partial
 from urllib.parse import unquote
 
@@ -64,7 +65,8 @@ def stream_gated_batches(
     quarantined, since no gate has seen it.
     """
     delivery = F.regexp_replace("_metadata.file_path", r"/[^/]*\z", "").alias("delivery")
-    arrivals = read_landing(store.spark, folder, ORDER_UPDATE_SCHEMA, pace).select("batch_id", delivery)
+    written = F.unix_seconds("_metadata.file_modification_time").alias("written")
+    arrivals = read_landing(store.spark, folder, ORDER_UPDATE_SCHEMA, pace).select("batch_id", delivery, written)
     return start(store, BATCH_VERDICTS, arrivals, partial(_gate_batches, rules or standard_rules()), pace)
 
 
@@ -84,13 +86,7 @@ def _move_orders(change: Transaction, touched: DataFrame) -> None:
 
 
 def _gate_batches(rules: Rules, change: Transaction, arrivals: DataFrame) -> None:
-    low, high, deliveries = arrivals.agg(F.min("batch_id"), F.max("batch_id"), F.collect_set("delivery")).first()
-    # Batch ids rise with time, so their range lets every scan here skip the files of other days.
-    in_range = F.col("batch_id").between(low, high)
-    reader = arrivals.sparkSession.read.schema(ORDER_UPDATE_SCHEMA)
-    landed = reader.parquet(*map(unquote, deliveries), recursiveFileLookup=True)
-    rows = _rows_of(arrivals.select("batch_id").distinct(), landed.where(in_range)).distinct()
-
+    rows, in_range = _whole_batches(arrivals)
     clean_rows = F.count_if(~any_of(rules(ORDERS, rows).values()))
     score = quality_score(clean_rows, F.count("*"))
     scored = rows.groupBy("batch_id").agg(
@@ -112,6 +108,22 @@ def _gate_batches(rules: Rules, change: Transaction, arrivals: DataFrame) -> Non
     run_together(change.store.spark, writes)
 
 
+def _whole_batches(arrivals: DataFrame) -> tuple[DataFrame, Column]:
+    """All distinct rows of the batches that a step touches, and the range of their ids.
+
+    Batch ids rise with time, so that range lets a scan of stored rows skip the files of other days.
+    """
+    low, high, deliveries, oldest = arrivals.agg(
+        F.min("batch_id"), F.max("batch_id"), F.collect_set("delivery"), F.coalesce(F.min("written"), F.lit(1))
+    ).first()
+    # Steps take files oldest first, so the batches in older files have been judged.
+    since = {"modifiedAfter": f"{datetime.fromtimestamp(oldest - 1, UTC):%Y-%m-%dT%H:%M:%S}", "timeZone": "UTC"}
+    reader = arrivals.sparkSession.read.schema(ORDER_UPDATE_SCHEMA).options(**since, recursiveFileLookup=True)
+    in_range = F.col("batch_id").between(low, high)
+    landed = reader.parquet(*map(unquote, deliveries)).where(in_range)
+    return _rows_of(arrivals.select("batch_id").distinct(), landed).distinct(), in_range
+
+
 def _rows_of(batches: DataFrame, rows: DataFrame) -> DataFrame:
     return lookup(rows, batches.select("batch_id"), "batch_id", "semi")
 
