@@ -13,7 +13,6 @@ def spark():
         "spark.driver.memory": "6g",
         # Tests run thousands of tiny tasks, each of which would otherwise clear a large page of memory.
         "spark.buffer.pageSize": "1m",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "2",
         "spark.ui.showConsoleProgress": "false",

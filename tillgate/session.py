@@ -29,6 +29,8 @@ DEFAULT_CONF = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # A job of several tables generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording where each column was made costs several calls to the JVM for every expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The default lists a partitioned table with one task for every folder.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
