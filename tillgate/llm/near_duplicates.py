@@ -81,8 +81,9 @@ class Settings:
     def __post_init__(self) -> None:
         if min(self.shingle_size, self.leaf_size, self.shelf_size) < 1:
             raise ValueError("Shingles, leaves and shelves hold at least 1 element.")
-        if not (0 < self.threshold <= 1 and 0 < self.recall < 1):
-            raise ValueError("The threshold must lie above 0 and at most at 1, and the recall between 0 and 1.")
+        # Below one half, a document's paths would more than double with every level.
+        if not (0.5 <= self.threshold <= 1 and 0 < self.recall < 1):
+            raise ValueError("The threshold must lie from 0.5 to 1, and the recall between 0 and 1.")
 
     def trees(self) -> int:
         """How many trees reach the recall. The shared paths of a pair are a branching process."""
