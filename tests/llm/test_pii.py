@@ -19,6 +19,7 @@ from tillgate.llm.char_tagger import Tagger
 from tillgate.llm.pii import KINDS, find_personal_data, redacted, train_tagger
 from tillgate.llm.pii_examples import planted_examples
 from tillgate.llm.pii_patterns import pattern_spans
+from tillgate.session import small_frame
 
 
 def plain_matches(text):
@@ -71,11 +72,13 @@ def test_patterns_take_linear_time_on_long_runs():
     assert pattern_spans("a" * 300_000 + " @ " + "7" * 300_000 + ".1.1.1") == []
 
 
-@pytest.mark.parametrize("seed", range(5))
-def test_decoding_finds_the_best_of_all_paths(seed):
-    tagger, symbols = random_tagger(seed), np.arange(60, 66)[:, None]
-    scores = path_scores(tagger, symbols)
-    assert tuple(tagger.best_paths(tagger.emissions(symbols))[:, 0]) == max(scores, key=scores.get)
+@pytest.mark.parametrize("plain_lead", range(5))
+def test_decoding_finds_the_best_of_all_paths(plain_lead):
+    for seed in range(40):
+        tagger, symbols = random_tagger(seed), np.arange(60, 65)[:, None]
+        tagger.bias[0] += plain_lead
+        scores = path_scores(tagger, symbols)
+        assert tuple(tagger.best_paths(symbols.T)[0]) == max(scores, key=scores.get)
 
 
 def test_gradients_equal_finite_differences():
@@ -115,6 +118,13 @@ def test_odd_rows_and_redaction(spark, tagger):
     assert_rows(found.select("doc_id", redacted(found.text, found.spans)), expected)
 
 
+def test_unusable_labels_count_as_plain_text(spark):
+    spans = [None, {"kind": "pet", "start": 0, "end": 3}, {"kind": "phone", "start": None, "end": 3}]
+    rows = [(None, None), ("", [{"kind": "phone", "start": 0, "end": 9}]), ("555-010-4477", spans)]
+    labelled = small_frame(spark, rows, "text string, spans array<struct<kind: string, start: long, end: long>>")
+    assert find_personal_data(documents(spark, [(1, "555-010-4477")]), train_tagger(labelled)).first().spans == []
+
+
 def test_an_empty_table(spark):
     empty = documents(spark, [])
     untaught = train_tagger(planted_examples(empty))

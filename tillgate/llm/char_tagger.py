@@ -6,7 +6,9 @@ the windows of a batch as their last axis, and both directions of the LSTM advan
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -62,9 +64,7 @@ class Tagger(NamedTuple):
         bases, in_text = offsets_of(counts * stride + overlap), stride * ranges(0, counts)
         padded = np.full(bases[-1], _PADDING, np.uint8)
         padded[ranges(bases[:-1], lengths)] = symbols
-        windows = sliding_window_view(padded, width)[bases[:-1].repeat(counts) + in_text]
-        batches = np.array_split(windows, -(-len(windows) // _WINDOWS_AT_ONCE))
-        paths = np.concatenate([self.best_paths(self.emissions(batch.T)).T for batch in batches])
+        paths = self.best_paths(sliding_window_view(padded, width)[bases[:-1].repeat(counts) + in_text])
 
         later = np.flatnonzero(in_text)
         disagree = paths[later - 1, stride:] != paths[later, :overlap]
@@ -77,36 +77,43 @@ class Tagger(NamedTuple):
         """Scores by position, tag and window. ``tape`` receives what :meth:`gradients` needs of every step."""
         steps, windows = symbols.shape
         symbols, number = symbols.astype(np.intp, order="C"), self.gates.dtype
-        inputs = np.zeros((2, _EMBEDDING + _HIDDEN + 1, windows), number)
+        # The loop runs once per character of the corpus, so it works in place on whole, contiguous blocks.
+        weights = np.ascontiguousarray(self.gates.reshape(2, 4, _HIDDEN, -1).swapaxes(0, 1))
+        inputs = _aligned_zeros((2, _EMBEDDING + _HIDDEN + 1, windows), number)
+        memory = _aligned_zeros((6, 2, _HIDDEN, windows), number)
+        admit, keep, show, candidate, cell, squashed = memory
+        gates, logistic_gates, state = memory[:4], memory[:3], inputs[:, _EMBEDDING:-1]
         inputs[:, -1] = 1
-        state, cell = inputs[:, _EMBEDDING:-1], np.zeros((2, _HIDDEN, windows), number)
-        scores = np.empty((steps, 2, len(self.bias), windows), number)
+
+        scores = np.tile(self.bias, (steps, 1, windows))
         for step in range(steps):
             for direction, position in enumerate((step, -1 - step)):
                 self.embedding.take(symbols[position], axis=1, out=inputs[direction, :_EMBEDDING], mode="clip")
-            gates = self.gates @ inputs
-            np.tanh(gates, out=gates)
+            np.matmul(weights, inputs, out=gates)
             # The logistic function is a shifted tanh, so one call serves all four gates.
-            gates[:, : 3 * _HIDDEN] *= 0.5
-            gates[:, : 3 * _HIDDEN] += 0.5
-            admit, keep, show, candidate = _four_gates(gates)
-            earlier, cell = cell, keep * cell + admit * candidate
-            squashed = np.tanh(cell)
+            np.tanh(gates, out=gates)
+            logistic_gates *= 0.5
+            logistic_gates += 0.5
+            cell *= keep
+            cell += np.multiply(admit, candidate, out=squashed)
+            np.tanh(cell, out=squashed)
             if tape is not None:
-                tape.append((inputs.copy(), gates, earlier, squashed))
-            np.multiply(show, squashed, out=state)
-            np.matmul(self.output, state, out=scores[step])
-        return scores[:, 0] + scores[::-1, 1] + self.bias
-
-    def best_paths(self, emissions: np.ndarray) -> np.ndarray:
-        """Viterbi decoding: the tags by position and window."""
-        best = emissions.copy()
-        for step in range(1, len(best)):
-            best[step] += (best[step - 1, :, None] + self.transitions[:, :, None]).max(axis=0)
-        tags = np.empty((len(best), best.shape[2]), np.uint8)
-        tags[-1] = best[-1].argmax(axis=0)
-        for step in range(len(best) - 2, -1, -1):
-            tags[step] = (best[step].T + self.transitions.T[tags[step + 1]]).argmax(axis=1)
+                tape.append((inputs.copy(), memory.copy()))
+            for direction, position in enumerate((step, -1 - step)):
+                np.multiply(show[direction], squashed[direction], out=state[direction])
+                scores[position] += self.output[direction] @ state[direction]
+        return scores
+
+    def best_paths(self, windows: np.ndarray) -> np.ndarray:
+        """The most likely tags for every row of symbols. Rows that are provably plain text need no search."""
+        open_rows, open_emissions = [], []
+        for first in range(0, len(windows), _WINDOWS_AT_ONCE):
+            emissions = self.emissions(windows[first : first + _WINDOWS_AT_ONCE].T)
+            rows = np.flatnonzero(_best_run_bound(emissions, self.transitions) >= 0)
+            open_rows.append(first + rows)
+            open_emissions.append(emissions.take(rows, axis=2))
+        tags = np.zeros(windows.shape, np.uint8)
+        tags[np.concatenate(open_rows)] = _viterbi(np.concatenate(open_emissions, axis=2), self.transitions).T
         return tags
 
     def gradients(self, symbols: np.ndarray, tags: np.ndarray) -> Tagger:
@@ -118,15 +125,18 @@ class Tagger(NamedTuple):
         d_embedded = np.empty((len(tape), 2, _EMBEDDING, tags.shape[1]), self.gates.dtype)
         d_state = d_cell = 0
         for step in reversed(range(len(tape))):
-            inputs, gates, earlier, squashed = tape[step]
-            admit, keep, show, candidate = _four_gates(gates)
+            inputs, (admit, keep, show, candidate, cell, squashed) = tape[step]
             d_output += d_scores[step] @ (show * squashed).mT
             d_state = d_state + self.output.mT @ d_scores[step]
             d_cell = d_cell + d_state * show * (1 - squashed * squashed)
-            d_sums = np.concatenate(
-                (d_cell * candidate, d_cell * earlier, d_state * squashed, d_cell * admit * (1 - candidate**2)), axis=1
+            admitted = admit * candidate
+            by_gate = (
+                2 * d_cell * admitted * (1 - admit),
+                2 * d_cell * (cell - admitted) * (1 - keep),
+                2 * d_state * show * squashed * (1 - show),
+                d_cell * (admit - admitted * candidate),
             )
-            d_sums[:, : 3 * _HIDDEN] *= 2 * gates[:, : 3 * _HIDDEN] * (1 - gates[:, : 3 * _HIDDEN])
+            d_sums = np.concatenate(by_gate, axis=1)
             d_gates += d_sums @ inputs.mT
             d_inputs = self.gates.mT @ d_sums
             d_embedded[step], d_state, d_cell = d_inputs[:, :_EMBEDDING], d_inputs[:, _EMBEDDING:-1], d_cell * keep
@@ -157,8 +167,35 @@ def train(
     return tagger
 
 
-def _four_gates(gates: np.ndarray) -> np.ndarray:
-    return gates.reshape(2, 4, _HIDDEN, -1).swapaxes(0, 1)
+def _aligned_zeros(shape: tuple[int, ...], number: np.dtype) -> np.ndarray:
+    """Zeros that start on a cache line, so that no vector instruction straddles two."""
+    size = math.prod(shape) * number.itemsize
+    spare = np.zeros(size + 64, np.uint8)
+    return spare[-spare.ctypes.data % 64 :][:size].view(number).reshape(shape)
+
+
+def _best_run_bound(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """Per window, an upper bound on what any run of other tags can gain over plain text."""
+    moves = transitions - transitions[0, 0]
+    staying = moves[1:, 1:].max(axis=0)
+    gains = reduce(np.maximum, (emissions[:, tag] + move for tag, move in enumerate(staying, 1))) - emissions[:, 0]
+    opening, closing = (moves[0, 1:] - staying).max(), moves[1:, 0].max()
+    # Each row becomes the best run that ends there. At the window's edges, a run is neither opened nor closed.
+    gains[0] -= staying.min()
+    for step in range(1, len(gains)):
+        gains[step] += np.maximum(gains[step - 1], opening)
+    return np.maximum(gains.max(axis=0) + closing, gains[-1])
+
+
+def _viterbi(best: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """The best paths. The emissions in ``best`` turn into the scores of the best paths up to each position."""
+    for step in range(1, len(best)):
+        best[step] += (best[step - 1, :, None] + transitions[:, :, None]).max(axis=0)
+    tags = np.empty((len(best), best.shape[2]), np.uint8)
+    tags[-1] = best[-1].argmax(axis=0)
+    for step in range(len(best) - 2, -1, -1):
+        tags[step] = (best[step] + transitions[:, tags[step + 1]]).argmax(axis=0)
+    return tags
 
 
 def _crf_gradients(emissions: np.ndarray, transitions: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
