@@ -6,6 +6,7 @@ which reads every character of its documents. Nothing is shuffled.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -21,8 +22,8 @@ from tillgate.llm.texts import decoded, keyed_texts, text_blocks, text_or_empty
 from tillgate.operators.sampling import bounded_sample
 
 KINDS = (*PATTERN_KINDS, "national_id")
-# No value of any kind is shorter than this, so a shorter run of tags is noise.
-_SHORTEST_SPAN = 7
+# A value has seven characters or more, and a digit or an at sign in some spelling. Other runs of tags are noise.
+_PLAUSIBLE = re.compile(r"(?is)(?=.{7}).*(?:[0-9@]|[\[(]at[\])]|\bdot\b)")
 
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "learned": pa.bool_()})
 _FOUND = "doc_id long, text string, spans array<struct<kind: string, start: long, end: long, learned: boolean>>"
@@ -92,9 +93,8 @@ def _spans(texts: list[str], tagger: Tagger) -> list[list[tuple]]:
             is_taken[offset + span.start : offset + span.end] = True
 
     starts, sizes = runs(tags, owners)
-    is_span = (tags[starts] > 0) & (sizes >= _SHORTEST_SPAN)
-    for start, end in zip(starts[is_span], (starts + sizes)[is_span], strict=True):
-        if not is_taken[start:end].any():
-            offset = offsets[owners[start]]
-            found[owners[start]].append((KINDS[tags[start] - 1], start - offset, end - offset, True))
+    for start, size in zip(starts[tags[starts] > 0], sizes[tags[starts] > 0], strict=True):
+        row, first = owners[start], start - offsets[owners[start]]
+        if _PLAUSIBLE.match(texts[row][first : first + size]) and not is_taken[start : start + size].any():
+            found[row].append((KINDS[tags[start] - 1], first, first + size, True))
     return [sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]))) for spans in found]
