@@ -40,18 +40,19 @@ HARMLESS_FORMS = (
     *("#", "##", "###", "####", "#.#", "#.#.#", "v#.##", "##%", "$###.##", "#,###,###", "(####)", "[##]", "####-####"),
     *("####-##-##", "##/##/####", "##:##", "##:##:##", "@W", "W.com", "https://W.org/W", "(W)", "[W]", "at W."),
     *("X" * 8, "X" * 32, '"' + "X" * 40 + '"', "XXXXXXXX-XXXX-XXXX-XXXX-XXXXXXXXXXXX"),
+    *("W W W W W W W W", "W, W. W W W, W W.", "W W-W W's W W"),
 )
 _EXCERPT_LENGTH = 120
+_EXAMPLES = "text string, spans array<struct<kind: string, start: long, end: long>>"
 
 
 def planted_examples(docs: DataFrame, count: int = 6000) -> DataFrame:
-    """About ``count`` rows of ``text`` and ``spans``, cut from at most that many documents; none if there is none."""
+    """``count`` rows of ``text`` and ``spans``, cut from random places of the documents; none if there is none."""
     texts = keyed_texts(docs)
     per_document = math.ceil(count / max(texts.count(), 1))
     start = F.pmod("seed", F.greatest(F.length("text") - _EXCERPT_LENGTH, F.lit(1))).cast("int") + 1
     excerpts = (
-        bounded_sample(texts, count)
-        .withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(per_document))))
+        texts.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(per_document))))
         .withColumn("seed", F.xxhash64("doc_id", "text_hash", "draw"))
         .select("seed", F.make_valid_utf8(F.substring("text", start, _EXCERPT_LENGTH)).alias("text"))
     )
@@ -61,7 +62,7 @@ def planted_examples(docs: DataFrame, count: int = 6000) -> DataFrame:
             examples = (_example(text, random.Random(seed)) for seed, text in frame.itertuples(index=False))
             yield pd.DataFrame([(text, [span._asdict() for span in spans]) for text, spans in examples])
 
-    return excerpts.mapInPandas(plant, "text string, spans array<struct<kind: string, start: long, end: long>>")
+    return bounded_sample(excerpts, count).mapInPandas(plant, _EXAMPLES)
 
 
 def _example(excerpt: str, draw: random.Random) -> tuple[str, list[Span]]:
