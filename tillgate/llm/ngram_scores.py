@@ -5,7 +5,8 @@ exploded into n-grams, the n-grams are counted in shards of their hash, each sha
 n-grams that fall into it, and the counts are summed into a score per document.
 
 A row for every n-gram would shuffle many times the corpus. So documents travel in blocks: a block sends each of its
-distinct n-grams once, and all that it sends to one shard share a row. This also pre-aggregates frequent words.
+distinct n-grams once, and all that it sends to one shard share a row. This also pre-aggregates frequent words. Such
+rows are built and read a batch at a time, so they stay cheap when a larger corpus has more shards and shorter rows.
 """
 
 from __future__ import annotations
@@ -13,15 +14,25 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillgate.llm.arrays import owners_of, pack, python_rows, ranges, runs, unpack, window_hashes, window_starts
+from tillgate.llm.arrays import (
+    binary_column,
+    column,
+    flat_bytes,
+    owners_of,
+    pack,
+    python_rows,
+    ranges,
+    runs,
+    unpack,
+    window_hashes,
+    window_starts,
+)
 from tillgate.llm.texts import keyed_texts, shuffle_width, split_words, text_blocks
 from tillgate.operators.frames import stack
 from tillgate.session import scratch_tables, write_pass
@@ -29,8 +40,8 @@ from tillgate.session import scratch_tables, write_pass
 # What a block's n-grams do in a shard. Counting sorts first, so a table is complete before it is joined.
 _COUNTED, _SCORED = 0, 1
 
-_BLOCK = "doc_ids array<long>, lengths binary, vocabulary binary, tokens binary, n_tokens long"
-_NGRAMS = "shard long, block long, roles array<int>, hash_gaps binary, counts binary"
+_BLOCK = "doc_ids array<long>, lengths binary, vocabulary_gaps binary, tokens binary, n_tokens long"
+_NGRAMS = "shard long, block long, roles array<int>, hashes binary, counts binary"
 _JOINED = "block long, shard long, counts binary"
 _SCORES = "doc_id long, n_tokens long, n_backoffs long, log_score double"
 
@@ -60,7 +71,8 @@ def score_documents(
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("The order must be at least 1, and the backoff factor above 0 and at most 1.")
-    if training is None:
+    leave_out = training is None
+    if leave_out:
         blocks = _blocks(docs, [_COUNTED, _SCORED], block_bytes)
     else:
         blocks = _blocks(docs, [_SCORED], block_bytes).union(_blocks(training, [_COUNTED], block_bytes))
@@ -70,10 +82,11 @@ def score_documents(
         total = blocks.where(F.array_contains("roles", _COUNTED)).agg(F.sum("n_tokens")).first()[0] or 0
         tasks = shuffle_width(docs)
         shards = tasks * max(math.ceil(total / shard_size / tasks), 1)
-        counts = stack(save(_joined_counts(blocks, size, shards, shard_size)) for size in range(1, order + 1))
+        # One order is shuffled at a time, and the bulkiest goes first, while the least else is on disk.
+        counts = stack(save(_joined_counts(blocks, size, shards, shard_size)) for size in range(order, 0, -1))
 
         def sum_scores(block: pa.Table, joined: pa.Table) -> pa.Table:
-            return _score_block(block.to_pylist()[0], joined, order, backoff, total, leave_out=training is None)
+            return _score_block(block.to_pylist()[0], joined, order, backoff, total, leave_out)
 
         scored = blocks.where(F.array_contains("roles", _SCORED)).groupBy("block")
         scores = write_pass(scored.cogroup(counts.groupBy("block")).applyInArrow(sum_scores, _SCORES))
@@ -91,7 +104,7 @@ def _blocks(docs: DataFrame, roles: list[int], block_bytes: int) -> DataFrame:
                 {
                     "doc_ids": pa.ListArray.from_arrays([0, block.num_rows], block.column("doc_id")),
                     "lengths": [pack(words.per_text)],
-                    "vocabulary": [_pack_sorted(vocabulary)],
+                    "vocabulary_gaps": [pack(np.diff(vocabulary, prepend=np.uint64(0)))],
                     "tokens": [pack(tokens)],
                     "n_tokens": [len(tokens)],
                 }
@@ -122,14 +135,14 @@ def _explode(batches: Iterable[pa.RecordBatch], size: int, shards: int) -> Itera
         if not len(hashes):
             continue
         shard = ((hashes >> 32) * np.uint64(shards) >> 32).astype(np.int64)
-        firsts, _ = runs(shard)
+        firsts, sizes = runs(shard)
         yield pa.record_batch(
             {
                 "shard": shard[firsts],
                 "block": np.full(len(firsts), block["block"]),
-                "roles": pa.array([block["roles"]] * len(firsts), pa.list_(pa.int32())),
-                "hash_gaps": [_pack_sorted(part) for part in np.split(hashes, firsts[1:])],
-                "counts": [pack(part) for part in np.split(counts, firsts[1:])],
+                "roles": pa.repeat(pa.scalar(block["roles"], pa.list_(pa.int32())), len(firsts)),
+                "hashes": binary_column(hashes.view(np.uint8), 8 * sizes),
+                "counts": binary_column(counts.astype(np.int32).view(np.uint8), 4 * sizes),
             }
         )
 
@@ -139,7 +152,7 @@ class _CountTable:
 
     def __init__(self, buffer_size: int) -> None:
         # A last entry that counts nothing keeps every search inside the table.
-        self._hashes, self._counts = [np.array([2**64 - 1], np.uint64)], [np.zeros(1, np.uint64)]
+        self._hashes, self._counts = [np.array([2**64 - 1], np.uint64)], [np.zeros(1, np.int64)]
         self._buffer_size, self._buffered = buffer_size, 0
 
     def add(self, hashes: np.ndarray, counts: np.ndarray) -> None:
@@ -166,34 +179,33 @@ class _CountTable:
 def _count_and_join(batches: Iterable[pa.RecordBatch], shard_size: int) -> Iterator[pa.RecordBatch]:
     table, current = _CountTable(shard_size), None
     for batch in batches:
-        joined = []
-        for shard, rows in groupby(batch.to_pylist(), itemgetter("shard")):
-            if shard != current:
-                table, current = _CountTable(shard_size), shard
-            for row in rows:
-                hashes = unpack(row["hash_gaps"]).cumsum()
-                if row["role"] == _COUNTED:
-                    table.add(hashes, unpack(row["counts"]))
-                else:
-                    joined.append({"block": row["block"], "shard": shard, "counts": pack(table.counts_of(hashes))})
-        if joined:
-            yield pa.RecordBatch.from_pylist(joined)
+        shards, roles = column(batch, "shard"), column(batch, "role")
+        for first, length in zip(*runs(shards, roles), strict=True):
+            if shards[first] != current:
+                table, current = _CountTable(shard_size), shards[first]
+            rows = batch.slice(first, length)
+            hashes, sizes = flat_bytes(rows.column("hashes"))
+            if roles[first] == _COUNTED:
+                table.add(hashes.view(np.uint64), flat_bytes(rows.column("counts"))[0].view(np.int32))
+            else:
+                counts = table.counts_of(hashes.view(np.uint64)).view(np.uint8)
+                yield rows.select(["block", "shard"]).append_column("counts", binary_column(counts, sizes))
 
 
 def _score_block(block: dict, joined: pa.Table, order: int, backoff: float, total: int, leave_out: bool) -> pa.Table:
     words, lengths = _decode(block)
-    doc, answers = owners_of(lengths), joined.sort_by("shard").to_pylist()
+    doc, answers = owners_of(lengths), joined.sort_by("shard")
 
     # Every word starts as unseen, and each longer n-gram that is known and ends in it takes over.
     context_counts = np.maximum(total - lengths[doc] * leave_out, 1)
     ratios, matched = 1 / context_counts, np.zeros(len(words), np.int64)
     for size in range(1, min(order, lengths.max()) + 1):
-        starts = window_starts(lengths, size)
-        ngram = np.unique(window_hashes(words, size)[starts], return_inverse=True)[1]
-        seen = np.concatenate([unpack(row["counts"]) for row in answers if row["size"] == size]).astype(np.int64)[ngram]
+        starts, ngram = _by_ngram(words, lengths, size)
+        of_size = answers.column("counts").filter(answers.column("size").to_numpy() == size)
+        seen = flat_bytes(of_size.combine_chunks())[0].view(np.int64)[ngram]
         if leave_out:
-            _, in_doc, own = np.unique(ngram * len(lengths) + doc[starts], return_inverse=True, return_counts=True)
-            seen -= own[in_doc]
+            _, own = runs(ngram, doc[starts])
+            seen -= own.repeat(own)
         known = starts[seen > 0] + size - 1
         ratios[known], matched[known] = seen[seen > 0] / context_counts[known], size
         context_counts = np.zeros(len(words) + 1, np.int64)
@@ -210,11 +222,15 @@ def _score_block(block: dict, joined: pa.Table, order: int, backoff: float, tota
     )
 
 
-def _pack_sorted(hashes: np.ndarray) -> bytes:
-    """The gaps between sorted hashes are smaller than the hashes."""
-    return pack(np.diff(hashes, prepend=np.uint64(0)))
+def _by_ngram(words: np.ndarray, lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The starts of a block's n-grams by hash and then by place, and each one's rank among the distinct hashes."""
+    starts = window_starts(lengths, size)
+    hashes = window_hashes(words, size)[starts]
+    by_hash = hashes.argsort()
+    ngram = owners_of(runs(hashes[by_hash])[1])
+    return np.sort(ngram << 32 | starts[by_hash]) & 0xFFFFFFFF, ngram
 
 
 def _decode(block: dict) -> tuple[np.ndarray, np.ndarray]:
     """A block's word hashes, and the number of words in each of its documents."""
-    return unpack(block["vocabulary"]).cumsum()[unpack(block["tokens"])], unpack(block["lengths"]).astype(np.int64)
+    return unpack(block["vocabulary_gaps"]).cumsum()[unpack(block["tokens"])], unpack(block["lengths"]).astype(np.int64)
