@@ -85,7 +85,7 @@ def top_k(pages: DataFrame, queries: DataFrame, k: int, *, block_size: int = 100
     blocks = max(math.ceil(queries.count() / block_size), 1)
     # With few blocks, the pages are dealt into lanes so that all tasks have work. A tile is a block and a lane.
     tasks = shuffle_width(pages)
-    lanes = math.ceil(tasks / blocks)
+    lanes = max(min(math.ceil(tasks / blocks), pages.count()), 1)
 
     def tiles(first: Column, count: int, step: int) -> Column:
         return F.explode(F.sequence(first, first + (count - 1) * step, F.lit(step))).alias("tile")
