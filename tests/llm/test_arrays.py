@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import words_of
-from tillgate.llm.arrays import pack, unpack, whole_groups
+from tillgate.llm.arrays import from_varints, pack, to_varints, unpack, whole_groups
 from tillgate.llm.texts import split_words, text_blocks
 
 
@@ -16,6 +16,12 @@ def test_packing_round_trips(values):
     assert unpack(pack(np.array(values, np.uint64))).tolist() == values
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 2**63 - 1) | st.sampled_from([127, 128, 2**56 - 1, 2**56])))
+def test_varints_round_trip(values):
+    assert from_varints(to_varints(np.array(values, np.int64))[0]).tolist() == values
+
+
 @settings(deadline=None)
 @given(st.lists(st.text("aA b\n\x00é", max_size=40), min_size=1, max_size=5))
 def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):

@@ -115,6 +115,20 @@ def unpack(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(8, count).T).view("<u8").ravel()
 
 
+def to_varints(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative numbers in base 128, with the top bit set in each one's last byte, and how many bytes each takes."""
+    sizes = 1 + np.searchsorted(128 ** np.arange(1, 9), values, "right")
+    digits = (values.repeat(sizes) >> 7 * ranges(0, sizes) & 127).astype(np.uint8)
+    digits[sizes.cumsum() - 1] |= 128
+    return digits, sizes
+
+
+def from_varints(digits: np.ndarray) -> np.ndarray:
+    """The numbers that :func:`to_varints` was given."""
+    firsts, sizes = runs_between(digits[:-1] >= 128, len(digits))
+    return np.add.reduceat((digits & 127).astype(np.int64) << 7 * ranges(0, sizes), firsts)
+
+
 def column(rows: pa.RecordBatch, name: str) -> np.ndarray:
     """A column without nulls as an array."""
     return rows.column(name).to_numpy(zero_copy_only=False)

@@ -24,11 +24,14 @@ from tillgate.llm.arrays import (
     binary_column,
     column,
     flat_bytes,
+    from_varints,
+    offsets_of,
     owners_of,
     pack,
     python_rows,
     ranges,
     runs,
+    to_varints,
     unpack,
     window_hashes,
     window_starts,
@@ -188,8 +191,9 @@ def _count_and_join(batches: Iterable[pa.RecordBatch], shard_size: int) -> Itera
             if roles[first] == _COUNTED:
                 table.add(hashes.view(np.uint64), flat_bytes(rows.column("counts"))[0].view(np.int32))
             else:
-                counts = table.counts_of(hashes.view(np.uint64)).view(np.uint8)
-                yield rows.select(["block", "shard"]).append_column("counts", binary_column(counts, sizes))
+                digits, widths = to_varints(table.counts_of(hashes.view(np.uint64)))
+                counts = binary_column(digits, np.add.reduceat(widths, offsets_of(sizes // 8)[:-1]))
+                yield rows.select(["block", "shard"]).append_column("counts", counts)
 
 
 def _score_block(block: dict, joined: pa.Table, order: int, backoff: float, total: int, leave_out: bool) -> pa.Table:
@@ -202,7 +206,7 @@ def _score_block(block: dict, joined: pa.Table, order: int, backoff: float, tota
     for size in range(1, min(order, lengths.max()) + 1):
         starts, ngram = _by_ngram(words, lengths, size)
         of_size = answers.column("counts").filter(answers.column("size").to_numpy() == size)
-        seen = flat_bytes(of_size.combine_chunks())[0].view(np.int64)[ngram]
+        seen = from_varints(flat_bytes(of_size.combine_chunks())[0])[ngram]
         if leave_out:
             _, own = runs(ngram, doc[starts])
             seen -= own.repeat(own)
