@@ -16,7 +16,7 @@ from tillgate.session import small_frame
 
 def turns(spark, rows):
     table = small_frame(spark, rows, "conv_id long, turn long, role string, text string").repartition(3)
-    return with_clashes(table, ["turns", "total", "first", "n_turns", "is_last"])
+    return with_clashes(table, ["turns", "total", "first", "n_turns", "is_last", "is_long"])
 
 
 def expected_digests(rows):
@@ -63,6 +63,17 @@ def test_odd_rows_and_a_long_conversation_round_trip(spark):
     assert_round_trip(spark, rows)
 
 
+def test_conversations_on_either_side_of_a_task_boundary_round_trip(spark, many_tasks):
+    lengths = (1, 31, 32, 33, 64, 65)
+    assert_round_trip(spark, [(total, n, "assistant", f"turn {n}") for total in lengths for n in range(total)])
+
+
+def test_short_conversations_are_grouped_again_without_a_shuffle(spark):
+    examples = expand_conversations(turns(spark, [(1, 0, "assistant", "A")]))
+    sizes = examples.where("NOT is_long").groupBy("conv_id").max("loss_end")
+    assert sizes._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_an_empty_table(spark):
     assert expand_conversations(turns(spark, [])).isEmpty()
 

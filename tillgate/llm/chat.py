@@ -34,7 +34,8 @@ def expand_conversations(turns: DataFrame, *, keep_unanswered: bool = False) ->
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. An example shows the ``n_turns`` turns up to its reply.
     Only that reply's text is trainable: the code points from ``loss_start`` up to ``loss_end``, counted from 0.
     With ``keep_unanswered``, a conversation that does not end in a reply gives one more example, in which nothing is
-    trainable, so that the example marked ``is_last`` always holds the whole conversation.
+    trainable, so that the example marked ``is_last`` always holds the whole conversation. ``is_long`` marks the
+    conversations that are spread over several tasks; the others can be grouped by ``conv_id`` without a shuffle.
 
     Turns are ordered by ``turn``, nulls last, then by role and text. A repeated row is another turn. A null role or
     text is empty, and rows without ``conv_id`` belong to no conversation. Other columns are ignored, and an empty
@@ -42,22 +43,27 @@ def expand_conversations(turns: DataFrame, *, keep_unanswered: bool = False) ->
     """
     role, text = text_or_empty(F.col("role")), text_or_empty(F.col("text"))
     in_order = F.struct(F.col("turn").isNull(), "turn", role.alias("role"), text.alias("text"))
-    rendered = F.transform(F.sort_array(F.collect_list(in_order)), lambda turn: _render(turn["role"], turn["text"]))
-    shares = (
+    conversations = (
         turns.dropna(subset="conv_id")
         .groupBy("conv_id")
-        .agg(rendered.alias("turns"), F.count("*").cast("int").alias("total"))
-        .withColumn("first", F.explode(F.sequence(F.lit(1), "total", F.lit(_TURNS_PER_TASK))))
-        .withColumn("turns", F.slice("turns", 1, F.col("first") + _TURNS_PER_TASK - 1))
+        .agg(F.collect_list(in_order).alias("turns"), F.count("*").cast("int").alias("total"))
     )
-    later_shares = shares.where("first > 1").repartition(shuffle_width(turns), "conv_id", "first")
+
+    def shares(is_long: bool) -> DataFrame:
+        rendered = F.transform(F.sort_array("turns"), lambda turn: _render(turn["role"], turn["text"]))
+        return (
+            conversations.where((F.col("total") > _TURNS_PER_TASK) == is_long)
+            .withColumns({"turns": rendered, "is_long": F.lit(is_long)})
+            .withColumn("first", F.explode(F.sequence(F.lit(1), "total", F.lit(_TURNS_PER_TASK))))
+            .withColumn("turns", F.slice("turns", 1, F.col("first") + _TURNS_PER_TASK - 1))
+        )
 
     newest, is_last = F.element_at("turns", F.col("n_turns")), F.col("n_turns") == F.col("total")
     is_reply = newest.startswith(_REPLY)
     end = F.length("text")
     return (
-        shares.where("first = 1")
-        .union(later_shares)
+        shares(is_long=False)
+        .union(shares(is_long=True).repartition(shuffle_width(turns), "conv_id", "first"))
         .withColumn("n_turns", F.explode(F.sequence("first", F.size("turns"))))
         .where(is_reply | (is_last & F.lit(keep_unanswered)))
         .withColumn("text", F.concat_ws("", F.lit(_START), F.slice("turns", 1, F.col("n_turns"))))
@@ -68,6 +74,7 @@ def expand_conversations(turns: DataFrame, *, keep_unanswered: bool = False) ->
             F.when(is_reply, end - F.length(newest) + len(_REPLY)).otherwise(end).alias("loss_start"),
             F.when(is_reply, end - len(_REPLY_END)).otherwise(end).alias("loss_end"),
             is_last.alias("is_last"),
+            "is_long",
         )
     )
 

@@ -24,6 +24,7 @@ from tillgate.llm import (
 from tillgate.llm.pii_examples import planted_examples
 from tillgate.llm.pii_patterns import PATTERN_KINDS
 from tillgate.llm.texts import DOCUMENT_KEY, text_hash
+from tillgate.operators.frames import stack
 from tillgate.session import write_pass
 
 # Topics for documents that come without one, and the keywords that give each away.
@@ -122,9 +123,14 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     parsed = F.when(F.col("is_last"), chat.parse_turns(F.col("text")))
     transcript = F.transform("parsed", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     replies = F.array_join(F.sort_array(F.collect_list(F.struct("n_turns", "reply")))["reply"], "")
-    return (
+    read_back = (
         chat.expand_conversations(turns, keep_unanswered=True)
-        .withColumns({"parsed": parsed, "reply": chat.trainable_text()})
+        .withColumn("parsed", parsed)
+        .withColumn("reply", chat.trainable_text())
+    )
+    # Grouped apart, only the replies of long conversations are shuffled a second time.
+    return stack(
+        read_back.where(F.col("is_long") == is_long)
         .groupBy("conv_id")
         .agg(
             F.max(F.array_size("parsed")).cast("long").alias("n_turns"),
@@ -134,6 +140,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
             F.sum(F.length("text")).alias("formatted_chars"),
             F.count("*").alias("n_examples"),
         )
+        for is_long in (False, True)
     )
 
 
