@@ -8,6 +8,7 @@ a task, so the windows are dealt into buckets such that equal ones meet, and eac
 2. The other windows are cut out as pieces of text. All that share an anchor go to one bucket, named after one place
    where the anchor occurs, which keeps a long copied passage in one piece.
 3. In the bucket's suffix array equal windows are neighbours, and comparing their bytes settles what repeats.
+   Identical pieces enter it once, and their windows count once for each of them.
 
 An anchor too frequent for one bucket is spread over several. Each passes on one copy of its distinct windows to
 another pass with longer anchors. Hashes only decide where text goes, so a collision cannot change the result.
@@ -54,6 +55,7 @@ _STRETCH = 1024
 _HELD_BYTES, _SORTED_BYTES = 16 << 20, 1 << 19
 
 _PIECE_KEY = (*DOCUMENT_KEY, "piece")
+_PLACE = (*DOCUMENT_KEY, "offset")
 _ANCHORS = "doc_id long, text_hash long, piece long, start long, windows long, anchor long, uses long"
 _PIECES = "doc_id long, text_hash long, offset long, home long, parts long, text binary"
 _FINDINGS = "doc_id long, text_hash long, offset long, length long, text binary"
@@ -191,7 +193,7 @@ def _cut(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBa
 
 def _search(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Search buckets of like size together, since their suffix arrays take a like number of steps."""
-    for held in whole_groups(batches, "bucket", _HELD_BYTES):
+    for held in map(_distinct_pieces, whole_groups(batches, "bucket", _HELD_BYTES)):
         firsts, counts = runs(column(held, "bucket"))
         sizes = np.add.reduceat(flat_bytes(held.column("text"))[1], firsts)
         by_size = sizes.argsort()
@@ -200,29 +202,50 @@ def _search(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.Recor
             yield from _find_repeats(held.take(ranges(firsts[buckets], counts[buckets])), sizes[buckets], window)
 
 
+def _distinct_pieces(pieces: pa.RecordBatch) -> pa.RecordBatch:
+    """One of each bucket's identical pieces, with the places of them all as ``copies``."""
+    buckets, texts = column(pieces, "bucket"), pieces.column("text").dictionary_encode().indices.to_numpy()
+    together = np.lexsort((texts, buckets))
+    firsts, counts = runs(buckets[together], texts[together])
+    places = pieces.select(_PLACE).take(together).to_struct_array()
+    return _with_columns(pieces.take(together[firsts]), copies=list_column(places, counts))
+
+
 def _find_repeats(pieces: pa.RecordBatch, bucket_sizes: np.ndarray, window: int) -> Iterator[pa.RecordBatch]:
     data, lengths = flat_bytes(pieces.column("text"))
     is_window = np.zeros(len(data), bool)
     is_window[window_starts(lengths, window)] = True
     suffixes = suffix_arrays(data, bucket_sizes)
     suffixes = suffixes[is_window[suffixes]]
-    firsts, copies = runs_between(_differs_from_next(data, suffixes, window), len(suffixes))
+    firsts, equals = runs_between(_differs_from_next(data, suffixes, window), len(suffixes))
+    owners, offsets = owners_of(lengths), offsets_of(lengths)
+    occurrences = np.add.reduceat(pieces.column("copies").value_lengths().to_numpy()[owners[suffixes]], firsts)
 
-    def merged(starts: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
-        """Consecutive windows as one stretch: its document and offset, its start here, and its size."""
+    def merged(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Consecutive windows as one stretch: its piece, its start in that piece, and its size."""
         starts = np.sort(starts)
-        rows, offsets = _locate(pieces, lengths, starts)
-        heads, windows = runs(rows, starts - np.arange(len(starts)))
-        places = _with_columns(pieces.select(DOCUMENT_KEY).take(rows[heads]), offset=offsets[heads])
-        return places, starts[heads], windows + window - 1
-
-    places, _, sizes = merged(suffixes[(copies > 1).repeat(copies)])
-    yield _with_columns(places, length=sizes, text=pa.nulls(len(sizes), pa.binary()))
+        heads, windows = runs(owners[starts], starts - np.arange(len(starts)))
+        rows = owners[starts[heads]]
+        return rows, starts[heads] - offsets[rows], windows + window - 1
+
+    rows, starts, sizes = merged(suffixes[(occurrences > 1).repeat(equals)])
+    copies = pieces.column("copies").take(rows)
+    places, stretches = pa.RecordBatch.from_struct_array(copies.flatten()), copies.value_parent_indices().to_numpy()
+    yield _with_columns(
+        places,
+        offset=column(places, "offset") + starts[stretches],
+        length=sizes[stretches],
+        text=pa.nulls(len(stretches), pa.binary()),
+    )
 
     distinct = np.minimum.reduceat(suffixes, firsts)
-    places, starts, sizes = merged(distinct[(column(pieces, "parts") > 1).repeat(lengths)[distinct]])
-    texts = binary_column(data[ranges(starts, sizes)], sizes)
-    yield _with_columns(places, length=pa.nulls(len(sizes), pa.int64()), text=texts)
+    rows, starts, sizes = merged(distinct[column(pieces, "parts")[owners[distinct]] > 1])
+    yield _with_columns(
+        pieces.select(DOCUMENT_KEY).take(rows),
+        offset=column(pieces, "offset")[rows] + starts,
+        length=pa.nulls(len(sizes), pa.int64()),
+        text=binary_column(data[ranges(offsets[rows] + starts, sizes)], sizes),
+    )
 
 
 def _differs_from_next(data: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
