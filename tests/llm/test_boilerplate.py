@@ -55,6 +55,12 @@ def test_a_hot_host_and_odd_rows_equal_brute_force(spark, many_tasks):
     assert_rows(cleaned, [(*row, *["clash"] * len(clashing)) for row in brute_force(rows)])
 
 
+def test_very_long_pages_that_are_nearly_all_boilerplate(spark):
+    shared = "\n".join(map(str, range(200_000)))
+    rows = [(n, "mirror", f"{shared}\npage {n}") for n in range(3)]
+    assert_rows(drop_boilerplate(pages(spark, rows)), [(n, "mirror", f"page {n}", 200_000) for n in range(3)])
+
+
 def test_an_empty_table(spark):
     assert drop_boilerplate(pages(spark, [])).isEmpty()
 

@@ -36,6 +36,8 @@ _ENTITIES = {
     "&amp;": "&",
 }
 _PADDING = " \t\r"
+# Spark searches arrays and maps from the front, so a host's boilerplate is divided into this many short lists.
+_LISTS_PER_HOST = 512
 
 
 def boilerplate_lines(pages: DataFrame, host: str, *, max_share: float = 0.05, min_pages: int = 3) -> DataFrame:
@@ -72,12 +74,15 @@ def drop_boilerplate(
     # A host has fewer than its mean lines per page over max_share such lines, however many pages it has.
     per_host = write_pass(
         boilerplate_lines(pages, host, max_share=max_share, min_pages=min_pages)
-        .groupBy(F.col("host").alias(site))
-        .agg(F.collect_list("line_hash").alias(dropped))
+        .groupBy(F.col("host").alias(site), _list_number(F.col("line_hash")).alias("number"))
+        .agg(F.collect_list("line_hash").alias("hashes"))
+        .groupBy(site)
+        .agg(F.map_from_entries(F.collect_list(F.struct("number", "hashes"))).alias(dropped))
     )
 
     def stays(line: Column) -> Column:
-        return F.col(dropped).isNull() | ~F.array_contains(dropped, _line_hash(line))
+        candidates = F.try_element_at(dropped, _list_number(_line_hash(line)))
+        return ~F.array_contains(candidates, _line_hash(line)).eqNullSafe(True)
 
     n_lines = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"))) + 1
     return (
@@ -109,3 +114,7 @@ def _lines() -> Column:
 
 def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.btrim(line, F.lit(_PADDING)))
+
+
+def _list_number(line_hash: Column) -> Column:
+    return F.pmod(line_hash, F.lit(_LISTS_PER_HOST))
