@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -118,6 +119,14 @@ def test_odd_rows_and_redaction(spark, tagger):
     assert_rows(found.select("doc_id", redacted(found.text, found.spans)), expected)
 
 
+def test_a_very_long_list_of_addresses_is_masked_whole(spark, tagger):
+    # The address is made up for the test.
+    lines = 100_000
+    found = find_personal_data(documents(spark, [(1, "please write to sam@example.com\n" * lines)]), tagger)
+    (masked,) = found.select(redacted(found.text, found.spans)).first()
+    assert Counter(masked.splitlines()) == {"please write to [EMAIL]": lines}
+
+
 def test_unusable_labels_count_as_plain_text(spark):
     spans = [None, {"kind": "pet", "start": 0, "end": 3}, {"kind": "phone", "start": None, "end": 3}]
     rows = [(None, None), ("", [{"kind": "phone", "start": 0, "end": 9}]), ("555-010-4477", spans)]

@@ -20,7 +20,8 @@ from tillgate.llm.arrays import offsets_of, ranges
 _SYMBOLS = np.array([ord("0") if chr(code).isdigit() else code for code in range(129)], np.uint8)
 _PADDING = ord("\n")
 _EMBEDDING, _HIDDEN = 8, 16
-_WINDOWS_AT_ONCE = 512
+# How many windows pass through the LSTM together, and how many may wait with their scores to be decoded.
+_WINDOWS_AT_ONCE, _WINDOWS_HELD = 512, 8192
 
 
 def symbols_of(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -64,7 +65,9 @@ class Tagger(NamedTuple):
         bases, in_text = offsets_of(counts * stride + overlap), stride * ranges(0, counts)
         padded = np.full(bases[-1], _PADDING, np.uint8)
         padded[ranges(bases[:-1], lengths)] = symbols
-        paths = self.best_paths(sliding_window_view(padded, width)[bases[:-1].repeat(counts) + in_text])
+        windows = sliding_window_view(padded, width)[bases[:-1].repeat(counts) + in_text]
+        parts = np.array_split(windows, math.ceil(len(windows) / _WINDOWS_HELD))
+        paths = np.concatenate([self.best_paths(part) for part in parts])
 
         later = np.flatnonzero(in_text)
         disagree = paths[later - 1, stride:] != paths[later, :overlap]

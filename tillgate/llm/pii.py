@@ -65,21 +65,25 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
 
 def redacted(text: Column, spans: Column) -> Column:
-    """The text with a placeholder such as ``[EMAIL]`` for every span. Overlapping spans share the first one's."""
+    """The text with a placeholder such as ``[EMAIL]`` for every span of :func:`find_personal_data`.
 
-    def state(done: Column, position: Column) -> Column:
-        return F.struct(done.alias("done"), position.cast("int").alias("position"))
+    Overlapping spans share the first one's placeholder. A null text is empty, and null ``spans`` mask nothing.
+    """
+
+    @F.arrow_udf("string")
+    def mask(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
+        return pa.array(map(_masked, decoded(texts), span_lists.to_pylist()), pa.string())
 
-    def mask(before: Column, span: Column) -> Column:
-        gap = span["start"].cast("int") - before["position"]
-        masked = F.format_string("%s[%s]", text.substr(before["position"] + 1, gap), F.upper(span["kind"]))
-        done = F.concat_ws("", before["done"], F.when(gap >= 0, masked))
-        return state(done, F.greatest(before["position"], span["end"]))
+    return mask(text_or_empty(text), spans)
 
-    def finish(last: Column) -> Column:
-        return F.concat(last["done"], F.substr(text, last["position"] + 1))
 
-    return F.aggregate(spans, state(F.lit(""), F.lit(0)), mask, finish)
+def _masked(text: str, spans: list[dict] | None) -> str:
+    parts, position = [], 0
+    for span in spans or ():
+        if span["start"] >= position:
+            parts += [text[position : span["start"]], f"[{span['kind'].upper()}]"]
+        position = max(position, span["end"])
+    return "".join(parts) + text[position:]
 
 
 def _spans(texts: list[str], tagger: Tagger) -> list[list[tuple]]:
