@@ -281,3 +281,10 @@ def test_the_fullest_row_wins_and_money_counts_once(run):
     times = datetime(2018, 1, 10), datetime(2018, 1, 12)
     unknown = ("b", None, None, None, "delivered", None, None, 0, 1, None, None, None)
     assert_rows(facts, [("a", "c", "ana", "BB", "delivered", *times, 2, 1, 5.0, 0.0, 5.0), unknown])
+
+
+def test_schema_drift_counts_a_payload_that_repeats_a_nested_key(run):
+    bodies = ['{"current": {"time": "noon", "time": 12}}', "{}"]
+    landed = [(number, 200, body, instant("2018-03-04 10:00:00")) for number, body in enumerate(bodies)]
+    drift = run("payload_schema_drift", weather_responses=landed).select("path", "json_type", "payloads", "share")
+    assert_rows(drift, [("current", "object", 1, 0.5), ("current.time", "number", 1, 0.5)])

@@ -12,7 +12,7 @@ from tillgate.functions.numbers import ratio
 from tillgate.functions.times import SECONDS_PER_HOUR, shop_time, utc_date, utc_instant, utc_period
 from tillgate.operators.joins import asof_join, lookup
 from tillgate.operators.ranking import newest_per_key, top
-from tillgate.session import materialize, write_pass
+from tillgate.session import LAST_KEY_COUNTS, scoped_conf, write_pass
 from tillgate.sources.responses import CURRENT_MEASURES, LOCATION, temperatures_of, with_document
 
 _MICROS_PER_SECOND = 1_000_000
@@ -71,7 +71,7 @@ def payload_schema_drift(payloads: DataFrame) -> DataFrame:
     opening_braces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("{")))
     # A null beside each payload's members forms the group that counts all payloads, in the same pass.
     members = F.array_append(member_types(F.col("document"), opening_braces), F.lit(None))
-    seen = materialize(
+    counts = (
         with_document(payloads)
         .select("ingested_at", F.inline(members))
         .groupBy("path", "json_type")
@@ -81,6 +81,8 @@ def payload_schema_drift(payloads: DataFrame) -> DataFrame:
             F.max("ingested_at").alias("last_seen"),
         )
     )
+    with scoped_conf(payloads.sparkSession, LAST_KEY_COUNTS):
+        seen = write_pass(counts)
     share = ratio(F.col("payloads"), seen.agg(F.max("payloads")).scalar())
     return seen.where(F.col("path").isNotNull()).select(
         "path", "json_type", "payloads", share.alias("share"), "first_seen", "last_seen"

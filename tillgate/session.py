@@ -17,7 +17,11 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+# Of a key repeated in a JSON object the last counts, as in most parsers.
+LAST_KEY_COUNTS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 DEFAULT_CONF = {
+    **LAST_KEY_COUNTS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -25,8 +29,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default, INT96, carries no statistics, so time filters could not skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Of a key repeated in a JSON object the last counts, as in most parsers.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # A job of several tables generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording where each column was made costs several calls to the JVM for every expression.
