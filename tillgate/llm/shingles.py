@@ -52,13 +52,13 @@ def signatures(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def overlaps(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Above the diagonal, the size of the intersection of every two of a bounded number of sets."""
-    _, elements, users = np.unique(hashes, return_inverse=True, return_counts=True)
-    is_shared = (users > 1)[elements]
-    rows, columns = owners_of(counts)[is_shared], (np.cumsum(users > 1) - 1)[elements[is_shared]]
-    common, shared = np.zeros((len(counts), len(counts)), np.int64), np.count_nonzero(users > 1)
-    for first in range(0, shared, _COLUMNS_AT_ONCE):
-        chosen = (columns >= first) & (columns < first + _COLUMNS_AT_ONCE)
-        holds = np.zeros((len(counts), min(shared - first, _COLUMNS_AT_ONCE)), np.float32)
-        holds[rows[chosen], columns[chosen] - first] = 1
+    by_hash = hashes.argsort()
+    _, users = runs(hashes[by_hash])
+    rows, users = owners_of(counts)[by_hash[(users > 1).repeat(users)]], users[users > 1]
+    common, offsets = np.zeros((len(counts), len(counts)), np.int64), offsets_of(users)
+    for first in range(0, len(users), _COLUMNS_AT_ONCE):
+        end = min(first + _COLUMNS_AT_ONCE, len(users))
+        holds = np.zeros((len(counts), end - first), np.float32)
+        holds[rows[offsets[first] : offsets[end]], owners_of(users[first:end])] = 1
         common += (holds @ holds.T).astype(np.int64)
     return np.triu(common, 1)
