@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from decimal import Decimal
@@ -74,11 +75,19 @@ def executed_plan(frame: DataFrame) -> str:
 
 def join_output_rows(frame: DataFrame) -> list[int]:
     """How many rows each join of the frame made when it ran."""
+    return _metric_values(frame, ".*Join.*", "numOutputRows")
 
+
+def shuffled_rows(frame: DataFrame) -> list[int]:
+    """How many rows each shuffle of the frame wrote when it ran."""
+    return _metric_values(frame, "Exchange", "shuffleRecordsWritten")
+
+
+def _metric_values(frame: DataFrame, node_pattern: str, metric: str) -> list[int]:
     def counts(node) -> Iterator[int]:
         name = node.nodeName()
-        if "Join" in name:
-            yield node.metrics().apply("numOutputRows").value()
+        if re.fullmatch(node_pattern, name):
+            yield node.metrics().apply(metric).value()
         children = [node.children().apply(index) for index in range(node.children().size())]
         hidden = [node.executedPlan()] if name == "AdaptiveSparkPlan" else [node.plan()] if "QueryStage" in name else []
         for child in (*children, *hidden):

@@ -6,6 +6,8 @@ row that is not used is set aside with its reason. Published and set-aside amoun
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,11 +18,14 @@ from tillgate.functions.times import shop_time
 from tillgate.operators.frames import count_of
 from tillgate.operators.joins import lookup
 from tillgate.operators.ranking import top_per_group
-from tillgate.session import scratch_tables
+from tillgate.session import scoped_conf, scratch_tables
 from tillgate.sources.store import Store
 
 ORDER_FACTS = "order_facts"
 
+# Without this Spark leaves a hot key in one task whenever splitting it would cost the next step a shuffle.
+_SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 
 def publish_order_facts(
     store: Store, customers: DataFrame, orders: DataFrame, items: DataFrame, payments: DataFrame
@@ -30,23 +35,42 @@ def publish_order_facts(
     Identical rows count once. The order row with the most readable times wins, and the customer row with the fewest
     nulls. Ties go to the least row, nulls last.
     """
-    customers, orders, items, payments = (rows.distinct() for rows in (customers, orders, items, payments))
     readable_times = count_of(shop_time(orders, name).isNotNull() for name in ORDER_TIMES)
     filled_columns = count_of(named(name).isNotNull() for name in customers.columns)
     with scratch_tables(store.spark) as save:
-        best_orders = save(_winners(orders, "order_id", readable_times))
-        best_customers = save(_winners(customers, "customer_id", filled_columns))
+        best_orders, losing_orders = _settle(orders, "order_id", readable_times, save)
+        best_customers, losing_customers = _settle(customers, "customer_id", filled_columns, save)
+        with scoped_conf(items.sparkSession, _SPLIT_HOT_KEYS):
+            lines = save(_tally(items, best_orders, "line_count", goods="price", freight="freight_value"))
+            paid = save(_tally(payments, best_orders, "payment_count", paid="payment_value"))
         return store.replace(
             {
-                ORDER_FACTS: _facts(best_customers, best_orders, items, payments),
-                "customers_set_aside": _losers(customers, best_customers, "customer_id"),
-                "orders_set_aside": _losers(orders, best_orders, "order_id"),
-                "items_set_aside": _orphans(items, best_orders),
-                "payments_set_aside": _orphans(payments, best_orders),
+                ORDER_FACTS: _facts(best_customers, best_orders, _totals(lines), _totals(paid)),
+                "customers_set_aside": losing_customers,
+                "orders_set_aside": losing_orders,
+                "items_set_aside": _orphans(lines),
+                "payments_set_aside": _orphans(paid),
             }
         )
 
 
+def _settle(
+    rows: DataFrame, key: str, merit: Column, save: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """The winning row of every id, and the other distinct rows with their reason.
+
+    A row that is alone with its id wins as it is, so only rows whose id repeats or is null are ranked. They are found
+    by counting hashes, which are far shorter than rows. Ids that share a hash are merely ranked too, each on its own.
+    """
+    hashed = rows.withColumn("_id_hash", F.xxhash64(key))
+    in_doubt = (F.count("*") > 1) | (F.count(key) == 0)
+    doubtful = save(hashed.groupBy("_id_hash").agg(in_doubt.alias("in_doubt")).where("in_doubt").select("_id_hash"))
+    rivals = save(lookup(hashed, doubtful, "_id_hash", "semi").drop("_id_hash").distinct())
+    winners = save(_winners(rivals, key, merit))
+    unrivalled = lookup(hashed, doubtful, "_id_hash", "anti").drop("_id_hash")
+    return unrivalled.union(winners), _losers(rivals, winners, key)
+
+
 def _winners(rows: DataFrame, key: str, merit: Column) -> DataFrame:
     best_first = [merit.desc(), *(named(name).asc_nulls_last() for name in rows.columns)]
     return top_per_group(rows.dropna(subset=key), [key], best_first, 1).drop("position")
@@ -56,24 +80,43 @@ def _losers(rows: DataFrame, winners: DataFrame, key: str) -> DataFrame:
     return _with_reason(rows.subtract(winners), key, "conflicting_row")
 
 
-def _orphans(rows: DataFrame, orders: DataFrame) -> DataFrame:
-    return _with_reason(lookup(rows, orders.select("order_id"), "order_id", "anti"), "order_id", "unknown_order")
+def _tally(rows: DataFrame, orders: DataFrame, count: str, **sums: str) -> DataFrame:
+    """Count and sum the distinct rows of every order. Each one that matches no order stays whole, in ``_orphan``.
+
+    A plain join, unlike a lookup, leaves the rows partitioned by order, so one shuffle serves to match them, drop
+    copies and add up. They are shuffled again only if Spark has to split a hot order.
+    """
+    known = orders.select("order_id", F.lit(True).alias("_known"))
+    matched = rows.join(_never_broadcast(known), "order_id", "left").distinct()
+    orphan = F.when(F.col("_known").isNull(), F.struct(*map(named, rows.columns)))
+    return matched.groupBy("order_id", orphan.alias("_orphan")).agg(
+        F.count("*").alias(count), *(F.sum(amount).alias(name) for name, amount in sums.items())
+    )
+
+
+def _totals(tally: DataFrame) -> DataFrame:
+    return tally.where(F.col("_orphan").isNull()).drop("_orphan")
+
+
+def _orphans(tally: DataFrame) -> DataFrame:
+    return _with_reason(tally.where(F.col("_orphan").isNotNull()).select("_orphan.*"), "order_id", "unknown_order")
 
 
 def _with_reason(rows: DataFrame, key: str, reason: str) -> DataFrame:
     return rows.withColumn("reason", F.when(F.col(key).isNull(), "null_id").otherwise(reason))
 
 
-def _facts(customers: DataFrame, orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+def _never_broadcast(rows: DataFrame) -> DataFrame:
+    """For a table as long as the orders. Spark sizes it by compressed files, and would collect it whole as if small."""
+    return rows.hint("merge")
+
+
+def _facts(customers: DataFrame, orders: DataFrame, lines: DataFrame, paid: DataFrame) -> DataFrame:
     buyers = customers.select("customer_id", "customer_unique_id", "customer_state")
-    lines = items.groupBy("order_id").agg(
-        F.count("*").alias("line_count"), F.sum("price").alias("goods"), F.sum("freight_value").alias("freight")
-    )
-    paid = payments.groupBy("order_id").agg(F.count("*").alias("payment_count"), F.sum("payment_value").alias("paid"))
     return (
-        lookup(orders, buyers, "customer_id", "left")
-        .join(lines, "order_id", "left")
-        .join(paid, "order_id", "left")
+        lookup(orders, _never_broadcast(buyers), "customer_id", "left")
+        .join(_never_broadcast(lines), "order_id", "left")
+        .join(_never_broadcast(paid), "order_id", "left")
         .select(
             "order_id",
             *buyers.columns,
