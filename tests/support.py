@@ -12,7 +12,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillgate.sources.dumps import DUMP_SCHEMAS
 
@@ -83,6 +83,12 @@ def shuffled_rows(frame: DataFrame) -> list[int]:
     return _metric_values(frame, "Exchange", "shuffleRecordsWritten")
 
 
+def local_bytes_read(spark: SparkSession) -> int:
+    """How many bytes a local session has read from files so far."""
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+    return sum(entry.getBytesRead() for entry in statistics if entry.getScheme() == "file")
+
+
 def _metric_values(frame: DataFrame, node_pattern: str, metric: str) -> list[int]:
     def counts(node) -> Iterator[int]:
         name = node.nodeName()

@@ -10,9 +10,10 @@ from py4j.protocol import Py4JJavaError
 
 from tests.odd_dumps import BYTE_ORDER_MARK
 from tests.shop_files import NOON, sound_records, with_bad_keys, write_shop
-from tests.support import assert_rows, data_dir, executed_plan, money, rows_of
+from tests.support import assert_rows, data_dir, executed_plan, local_bytes_read, money, rows_of
 from tillgate.datasets import PAYMENTS, PURCHASED, SHOP_DATASETS
 from tillgate.jobs.loading import LoadRefusedError, ingest_folder, ingest_upload, load_undeclared
+from tillgate.jobs.upkeep import unused_folders
 from tillgate.plans.loads import job_model_gated_ingest
 from tillgate.quality.gates import ModelGate, RuleGate
 from tillgate.quality.rules import standard_rules
@@ -78,6 +79,48 @@ def test_types_of_an_undeclared_table_are_inferred_from_all_its_values(spark, tm
     assert_rows(rows.distinct(), [(7, 1.0, True, "1", None), (None, -0.5, False, "x", None)])
 
 
+def test_an_undeclared_file_is_parsed_once(spark, store, tmp_path):
+    path = tmp_path / "t.csv"
+    path.write_text("number,word\n" + "".join(f"{number},word\n" for number in range(200_000)))
+    before = local_bytes_read(spark)
+    assert load_undeclared(store, {"t": path}) == {"t": 200_000}
+    assert 1 <= (local_bytes_read(spark) - before) / path.stat().st_size < 2
+
+
+def test_a_late_value_decides_a_type_before_anything_is_published(store, tmp_path):
+    header = "to_text,to.double,too_big,flag,late_number,late_text,void\n"
+    early = "007,1,1,true,,,\n7,1,1,true,,,\n" * csv_files._FIRST_ROWS
+    (tmp_path / "plain.csv").write_text(header + early)
+    (tmp_path / "late.csv").write_text(header + early + " 7,0.5,99999999999999999999,1,05,x,NA\n")
+    paths = {name: tmp_path / f"{name}.csv" for name in ("plain", "late")}
+    assert load_undeclared(Store(store.spark, store.root, prefix="new_"), paths) == {"plain": 1, "late": 3}
+
+    assert store.snapshot().version == 1
+    assert_rows(store.read("new_plain"), [(7, 1, 1, True, None, None, None)])
+    assert [folder.split("/")[-2] for folder in unused_folders(store)] == ["new_late"]
+    late = store.read("new_late")
+    assert [kind for _, kind in late.dtypes] == ["string", "double", "double", "string", "bigint", "string", "string"]
+    rest = (1.0, 1.0, "true", None, None, None)
+    assert_rows(late, [("007", *rest), ("7", *rest), (" 7", 0.5, 1e20, "1", 5, "x", None)])
+
+
+@pytest.mark.parametrize(
+    ("records", "kinds", "rows"),
+    [
+        ("", ["string", "string"], []),
+        (",NA\nnull,\n", ["string", "string"], [(None, None)]),
+        ("x,y\nx,y\nx\n", ["string", "string"], [("x", "y"), ("x", None)]),
+        ("1,TRUE\n01,true\n1,\n,false\n", ["bigint", "boolean"], [(1, True), (1, None), (None, False)]),
+    ],
+)
+def test_an_undeclared_load_takes_empty_files_nulls_and_repeats(store, tmp_path, records, kinds, rows):
+    (tmp_path / "t.csv").write_text("id,value\n" + records)
+    for _ in range(2):
+        assert load_undeclared(store, {"t": tmp_path / "t.csv"}) == {"t": len(rows)}
+        assert [kind for _, kind in store.read("t").dtypes] == kinds
+        assert_rows(store.read("t"), rows)
+
+
 def test_awkward_text_survives_a_round_trip_through_files(spark, tmp_path):
     texts = ["a\r\nb", "a\rb", "\n", " x ", "\\", 'a\\"b', '"', '""', "#x", "a\0b", "\t", "y" * 50_000, None]
     rows = [(text, text) for text in texts]

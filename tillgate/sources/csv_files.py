@@ -6,7 +6,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillgate.datasets import INTEGER, SHOP_DATASETS, TEXT, Dataset
@@ -24,6 +24,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _INFERRED_AS = {"integer": INTEGER, "float": "double", "boolean": "boolean"}
+# How many rows suggest a table's types. It bears on how often a table is written twice, never on what is stored.
+_FIRST_ROWS = 10_000
 # A line in which every quote belongs to a field that also ends there.
 _CLOSED_FIELD = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _CLOSED_LINE = rf"\uFEFF?+{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+"
@@ -82,21 +84,45 @@ def with_declared_types(rows: DataFrame, dataset: Dataset) -> DataFrame:
     return rows.withColumns({name: _to_number(F.col(name), kind) for name, kind in kinds.items()})
 
 
-def with_inferred_types(rows: DataFrame) -> DataFrame:
+def infer_types(rows: DataFrame) -> dict[str, str | None]:
+    """For each text column, the narrowest type that fits all its values; None if it has no value."""
+    texts = [name for name, kind in rows.dtypes if kind == TEXT]
+    (kinds,) = rows.agg(F.array(*map(_narrowest_type, texts))).first()
+    return dict(zip(texts, kinds, strict=True))
+
+
+def with_inferred_types(rows: DataFrame, kinds: Mapping[str, str | None] | None = None) -> DataFrame:
     """Cast each text column of an undeclared table to the narrowest type that fits all its values.
 
-    This takes one pass over the table. Digits become a number, so leading zeros are lost.
+    This takes one pass over the table, unless ``kinds`` already holds its :func:`infer_types`. Digits become a
+    number, so leading zeros are lost.
     """
+    kinds = infer_types(rows) if kinds is None else kinds
+    return rows.withColumns({name: named(name).try_cast(kind) for name, kind in kinds.items() if kind})
 
-    def narrowest(text: Column) -> Column:
-        def fits(shape: str, kind: str) -> Column:
-            return F.bool_and(F.when(text.isNotNull(), matches_whole(text, shape) & text.try_cast(kind).isNotNull()))
 
-        return F.coalesce(*(F.when(fits(VALUE_SHAPES[label], kind), kind) for label, kind in _INFERRED_AS.items()))
+class TypedDraft:
+    """An undeclared table whose types are inferred in the pass that writes it, not in a pass of their own.
 
-    texts = [name for name, kind in rows.dtypes if kind == TEXT]
-    (kinds,) = rows.agg(F.array(*(narrowest(named(name)) for name in texts))).first()
-    return rows.withColumns({name: named(name).cast(kind) for name, kind in zip(texts, kinds, strict=True) if kind})
+    ``rows`` has the types that the first rows suggest. Writing it finds the types that fit all values, and must be
+    followed by :meth:`correction` before anything is published.
+    """
+
+    def __init__(self, texts: DataFrame) -> None:
+        self._texts = texts
+        # One task reads the first rows and stops. A bare limit would take as many from every split.
+        self._kinds = infer_types(texts.coalesce(1).limit(_FIRST_ROWS))
+        # No later value can turn a column of text into anything narrower.
+        self._unsettled = [name for name, kind in self._kinds.items() if kind != TEXT]
+        self._observation = Observation()
+        observed = texts.observe(self._observation, F.array(*map(_narrowest_type, self._unsettled)).alias("kinds"))
+        self.rows = with_inferred_types(observed, self._kinds)
+
+    def correction(self) -> DataFrame | None:
+        """The table under the types of all its values, or None if the written ``rows`` had them already."""
+        found = dict(zip(self._unsettled, self._observation.get["kinds"], strict=True))
+        rows = with_inferred_types(self._texts, self._kinds | found)
+        return None if rows.dtypes == self.rows.dtypes else rows
 
 
 def bundle_paths(folder: str, file_names: Mapping[str, str] | None = None) -> dict[str, str]:
@@ -155,6 +181,16 @@ def read_report(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.options(**options).schema(schema).csv(str(path))
 
 
+def _narrowest_type(name: str) -> Column:
+    text = named(name)
+
+    def fits(shape: str, kind: str) -> Column:
+        return F.bool_and(F.when(text.isNotNull(), matches_whole(text, shape) & text.try_cast(kind).isNotNull()))
+
+    fitting = (F.when(fits(VALUE_SHAPES[label], kind), kind) for label, kind in _INFERRED_AS.items())
+    return F.coalesce(*fitting, F.when(F.count(text) > 0, TEXT))
+
+
 def _to_number(text: Column, kind: str) -> Column:
     # Tools that hold a column with gaps as floats export whole numbers as "3.0".
     return (F.regexp_replace(text, r"\.0*\z", "") if kind == INTEGER else text).try_cast(kind)

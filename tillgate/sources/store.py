@@ -18,7 +18,7 @@ import re
 import threading
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
@@ -79,10 +79,22 @@ class Store:
     def read(self, name: str) -> DataFrame:
         return self.snapshot().read(name)
 
-    def replace(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
-        """Replace the given tables together, and return the number of rows in each."""
+    def replace(
+        self,
+        tables: Mapping[str, DataFrame],
+        correct: Callable[[Mapping[str, int]], Mapping[str, DataFrame]] | None = None,
+    ) -> dict[str, int]:
+        """Replace the given tables together, and return the number of rows in each.
+
+        ``correct`` is given those numbers once all are written. The tables that it returns take the place of their
+        first versions, which no reader ever sees.
+        """
         with self.transaction() as change:
-            return change.replace_all(tables)
+            counts = change.replace_all(tables)
+            if correct and (corrected := correct(counts)):
+                change.withdraw(*corrected)
+                counts |= change.replace_all(corrected)
+            return counts
 
     def sql(self, statement: str) -> DataFrame:
         """Run SQL over the current tables under their full names, apart from the caller's views."""
@@ -266,6 +278,11 @@ class Transaction:
         """Publish a small note with the tables, such as the last batch that a stream has applied."""
         self._marks[self.store.full_name(name)] = value
 
+    def withdraw(self, *names: str) -> None:
+        """Take back what was written to these tables, so that each may be changed once more."""
+        for name in names:
+            self._tables.pop(self.store.full_name(name), None)
+
     def abandon(self) -> None:
         """Publish nothing of what was written so far."""
         self._tables.clear()
