@@ -10,9 +10,17 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows
+from tests.support import assert_rows, executed_plan
 from tillgate.jobs.upkeep import compact, unused_folders
-from tillgate.session import run_together, scratch_dir, scratch_tables, shared_dir, small_frame
+from tillgate.session import (
+    counting_session,
+    run_together,
+    scoped_conf,
+    scratch_dir,
+    scratch_tables,
+    shared_dir,
+    small_frame,
+)
 from tillgate.sources.store import ConcurrentChangeError, MissingTableError, Store
 
 
@@ -80,6 +88,25 @@ def test_an_upsert_writes_only_its_own_rows_and_compacting_folds_them_in(spark,
     assert len(store.read("t").inputFiles()) == 1
 
 
+def test_a_counting_session_counts_from_footers_and_leaves_the_callers_settings_alone(spark, store):
+    store.replace({"t": spark.range(20_000, numPartitions=3)})
+    with scoped_conf(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        settings = spark.conf.getAll
+        count = Store(counting_session(spark), store.root).read("t").agg(F.count("*"))
+        assert spark.conf.getAll == settings
+    assert_rows(count, [(20_000,)])
+    assert "PushedAggregation: [COUNT(*)]" in executed_plan(count)
+
+
+def test_a_counting_session_counts_nulls_repeats_upserts_and_empty_tables(spark, store, table):
+    odd = table((None, None), (None, None), ("a", 1), ("a", 1), ("a", 2))
+    store.replace({"odd": odd, "upserted": odd, "empty": table()})
+    with store.transaction() as change:
+        change.upsert("upserted", table(("a", 3)), ["key"])
+    reader = Store(counting_session(spark), store.root).snapshot()
+    assert [reader.read(name).count() for name in ("odd", "upserted", "empty")] == [5, 3, 0]
+
+
 def test_a_log_is_partitioned_by_day_across_appends_and_compaction(spark, store):
     rows = [(date(2018, 3, 4), 1), (date(2018, 3, 5), 2), (None, 3)]
     for _ in range(2):

@@ -60,6 +60,16 @@ def session_like(spark: SparkSession) -> SparkSession:
     return session
 
 
+def counting_session(spark: SparkSession) -> SparkSession:
+    """A :func:`session_like` that counts a whole Parquet table from its files' footers, not row by row."""
+    session = session_like(spark)
+    # Only Spark's newer Parquet source can do that, and this list holds a format to its older one.
+    older = spark.conf.get("spark.sql.sources.useV1SourceList").split(",")
+    session.conf.set("spark.sql.sources.useV1SourceList", ",".join(name for name in older if name.strip() != "parquet"))
+    session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    return session
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
