@@ -8,7 +8,7 @@ from datetime import datetime
 import pytest
 
 from tests.odd_dumps import STATES, write_dumps
-from tests.support import assert_rows, executed_plan, hex_id, instant, join_output_rows, money
+from tests.support import assert_rows, executed_plan, hex_id, instant, join_output_rows, money, shuffled_rows
 from tillgate.plans.catalog import all_plans
 from tillgate.sources import responses
 from tillgate.sources.dumps import DATASET_DUMPS
@@ -91,6 +91,45 @@ def test_an_account_in_many_states_counts_in_each_without_repeating_its_orders(r
     assert max(join_output_rows(best)) == len(orders)
 
 
+def test_state_totals_cost_no_second_shuffle_of_lines_or_accounts(run, many_tasks):
+    customers = [*(customer(f"c{number}") for number in range(70)), customer("c0", "BB")]
+    orders = [order(str(number), f"c{number}") for number in range(50)]
+    items = [item(str(number), seller=seller) for number in range(50) for seller in "abcde"]
+    shuffles = shuffled_rows(run("top_sellers_per_state", customers=customers, orders=orders, items=items))
+    # Lines move to drop copies, to be summed and to meet their orders. Accounts also move to count their states.
+    assert shuffles.count(len(items)) == 3
+    assert shuffles.count(71) + shuffles.count(70) == 4
+
+
+def test_a_state_share_counts_sellers_beyond_the_top_ten(run):
+    items = [item("1", seller=seller, price=2) for seller in "abcdefghijk"] + [item("1", seller="z", price=-21)]
+    best = run("top_sellers_per_state", customers=[customer("c")], orders=[order("1")], items=items)
+    assert_rows(best, [("AA", position, seller, 1, 2.0, 2.0) for position, seller in enumerate("abcdefghij", 1)])
+
+
+def test_top_sellers_skip_nulls_multiply_repeated_ids_and_have_no_share_of_zero(run):
+    customers = [customer("c", None), customer("c", None), customer("c", None, city="again")]
+    customers += [customer("d", ""), customer(None)]
+    orders = [order("1"), order("1", bought="02-01"), order("2", "d"), order("3", None), order(None)]
+    items = [item("1", price=3), item("1", price=3), item("1", seller=""), item("1", seller=None)]
+    items += [item("1", price=None), item("2", price=5), item("2", seller="r", price=-5), item("3"), item(None)]
+    assert_rows(
+        run("top_sellers_per_state", customers=customers, orders=orders, items=items),
+        [
+            (None, 1, "s", 4, 12.0, 0.75),
+            (None, 2, "", 4, 4.0, 0.25),
+            ("", 1, "s", 1, 5.0, None),
+            ("", 2, "r", 1, -5.0, None),
+        ],
+    )
+
+
+def test_a_seller_is_not_taken_for_the_account_of_the_same_id(run, many_tasks):
+    customers = [customer("c"), customer("s", "BB"), customer("s", "CC")]
+    best = run("top_sellers_per_state", customers=customers, orders=[order("1")], items=[item("1", seller="s")])
+    assert_rows(best, [("AA", 1, "s", 1, 1.0, 1.0)])
+
+
 def test_retention_follows_people_across_accounts(run):
     customers = [customer("c", person="ana"), customer("d", person="ana"), customer("e", person="bo"), customer("f")]
     orders = [order("1"), order("2", "d", bought="03-31"), order("3", "e"), order("4", "e"), order("5", "f")]

top_sellers_per_state: stop shuffling the same lines and accounts twice

Symptom: Ranking each state's sellers wrote 534 MB and read 686 MB of shuffle for 81 MB of input.
Evidence: Ranks and state totals each ran the order lines through all sums and joins, and every account was shuffled again to look up the few with several states. The plan had 37 exchanges.
Fix: Sum sellers and state totals in one pass with grouping sets, and look up only the accounts with several states. Sums that need no account are spread by seller instead of meeting in one task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 488 -> 431 s, shuffle 5.44 -> 3.93 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 605 -> 235 MB; at 6 GB of input CPU 1884 -> 1501 s, shuffle 33.27 -> 24.35 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 4.86 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 541 -> 403 MB; with hot keys, at 1 GB of input CPU 526 -> 402 s, shuffle 5.26 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 571 -> 235 MB.

@@ -203,17 +203,19 @@ def top_sellers_per_state(
     customers: DataFrame, orders: DataFrame, items: DataFrame, limit: int = TOP_LIST
 ) -> DataFrame:
     """The sellers of highest delivered revenue in each state, with their share of that state."""
-    sellers = _seller_revenue_by_state(customers, with_status(orders), items)
-    best = top_per_group(sellers, ["customer_state"], [F.desc("revenue"), "seller_id"], limit)
-    totals = sellers.groupBy("customer_state").agg(F.sum("revenue").alias("state_revenue"))
-    return lookup(best, totals, "customer_state", nulls_match=True).select(
+    sums = _seller_revenue_by_state(customers, with_status(orders), items)
+    # A state's total is ranked ahead of its sellers, so the window for the shares sees only it and the best few.
+    is_total = F.col("seller_id").isNull()
+    best = top_per_group(sums, ["customer_state"], [is_total.desc(), F.desc("revenue"), "seller_id"], limit + 1)
+    state_revenue = F.max(F.when(is_total, F.col("revenue"))).over(Window.partitionBy("customer_state"))
+    return best.select(
         "customer_state",
-        "position",
+        (F.col("position") - 1).alias("position"),
         "seller_id",
         "items_sold",
         round_money(F.col("revenue")).alias("revenue"),
-        ratio(F.col("revenue"), F.col("state_revenue")).alias("state_share"),
-    )
+        ratio(F.col("revenue"), state_revenue).alias("state_share"),
+    ).where(~is_total)
 
 
 def _with_payments_and_state(orders: DataFrame, customers: DataFrame, payments: DataFrame) -> DataFrame:
@@ -221,16 +223,25 @@ def _with_payments_and_state(orders: DataFrame, customers: DataFrame, payments:
 
 
 def _seller_revenue_by_state(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
-    """An account in several states is summed per seller first, so that its orders are not repeated for each."""
+    """The sums of each state and seller, and from the same pass each state's total, whose ``seller_id`` is null.
+
+    An account in several states is summed per seller first, so that its orders are not repeated for each.
+    """
 
     def weighted_sums(weight: Column) -> list[Column]:
         return [F.sum(F.col(name) * weight).alias(name) for name in ("items_sold", "revenue")]
 
-    accounts, has_one_state = accounts_per_state(customers), F.count("*") == 1
-    homes = accounts.groupBy("customer_id").agg(
-        F.when(has_one_state, F.min("customer_state")).alias("only_state"),
+    in_account, has_one_state = Window.partitionBy("customer_id"), F.col("states") == 1
+    accounts = accounts_per_state(customers.where(F.col("customer_id").isNotNull())).select(
+        "*",
+        F.row_number().over(in_account.orderBy("customer_state")).alias("state_no"),
+        F.count("*").over(in_account).alias("states"),
+    )
+    homes = accounts.where(F.col("state_no") == 1).select(
+        "customer_id",
+        F.when(has_one_state, F.col("customer_state")).alias("only_state"),
         F.when(~has_one_state, F.col("customer_id")).alias("spread_account"),
-        F.when(has_one_state, F.sum("accounts")).otherwise(1).alias("weight"),
+        F.when(has_one_state, F.col("accounts")).otherwise(1).alias("weight"),
     )
     order_homes = (
         lookup(orders.select("order_id", "customer_id"), homes, "customer_id")
@@ -244,11 +255,15 @@ def _seller_revenue_by_state(customers: DataFrame, orders: DataFrame, items: Dat
     )
     sold = (
         lookup(order_sellers, order_homes, "order_id")
-        .groupBy("only_state", F.col("spread_account").alias("customer_id"), "seller_id")
+        .groupBy("only_state", "spread_account", "seller_id")
         .agg(*weighted_sums(F.col("weight")))
     )
+    # Most sums have no account to look up. They are dealt by seller, since a null key would put them all in one task.
+    key = F.coalesce("spread_account", "seller_id")
+    same_account = F.col("spread_account").isNotNull() & key.eqNullSafe(F.col("customer_id"))
     return (
-        lookup(sold, accounts, "customer_id", "left")
-        .groupBy(F.coalesce("only_state", "customer_state").alias("customer_state"), "seller_id")
+        sold.join(accounts.where(~has_one_state), same_account, "left")
+        .withColumn("customer_state", F.coalesce("only_state", "customer_state"))
+        .groupingSets([["customer_state", "seller_id"], ["customer_state"]], "customer_state", "seller_id")
         .agg(*weighted_sums(F.coalesce("accounts", F.lit(1))))
     )
